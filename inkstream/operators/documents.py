@@ -46,7 +46,7 @@ def ext_double(v: Column) -> Column:
     plain = F.when(kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL"),
                    F.try_variant_get(v, "$", "double"))
     wrapped = F.try_variant_get(v, '$["$numberDouble"]', "string")
-    return F.coalesce(plain, F.try_cast(wrapped, "double") if hasattr(F, "try_cast") else wrapped.try_cast("double"))
+    return F.coalesce(plain, wrapped.try_cast("double"))
 
 
 def ext_date_text(v: Column) -> Column:

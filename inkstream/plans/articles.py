@@ -138,13 +138,11 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
 
     msgs = tables.read_table(spark, folder, tables.TOPIC_MESSAGES).select("topic", "timestamp", "value")
     text = utf8_text("value")
-    title_key = F.when(F.col("topic") == tables.HEADLINE_TOPIC, F.lit("$.headline")).otherwise(F.lit("$.title"))
     parsed = msgs.select("topic", utc_day("timestamp").alias("day"), text.alias("t"))
     keys = object_keys("t")
     # get_json_object cannot take a per-row path, so both title keys are read.
     title = F.when(F.col("topic") == tables.HEADLINE_TOPIC, F.get_json_object("t", "$.headline")).otherwise(
         F.get_json_object("t", "$.title"))
-    del title_key
     content = F.get_json_object("t", "$.content")
     reason = (F.when(keys.isNull(), "malformed").when(title.isNull(), "missing_title")
                .when(content.isNull(), "missing_content"))
