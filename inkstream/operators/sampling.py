@@ -46,3 +46,25 @@ def recency_reservoir(df: DataFrame, seq_col: str = "seq", k: int = 100, seed: i
     others = [c for c in df.columns]
     latest = slotted.groupBy("slot").agg(F.max_by(F.struct(*others), F.col(seq_col)).alias("_row"))
     return latest.select("slot", "_row.*")
+
+
+def arrival_rank(df: DataFrame, ts_col: str, ties: list[str], out: str = "rank",
+                 bucket_micros: int = 1_000_000) -> DataFrame:
+    """Dense 0-based rank of rows by (``ts_col``, *``ties``) without a global sort in one task.
+
+    Rows are cut into fixed time buckets: a prefix sum over the bucket counts
+    (a table that grows with the time span, not the data) gives each bucket's
+    first rank, and rows are numbered inside their bucket in parallel.
+    """
+    from pyspark.sql import Window
+
+    bucket = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(bucket_micros))
+    tagged = df.withColumn("_bucket", bucket)
+    counts = tagged.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_bucket").orderBy(F.col(ts_col), *[F.col(c) for c in ties])
+    numbered = tagged.withColumn("_i", F.row_number().over(inside))
+    return (numbered.join(starts, "_bucket")
+                    .withColumn(out, (F.col("_start") + F.col("_i") - 1).cast("bigint"))
+                    .drop("_bucket", "_i", "_start"))
