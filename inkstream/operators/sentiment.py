@@ -56,44 +56,45 @@ def _const_map(d: dict[str, int]) -> Column:
                              F.array(*[F.lit(int(d[k])).cast("bigint") for k in keys]))
 
 
-def token_scores(tokens: Column, lex: Lexicon) -> Column:
-    """Per token, its score in units of 1e-9, or null for a non-polar token."""
+def polarity_from_tokens(tokens: Column, lex: Lexicon) -> Column:
+    """Mean token score of a token array in one left-to-right pass.
+
+    The accumulator carries the two previous tokens, so each polar token sees
+    its intensifier and negator without indexing into the array, and the
+    token array is referenced once (the whole score stays one projection).
+    """
     polar, inten, neg = _const_map(lex.polar), _const_map(lex.intensifier), _const_map(lex.negator)
+    zero = F.struct(F.lit(None).cast("string").alias("p1"), F.lit(None).cast("string").alias("p2"),
+                    F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("n"))
 
-    def score(tok: Column, i: Column) -> Column:
+    def step(acc: Column, tok: Column) -> Column:
         pol = F.element_at(polar, tok)
-        prev = F.when(i >= 1, F.get(tokens, i - 1))
-        boost = F.element_at(inten, prev)
+        boost = F.element_at(inten, acc["p1"])
         raw = F.when(boost.isNotNull(), pol * boost * F.lit(1000)).otherwise(pol * F.lit(1_000_000))
         clamped = F.greatest(F.lit(-NANO), F.least(F.lit(NANO), raw))
-        start = F.when(boost.isNotNull(), i - 1).otherwise(i)
-        negator = F.element_at(neg, F.when(start >= 1, F.get(tokens, start - 1)))
-        signed = F.when(negator.isNotNull(), clamped * negator / F.lit(1000)).otherwise(clamped)
-        return F.when(pol.isNotNull(), signed.cast("bigint"))
+        negator = F.element_at(neg, F.when(boost.isNotNull(), acc["p2"]).otherwise(acc["p1"]))
+        signed = F.when(negator.isNotNull(), clamped * negator / F.lit(1000)).otherwise(clamped).cast("bigint")
+        hit = pol.isNotNull()
+        return F.struct(tok.alias("p1"), acc["p1"].alias("p2"),
+                        (acc["total"] + F.when(hit, signed).otherwise(F.lit(0).cast("bigint"))).alias("total"),
+                        (acc["n"] + hit.cast("bigint")).alias("n"))
+
+    def finish(acc: Column) -> Column:
+        return F.when(acc["n"] == 0, F.lit(0.0)).otherwise(
+            acc["total"].cast("double") / (acc["n"].cast("double") * F.lit(float(NANO))))
 
-    return F.filter(F.transform(tokens, score), lambda s: s.isNotNull())
+    return F.aggregate(tokens, zero, step, finish)
 
 
-def polarity(text: str | Column, lex: Lexicon, tokens_col: str | None = None) -> Column:
+def polarity(text: str | Column, lex: Lexicon) -> Column:
     """Mean token score; 0.0 without polar tokens and null for null text."""
-    tokens = F.col(tokens_col) if tokens_col else sentiment_tokens(text)
-    scores = token_scores(tokens, lex)
-    total = F.aggregate(scores, F.lit(0).cast("bigint"), lambda acc, s: acc + s)
-    n = F.size(scores)
-    value = F.when(n == 0, F.lit(0.0)).otherwise(total.cast("double") / (n.cast("double") * F.lit(float(NANO))))
-    return F.when(col_of(text).isNotNull(), value)
+    t = col_of(text)
+    return F.when(t.isNotNull(), polarity_from_tokens(sentiment_tokens(t), lex))
 
 
 def score_sentiment(df: DataFrame, lex: Lexicon, text_col: str = "content", out: str = "polarity") -> DataFrame:
-    """Add the polarity of ``text_col``.
-
-    Tokens are materialised in their own projection so the lambda refers to
-    one array instead of re-tokenising per element.
-    """
-    tok = f"_{out}_tokens"
-    return (df.withColumn(tok, sentiment_tokens(F.col(text_col)))
-              .withColumn(out, polarity(F.col(text_col), lex, tokens_col=tok))
-              .drop(tok))
+    """Add the polarity of ``text_col``."""
+    return df.withColumn(out, polarity(F.col(text_col), lex))
 
 
 def label_by_threshold(score: str | Column, threshold: float = 0.5) -> Column:

@@ -80,17 +80,17 @@ def with_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def sample_sentiment_counts(spark: SparkSession, folder: str, k: int = 400, seed: int = 42) -> DataFrame:
     """Label counts in a uniform sample of ``k`` article records.
 
-    The sample is taken first (a bounded top-k), so only ``k`` rows are
-    decoded and scored.
+    The sample is chosen first on the record keys (a bounded top-k), so only
+    the ``k`` sampled values are read, decoded and scored.
     """
     msgs = tables.topic_messages(spark, folder, tables.ARTICLE_TOPIC).select("topic", "partition", "offset", "value")
-    sample = sampling.reservoir_sample(sampling.with_message_priority(msgs, seed), k)
+    sample = sampling.sample_messages(msgs, k, seed)
     decoded = msg.fill_missing_content(msg.decode_messages(sample, ("content",), key_col=None))
     scored = sentiment.score_sentiment(decoded, lexicon(spark, folder))
-    counts = scored.groupBy(sentiment.label_by_threshold("polarity").alias("label")).agg(F.count("*").alias("articles"))
-    labels = spark.createDataFrame([(x,) for x in LABELS], "label string")
-    return (labels.join(counts, "label", "left")
-                  .select("label", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles")))
+    label = sentiment.label_by_threshold("polarity")
+    counts = scored.agg(*[F.count_if(label == x).alias(x) for x in LABELS])
+    pairs = ", ".join(f"'{x}', `{x}`" for x in LABELS)
+    return counts.select(F.expr(f"stack({len(LABELS)}, {pairs}) AS (label, articles)"))
 
 
 def encode_headline_messages(spark: SparkSession, folder: str) -> DataFrame:

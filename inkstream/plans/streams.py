@@ -152,8 +152,12 @@ def sampled_sentiment_job(stream: DataFrame, lex, out_path: str, checkpoint: str
     publish = topic_batch_writer(out_path, [output_topic], bootstrap_servers=bootstrap_servers, **kafka)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sample = sampling.reservoir_sample(sampling.with_message_priority(batch, seed), k)
-        publish(to_scored_records(sample.drop("partition", "offset"), lex), batch_id)
+        rows = batch.persist()
+        try:
+            sample = sampling.sample_messages(rows, k, seed)
+            publish(to_scored_records(sample.drop("partition", "offset"), lex), batch_id)
+        finally:
+            rows.unpersist()
 
     writer = decoded.writeStream.foreachBatch(process)
     return run_available(writer, checkpoint) if run else writer
