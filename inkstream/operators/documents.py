@@ -82,3 +82,27 @@ def normalized_field(v: Column) -> Column:
 def top_level_fields(v: Column) -> Column:
     """A map of field name to value of a JSON object variant; null otherwise."""
     return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def apply_changes(index: DataFrame, changes: DataFrame, documents: DataFrame, key: str = "oid") -> DataFrame:
+    """Apply inserted, updated and deleted keys to a mirrored index.
+
+    ``changes`` has ``key`` and ``change``; ``documents`` holds the new
+    versions of inserted and updated keys. Deleted and updated keys leave the
+    index (anti join), then the new versions are added.
+    """
+    touched = changes.select(key).distinct()
+    kept = index.join(touched, key, "left_anti")
+    fresh = documents.join(changes.where(F.col("change") != "deleted").select(key), key, "left_semi")
+    return kept.unionByName(fresh, allowMissingColumns=True)
+
+
+def bulk_lines(docs: DataFrame, index: str, id_col: str = "_id") -> DataFrame:
+    """Bulk-load text: per document an action line and a payload line.
+
+    One text row per document holds both lines, so a plain text write gives
+    newline-delimited bodies, one file per partition.
+    """
+    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col(id_col).alias("_id")).alias("index")))
+    payload = F.to_json(F.struct(*[F.col(c) for c in docs.columns if c != id_col]), {"ignoreNullFields": "false"})
+    return docs.select(F.concat_ws("\n", action, payload).alias("value"))
