@@ -56,3 +56,36 @@ def jaccard(a: str | Column, b: str | Column) -> Column:
 def set_key(words: str | Column) -> Column:
     """A digest identifying a word set (order and repetition ignored)."""
     return F.sha2(F.array_join(F.array_sort(col_of(words)), " "), 256)
+
+
+def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "set_id", words_col: str = "words",
+                      bands_col: str = "bands") -> DataFrame:
+    """Pairs of distinct word sets with Jaccard >= ``threshold`` that share a band bucket.
+
+    Candidates come from the prefix filter of set-similarity joins (Chaudhuri
+    et al. 2006; Bayardo et al. 2007): with each set's words ordered from the
+    rarest, two sets with Jaccard >= t share a word among their first
+    ``|x| - ceil(t * |x|) + 1`` words, and their sizes differ by at most a
+    factor t. Candidates are an equi-join on (band, bucket, prefix word), so
+    a pair is considered only if it shares a bucket and a prefix word: a hot
+    band bucket never turns into all pairs of its members. Every candidate is
+    then verified with the exact Jaccard similarity.
+    """
+    from pyspark.sql import Window
+
+    tokens = sets.select(F.col(id_col).alias("sid"), F.size(words_col).alias("n"), F.explode(words_col).alias("w"))
+    freq = tokens.groupBy("w").agg(F.count("*").alias("f"))
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
+    rank = F.row_number().over(Window.partitionBy("sid").orderBy("f", "w"))
+    prefix = tokens.join(freq, "w").withColumn("r", rank).where(F.col("r") <= prefix_len).select("sid", "n", "w")
+    banded = sets.select(F.col(id_col).alias("sid"), F.posexplode(bands_col).alias("band", "bucket"))
+    keyed = prefix.join(banded, "sid")
+    a, b = keyed.alias("a"), keyed.alias("b")
+    cond = ((F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+            & (F.col("a.w") == F.col("b.w")) & (F.col("a.sid") < F.col("b.sid"))
+            & (F.col("b.n") >= F.col("a.n") * F.lit(threshold)) & (F.col("a.n") >= F.col("b.n") * F.lit(threshold)))
+    cand = a.join(b, cond).select(F.col("a.sid").alias("s1"), F.col("b.sid").alias("s2")).distinct()
+    left = sets.select(F.col(id_col).alias("s1"), F.col(words_col).alias("w1"))
+    right = sets.select(F.col(id_col).alias("s2"), F.col(words_col).alias("w2"))
+    scored = cand.join(left, "s1").join(right, "s2").select("s1", "s2", jaccard("w1", "w2").alias("jaccard"))
+    return scored.where(F.col("jaccard") >= threshold)

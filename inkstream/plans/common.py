@@ -17,7 +17,7 @@ def lexicon(spark: SparkSession, folder: str) -> Lexicon:
 
 def decoded_topic(spark: SparkSession, folder: str, topic: str, fields, extra=()) -> DataFrame:
     """Records of one topic with the named value fields decoded."""
-    msgs = tables.topic_messages(spark, folder, topic)
+    msgs = tables.spread(tables.topic_messages(spark, folder, topic))
     return decode_messages(msgs, fields, keep=("topic", "partition", "offset", "timestamp", *extra))
 
 

@@ -24,7 +24,7 @@ def _responses(spark, folder) -> DataFrame:
 
 
 def _pages(spark, folder) -> DataFrame:
-    return tables.read_table(spark, folder, tables.FETCHED_PAGES)
+    return tables.spread(tables.read_table(spark, folder, tables.FETCHED_PAGES))
 
 
 def feed_elements(spark: SparkSession, folder: str, feed: str | None = None,

@@ -102,19 +102,14 @@ def _near_duplicate_sets(spark, folder, num_hashes=10, num_bands=5, threshold=0.
     ok = (F.col("content").isNotNull() & ~F.col("content").isin(*ERROR_BODIES)
           & ~F.col("content").startswith(FAILED_PREFIX))
     recs = df.where(ok).select(*KEY, word_set("content").alias("words")).where(F.size("words") > 0)
-    recs = recs.withColumn("set_id", lsh.set_key("words"))
+    recs = recs.withColumn("set_id", lsh.set_key("words")).checkpoint()
+    # Records are decoded once (checkpointed); membership and the distinct
+    # sets with their band buckets are both derived from that copy.
     members = recs.select(*KEY, "set_id")
-    sets = recs.groupBy("set_id").agg(F.first("words").alias("words"))
-    sig = sets.select("set_id", "words", lsh.minhash_signature("words", num_hashes).alias("sig"))
-    buckets = lsh.explode_buckets(sig, "sig", ("set_id",), num_hashes, num_bands)
-    a, b = buckets.alias("a"), buckets.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.set_id") < F.col("b.set_id")))
-             .select(F.col("a.set_id").alias("s1"), F.col("b.set_id").alias("s2")).distinct())
-    w1 = sets.select(F.col("set_id").alias("s1"), F.col("words").alias("w1"))
-    w2 = sets.select(F.col("set_id").alias("s2"), F.col("words").alias("w2"))
-    scored = cand.join(w1, "s1").join(w2, "s2").select("s1", "s2", lsh.jaccard("w1", "w2").alias("jaccard"))
-    edges = scored.where(F.col("jaccard") >= threshold)
+    sets = (recs.groupBy("set_id").agg(F.first("words").alias("words"))
+                .withColumn("bands", lsh.band_buckets(lsh.minhash_signature("words", num_hashes), num_hashes, num_bands))
+                .checkpoint())
+    edges = lsh.similar_set_pairs(sets, threshold)
     return members, edges
 
 
@@ -152,6 +147,8 @@ def story_clusters(spark: SparkSession, folder: str, max_iterations: int = 100)
     from inkstream.operators.graph import connected_components
 
     members, edges = _near_duplicate_sets(spark, folder)
+    # Edges are reused by every round of the iteration: materialise them once.
+    edges = edges.checkpoint()
     set_stats = members.groupBy("set_id").agg(F.min(F.struct("partition", "offset")).alias("first"),
                                               F.count("*").alias("n"))
     linked = edges.select(F.col("s1").alias("set_id")).union(edges.select(F.col("s2").alias("set_id"))).distinct()

@@ -36,3 +36,16 @@ def topic_messages(spark: SparkSession, folder: str, topic: str | None = None) -
     """Message-topic records, optionally of one topic (pushed down to the scan)."""
     df = read_table(spark, folder, TOPIC_MESSAGES)
     return df if topic is None else df.where(F.col("topic") == topic)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores before CPU-heavy per-row work.
+
+    A file with a single row group is read by one task. When the scan has
+    fewer partitions than the default parallelism, rows are redistributed;
+    a large input already has more partitions and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
