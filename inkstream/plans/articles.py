@@ -158,14 +158,16 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of byte-identical values re-sent to the same topic.
 
-    Grouping is by the value's SHA-256 (a fixed 64-character key) plus the
-    value itself, so hot groups are combined map-side before the shuffle.
+    Values are grouped by their SHA-256 digest (equal digests mean equal
+    bytes), so the shuffle carries a 64-character key and a few small
+    columns per record instead of the message bodies, and hot groups are
+    combined map-side.
     """
     msgs = (tables.read_table(spark, folder, tables.TOPIC_MESSAGES)
             .where(F.col("value").isNotNull())
-            .select("topic", "value", "partition", "offset", "timestamp"))
+            .select("topic", sha256_hex("value").alias("value_sha256"), "partition", "offset", "timestamp"))
     first = F.min_by(F.struct("partition", "offset"), F.struct("timestamp", "partition", "offset"))
-    grouped = msgs.groupBy("topic", sha256_hex("value").alias("value_sha256"), "value").agg(
+    grouped = msgs.groupBy("topic", "value_sha256").agg(
         F.count("*").alias("copies"), first.alias("_first"), F.max("timestamp").alias("last_timestamp"))
     return grouped.where(F.col("copies") >= 2).select(
         "topic", "value_sha256", "copies", F.col("_first.partition").alias("first_partition"),
@@ -198,14 +200,15 @@ def late_arrival_report(spark: SparkSession, folder: str, block_size: int = 1 <<
 def drop_reprints(spark: SparkSession, folder: str) -> DataFrame:
     """One record per exact content: the earliest by (timestamp, partition, offset).
 
-    Records with null content are kept alone. Grouping on the content is
-    combined map-side, so a story republished many times costs one row per
-    task before the shuffle.
+    Records with null content are kept alone. Groups are keyed by the
+    content's SHA-256 digest, so article bodies never cross the shuffle, and
+    a story republished many times is combined map-side.
     """
     df = articles(spark, folder, fields=("articleID", "content"))
-    with_text = df.where(F.col("content").isNotNull())
+    with_text = df.where(F.col("content").isNotNull()).select(
+        sha256_hex("content").alias("digest"), "partition", "offset", "articleID", "timestamp")
     order = F.struct("timestamp", "partition", "offset")
-    kept = with_text.groupBy("content").agg(
+    kept = with_text.groupBy("digest").agg(
         F.min_by(F.struct("partition", "offset", "articleID"), order).alias("_k"),
         F.count("*").alias("copies"))
     grouped = kept.select("_k.partition", "_k.offset", "_k.articleID", "copies")

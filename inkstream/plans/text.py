@@ -314,8 +314,9 @@ def nearest_articles(spark: SparkSession, folder: str, k: int = 5, sample: int =
 
     The sample is bounded (``sample`` x 1,024 doubles), so its vectors are
     broadcast; every task compares a batch of articles with all of them in
-    NumPy and keeps only its best ``k + 1`` per query. The final top-k runs
-    over those few candidates per query. Distances are exact.
+    NumPy and keeps only its best ``k + 1`` per query, with exact distances.
+    The final top-k runs over those few candidates per query, so no vector
+    crosses a shuffle.
     """
     tf, model, _ = fitted_tfidf(spark, folder, save=False)
     vecs = model.transform(tf).select(*KEY, vector_to_array("tfidf").alias("v"))
@@ -340,19 +341,24 @@ def nearest_articles(spark: SparkSession, folder: str, k: int = 5, sample: int =
             if pdf.empty:
                 continue
             x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            d2 = qnorm[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (qm @ x.T)
             parts = pdf["partition"].to_numpy(np.int64)
             offs = pdf["offset"].to_numpy(np.int64)
+            # Rank by the fast expansion, then recompute the kept few exactly.
+            d2 = qnorm[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (qm @ x.T)
             self_hit = (qi[:, 0][:, None] == parts[None, :]) & (qi[:, 1][:, None] == offs[None, :])
-            d2 = np.where(self_hit, np.inf, np.maximum(d2, 0.0))
-            cat_d = np.concatenate([best_d, d2], axis=1)
-            cat_p = np.concatenate([best_p, np.broadcast_to(parts, d2.shape)], axis=1)
-            cat_o = np.concatenate([best_o, np.broadcast_to(offs, d2.shape)], axis=1)
+            d2 = np.where(self_hit, np.inf, d2)
+            m = min(keep, d2.shape[1])
+            idx = np.argpartition(d2, m - 1, axis=1)[:, :m]
+            exact = np.sqrt(((x[idx] - qm[:, None, :]) ** 2).sum(axis=2))
+            exact = np.where(np.take_along_axis(self_hit, idx, axis=1), np.inf, exact)
+            cat_d = np.concatenate([best_d, exact], axis=1)
+            cat_p = np.concatenate([best_p, parts[idx]], axis=1)
+            cat_o = np.concatenate([best_o, offs[idx]], axis=1)
             m = min(keep, cat_d.shape[1])
-            idx = np.argpartition(cat_d, m - 1, axis=1)[:, :m]
-            best_d = np.take_along_axis(cat_d, idx, axis=1)
-            best_p = np.take_along_axis(cat_p, idx, axis=1)
-            best_o = np.take_along_axis(cat_o, idx, axis=1)
+            sel = np.argpartition(cat_d, m - 1, axis=1)[:, :m]
+            best_d = np.take_along_axis(cat_d, sel, axis=1)
+            best_p = np.take_along_axis(cat_p, sel, axis=1)
+            best_o = np.take_along_axis(cat_o, sel, axis=1)
         rows = []
         for qj in range(len(qm)):
             for c in range(best_d.shape[1]):
@@ -360,14 +366,11 @@ def nearest_articles(spark: SparkSession, folder: str, k: int = 5, sample: int =
                     rows.append((int(qi[qj, 0]), int(qi[qj, 1]), int(best_p[qj, c]), int(best_o[qj, c]),
                                  float(best_d[qj, c])))
         if rows:
-            yield pd.DataFrame(rows, columns=["partition", "offset", "neighbour_partition", "neighbour_offset", "d2"])
+            yield pd.DataFrame(rows, columns=["partition", "offset", "neighbour_partition", "neighbour_offset",
+                                              "distance"])
 
-    cands = vecs.mapInPandas(nearest, "partition int, offset bigint, neighbour_partition int, neighbour_offset bigint, d2 double")
-    order = Window.partitionBy(*KEY).orderBy("d2", "neighbour_partition", "neighbour_offset")
+    cands = vecs.mapInPandas(nearest, "partition int, offset bigint, neighbour_partition int, "
+                                      "neighbour_offset bigint, distance double")
+    order = Window.partitionBy(*KEY).orderBy("distance", "neighbour_partition", "neighbour_offset")
     ranked = cands.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    qv = vecs.join(chosen, list(KEY)).select(*KEY, F.col("v").alias("qv"))
-    nv = vecs.select(F.col("partition").alias("neighbour_partition"), F.col("offset").alias("neighbour_offset"),
-                     F.col("v").alias("nv"))
-    exact = ranked.join(qv, list(KEY)).join(nv, ["neighbour_partition", "neighbour_offset"])
-    dist = F.sqrt(F.aggregate(F.zip_with("qv", "nv", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
-    return exact.select(*KEY, "rank", "neighbour_partition", "neighbour_offset", dist.alias("distance"))
+    return ranked.select(*KEY, "rank", "neighbour_partition", "neighbour_offset", "distance")
