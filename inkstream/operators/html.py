@@ -18,6 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from inkstream.session import ship_code
+
+ship_code()
+
 NOT_FOUND = "Article body not found."
 BODY_SCHEMA = StructType([StructField("body", StringType()), StructField("body_status", StringType())])
 

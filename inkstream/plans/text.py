@@ -13,7 +13,9 @@ from inkstream.functions.text import ascii_word_count, letter_tokens, sentiment_
 from inkstream.functions.time import utc_day
 from inkstream.operators import features, lsh, sampling, sentiment, topics
 from inkstream.plans.common import articles, decoded_topic, lexicon
-from inkstream.session import run_folder
+from inkstream.session import run_folder, ship_code
+
+ship_code()
 
 KEY = ("partition", "offset")
 

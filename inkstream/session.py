@@ -36,6 +36,21 @@ def build_session(master: str = "local[*]", app_name: str = "inkstream",
     return spark
 
 
+def ship_code() -> None:
+    """Send this package's Python functions to executors by value.
+
+    UDFs, ``mapInPandas`` functions and the rounds source are defined in this
+    package. Registering it with PySpark's serializer makes their code travel
+    with the task, so executors need only the third-party libraries, not an
+    installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["inkstream"])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

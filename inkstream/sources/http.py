@@ -20,6 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkstream.session import ship_code
+
+ship_code()
+
 Transport = Callable[[str], tuple]
 RESULT_FIELDS = "status int, body string, error string, received_at timestamp"
 
