@@ -86,3 +86,37 @@ def arrival_rank(df: DataFrame, ts_col: str, ties: list[str], out: str = "rank",
     return (numbered.join(starts, "_bucket")
                     .withColumn(out, (F.col("_start") + F.col("_i") - 1).cast("bigint"))
                     .drop("_bucket", "_i", "_start"))
+
+
+def sessions(df: DataFrame, key: str, ts_col: str, gap_seconds: int, block_seconds: int = 3600) -> DataFrame:
+    """Sessions per ``key``: runs of rows whose consecutive gaps are under ``gap_seconds``.
+
+    Returns ``key``, ``session_start`` (first timestamp), ``last`` (last
+    timestamp) and ``rows``. A single key may hold a large share of all rows,
+    so no window spans all of a key's rows: rows are cut into (key, time
+    block) groups, the first row of a block looks back to the previous
+    block's last timestamp (from a small per-block table), and session
+    numbers come from prefix sums over that table.
+    """
+    from pyspark.sql import Window
+
+    micros = F.unix_micros(F.col(ts_col))
+    rows = df.select(F.col(key).alias("k"), F.col(ts_col).alias("ts"),
+                     F.floor(micros / F.lit(block_seconds * 1_000_000)).alias("blk"))
+    blocks = rows.groupBy("k", "blk").agg(F.max("ts").alias("blk_last"))
+    by_block = Window.partitionBy("k").orderBy("blk")
+    blocks = blocks.withColumn("prev_last", F.lag("blk_last").over(by_block))
+    in_block = Window.partitionBy("k", "blk").orderBy("ts")
+    prev = F.coalesce(F.lag("ts").over(in_block), F.col("prev_last"))
+    gap = F.unix_micros(F.col("ts")) - F.unix_micros(prev)
+    flagged = (rows.join(blocks.select("k", "blk", "prev_last"), ["k", "blk"])
+                   .withColumn("new", (prev.isNull() | (gap >= F.lit(gap_seconds * 1_000_000))).cast("int"))
+                   .withColumn("n_in", F.sum("new").over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
+    per_block = flagged.groupBy("k", "blk").agg(F.sum("new").alias("starts"))
+    offsets = per_block.withColumn(
+        "before", F.coalesce(F.sum("starts").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = flagged.join(offsets.select("k", "blk", "before"), ["k", "blk"]).withColumn(
+        "session", F.col("before") + F.col("n_in"))
+    return numbered.groupBy("k", "session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("last"), F.count("*").alias("rows")).select(
+        F.col("k").alias(key), "session_start", "last", "rows")

@@ -127,11 +127,19 @@ def publishing_sessions(df: DataFrame, gap: str = "30 minutes") -> DataFrame:
                       "articles")
 
 
-def publishing_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions of article publishing per source, separated by gaps of 30 minutes or more."""
+def publishing_bursts(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of article publishing per source, separated by gaps of 30 minutes or more.
+
+    The table form splits each source by hour so a dominant publisher is not
+    processed in one task; ``publishing_sessions`` is the streaming form.
+    """
     from inkstream.plans.common import articles
 
-    return publishing_sessions(articles(spark, folder, fields=("sourceDomain",)))
+    df = articles(spark, folder, fields=("sourceDomain",)).where(F.col("sourceDomain").isNotNull())
+    s = sampling.sessions(df, "sourceDomain", "timestamp", gap_minutes * 60)
+    return s.select(F.col("sourceDomain").alias("source"), "session_start",
+                    (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+                    F.col("rows").alias("articles"))
 
 
 # --- the main job -------------------------------------------------------------

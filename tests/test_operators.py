@@ -176,3 +176,29 @@ def test_latest_by_key_replaces_whole_document(spark):
                                "id string, ts int, a string, b string")
     got = {r.id: (r.a, r.b) for r in docs.latest_by_key(df, ["id"], ["ts"]).collect()}
     assert got == {"x": ("new", None), "y": ("only", "v")}
+
+
+def test_sessions_across_blocks_match_sequential_rule(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 3, 2)
+    rows, t = [], base
+    for i in range(400):
+        t = t + dt.timedelta(seconds=rnd.choice([60, 600, 1799, 1800, 1801, 5000, 7200]))
+        rows.append(("hot" if i % 4 else "cold", t))
+    df = spark.createDataFrame(rows, "src string, ts timestamp")
+    got = sorted((r.src, r.session_start, r.last, r.rows) for r in sampling.sessions(df, "src", "ts", 1800, 600).collect())
+    expected = []
+    for src in ("cold", "hot"):
+        times = sorted(x for s, x in rows if s == src)
+        start = prev = times[0]
+        n = 1
+        for x in times[1:]:
+            if (x - prev).total_seconds() >= 1800:
+                expected.append((src, start, prev, n))
+                start, n = x, 0
+            prev, n = x, n + 1
+        expected.append((src, start, prev, n))
+    assert got == sorted(expected)
