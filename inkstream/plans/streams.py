@@ -106,6 +106,16 @@ def source_sentiment_aggregate(stream: DataFrame, lex, window: str = "1 hour") -
                           "negative", "neutral", "mean_polarity"))
 
 
+def append_windows_job(agg: DataFrame, path: str, checkpoint: str, trigger_seconds: int = 60):
+    """Run a watermarked window aggregate live in append mode.
+
+    Each window is written once, when the watermark passes its end, to
+    Parquet files at ``path`` (exactly once through the file sink's log).
+    """
+    return (agg.writeStream.outputMode("append").format("parquet").option("path", path)
+               .option("checkpointLocation", checkpoint).trigger(processingTime=f"{trigger_seconds} seconds").start())
+
+
 def sentiment_by_source_window(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly sentiment counts and mean polarity per source, from the article stream."""
     s = _decoded_stream(spark, folder, tables.ARTICLE_TOPIC, ("sourceDomain", "content"))
@@ -127,6 +137,12 @@ def publishing_sessions(df: DataFrame, gap: str = "30 minutes") -> DataFrame:
                       "articles")
 
 
+def publishing_sessions_job(stream: DataFrame, path: str, checkpoint: str, gap: str = "30 minutes"):
+    """Live publishing sessions: session windows with a three-day watermark, appended when closed."""
+    sessions = publishing_sessions(stream.withWatermark("timestamp", WATERMARK), gap)
+    return append_windows_job(sessions, path, checkpoint)
+
+
 def publishing_bursts(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of article publishing per source, separated by gaps of 30 minutes or more.
 

@@ -110,3 +110,27 @@ def test_mirror_catalog_equals_batch_replay(spark, sf001):
     batch = documents.mirror_catalog_batch(spark, sf001)
     cols = ["_id", "title", "release_date", "runtime"]
     assert _rows(got, cols) == _rows(batch, cols)
+
+
+def test_append_mode_emits_closed_windows_only(spark, split_topic, sf001):
+
+    from inkstream.operators import topics
+    from inkstream.plans.common import articles as read_articles
+    from inkstream.operators.messages import decode_messages
+
+    run = tempfile.mkdtemp(prefix="inkstream-test-append-")
+    rules = topics.load_topics(tables.read_table(spark, sf001, tables.WATCH_TOPICS))
+    stream = decode_messages(read_message_files(spark, split_topic, topics=[tables.ARTICLE_TOPIC], max_files_per_trigger=1),
+                             ("title", "content"), keep=("topic", "partition", "offset", "timestamp"))
+    q = streams.append_windows_job(streams.topic_trend_aggregate(stream, rules), f"{run}/out", f"{run}/cp", 1)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    emitted = spark.read.parquet(f"{run}/out")
+    batch = streams.topic_trend_aggregate(read_articles(spark, sf001, fields=("title", "content")), rules)
+    full = {(r.window_start, r.topic): r.articles for r in batch.collect()}
+    got = {(r.window_start, r.topic): r.articles for r in emitted.collect()}
+    assert got and all(full[k] == v for k, v in got.items())
+    latest = max(k[0] for k in full)
+    assert all(k[0] < latest for k in got)
