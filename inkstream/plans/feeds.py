@@ -310,3 +310,11 @@ def poll_round_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
             .select("round", "country", "request_id", F.col("last.status").alias("status"),
                     F.coalesce(F.when(n >= 0, n), F.lit(0)).cast("bigint").alias("articles"),
                     F.col("last.received_at").alias("received_at")))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Article elements of usable responses that lack a title or url, with the element as JSON."""
+    el = feeds.incomplete(feed_elements(spark, folder))
+    reason = F.when(F.col("a.title").isNull(), "missing_title").otherwise("missing_url")
+    return el.select("response_id", "request_id", "feed", "position", reason.alias("reason"),
+                     F.to_json("a").alias("element"))

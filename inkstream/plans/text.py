@@ -376,3 +376,13 @@ def nearest_articles(spark: SparkSession, folder: str, k: int = 5, sample: int =
     order = Window.partitionBy(*KEY).orderBy("distance", "neighbour_partition", "neighbour_offset")
     ranked = cands.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     return ranked.select(*KEY, "rank", "neighbour_partition", "neighbour_offset", "distance")
+
+
+def story_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per story cluster: its size, first and last record time and mean polarity of its records."""
+    clusters = story_clusters(spark, folder)
+    scored = sentiment.score_sentiment(articles(spark, folder, fields=("content",), fill=True), lexicon(spark, folder))
+    joined = clusters.join(scored.select(*KEY, "timestamp", "polarity"), list(KEY))
+    return joined.groupBy("cluster_partition", "cluster_offset").agg(
+        F.first("cluster_size").alias("cluster_size"), F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"), F.avg("polarity").alias("mean_polarity"))
