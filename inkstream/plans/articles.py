@@ -57,7 +57,7 @@ def label_by_sign(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("partition", "offset", "polarity", sentiment.label_by_sign("polarity").alias("label"))
 
 
-def to_scored_records(df: DataFrame, lex: sentiment.Lexicon, threshold: float = 0.5) -> DataFrame:
+def to_scored_records(df: DataFrame, lex, threshold: float = 0.5) -> DataFrame:
     """Project decoded, filled articles to the scored output record."""
     scored = sentiment.score_sentiment(df, lex, out="sentiment")
     return scored.select(

@@ -179,7 +179,7 @@ def sampled_sentiment_job(stream: DataFrame, lex, out_path: str, checkpoint: str
         rows = batch.persist()
         try:
             sample = sampling.sample_messages(rows, k, seed)
-            publish(to_scored_records(sample.drop("partition", "offset"), lex), batch_id)
+            publish(to_scored_records(sample, lex).drop("partition", "offset"), batch_id)
         finally:
             rows.unpersist()
 
@@ -190,12 +190,12 @@ def sampled_sentiment_job(stream: DataFrame, lex, out_path: str, checkpoint: str
 def main_job(spark: SparkSession, brokers: str, input_topics: list[str], output_topic: str, checkpoint: str,
              lexicon_path: str, username: str | None = None, password: str | None = None):
     """Entry point of the live job: Kafka in, scored sample out, with a checkpoint."""
-    from inkstream.operators.sentiment import load_lexicon
+    from inkstream.operators.sentiment import LexiconScorer
     from inkstream.sources.messages import kafka_options, read_messages
 
     auth = kafka_options(brokers, username, password)
     stream = read_messages(spark, input_topics, brokers, **{k: v for k, v in auth.items() if k != "kafka.bootstrap.servers"})
-    lex = load_lexicon(spark.read.parquet(lexicon_path))
+    lex = LexiconScorer(spark.read.parquet(lexicon_path))
     writer = sampled_sentiment_job(stream, lex, out_path="", checkpoint=checkpoint, output_topic=output_topic,
                                    bootstrap_servers=brokers, run=False,
                                    **{k: v for k, v in auth.items() if k != "kafka.bootstrap.servers"})

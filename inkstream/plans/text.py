@@ -18,6 +18,7 @@ from inkstream.session import run_folder, ship_code
 ship_code()
 
 KEY = ("partition", "offset")
+MAX_QUERY_SAMPLE = 20_000
 
 
 def _tf(spark, folder, num_features=features.NUM_FEATURES) -> DataFrame:
@@ -221,12 +222,19 @@ def article_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of articles with a polar word and polar words per article, by publisher language."""
-    lex = lexicon(spark, folder)
-    polar = sentiment._const_map(lex.polar)
+    scorer = lexicon(spark, folder)
     df = articles(spark, folder, fields=("sourceDomain", "content")).where(F.col("content").isNotNull())
-    n_polar = F.size(F.filter(sentiment_tokens("content"), lambda t: F.map_contains_key(polar, t)))
+    if scorer.lexicon is not None:
+        polar = sentiment._const_map(scorer.lexicon.polar)
+        counted = df.select("sourceDomain", F.size(F.filter(sentiment_tokens("content"),
+                                                            lambda t: F.map_contains_key(polar, t))).alias("n"))
+    else:
+        words = scorer.table.where(F.col("kind") == "polar").select(F.col("word").alias("t"))
+        toks = df.select(*KEY, F.explode(sentiment_tokens("content")).alias("t"))
+        hits = toks.join(words, "t").groupBy(*KEY).agg(F.count("*").alias("n"))
+        counted = df.join(hits, list(KEY), "left").select("sourceDomain", F.coalesce("n", F.lit(0)).alias("n"))
     src = tables.read_table(spark, folder, tables.NEWS_SOURCES).select(F.col("domain").alias("sourceDomain"), "language")
-    joined = df.select("sourceDomain", n_polar.alias("n")).join(src, "sourceDomain", "left")
+    joined = counted.join(src, "sourceDomain", "left")
     return joined.groupBy(F.coalesce("language", F.lit("unknown")).alias("language")).agg(
         F.count("*").alias("articles"), F.count_if(F.col("n") > 0).alias("covered"),
         (F.sum("n") / F.count("*")).alias("polar_per_article"))
@@ -320,6 +328,8 @@ def nearest_articles(spark: SparkSession, folder: str, k: int = 5, sample: int =
     The final top-k runs over those few candidates per query, so no vector
     crosses a shuffle.
     """
+    if sample > MAX_QUERY_SAMPLE:
+        raise ValueError(f"the query sample is broadcast; keep it within {MAX_QUERY_SAMPLE} rows")
     tf, model, _ = fitted_tfidf(spark, folder, save=False)
     vecs = model.transform(tf).select(*KEY, vector_to_array("tfidf").alias("v"))
     msgs = tables.topic_messages(spark, folder, tables.ARTICLE_TOPIC).select("topic", *KEY)
