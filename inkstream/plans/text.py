@@ -240,25 +240,29 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum("n") / F.count("*")).alias("polar_per_article"))
 
 
-def _watch(spark, folder):
-    return topics.load_topics(tables.read_table(spark, folder, tables.WATCH_TOPICS))
+def _watch(spark, folder) -> topics.TopicMatcher:
+    return topics.TopicMatcher(tables.read_table(spark, folder, tables.WATCH_TOPICS))
 
 
 def match_topics(spark: SparkSession, folder: str) -> DataFrame:
     """One row per article record and saved topic it matches."""
     df = articles(spark, folder, fields=("title", "content"))
-    return topics.match_topics(df, _watch(spark, folder))
+    return _watch(spark, folder).match(df)
 
 
 def topic_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per saved topic: matching records and their threshold sentiment split."""
-    rules = _watch(spark, folder)
     df = articles(spark, folder, fields=("title", "content"))
+    matcher = _watch(spark, folder)
     scored = sentiment.score_sentiment(df.withColumn("filled", F.coalesce("content", F.lit("No Content"))),
                                        lexicon(spark, folder), text_col="filled")
-    matched = scored.select("polarity", F.explode(topics.matching_topics("title", "content", rules)).alias("topic"))
+    if matcher.rules is not None:
+        # One pass: each scored record emits the topics it matches, no join.
+        joined = scored.select("polarity", F.explode(topics.matching_topics("title", "content", matcher.rules)).alias("topic"))
+    else:
+        joined = matcher.match(df).join(scored.select(*KEY, "polarity"), list(KEY))
     label = sentiment.label_by_threshold("polarity")
-    agg = matched.groupBy("topic").agg(
+    agg = joined.groupBy("topic").agg(
         F.count("*").alias("articles"), F.count_if(label == "Positive").alias("positive"),
         F.count_if(label == "Negative").alias("negative"), F.count_if(label == "Neutral").alias("neutral"),
         F.avg("polarity").alias("mean_polarity"))

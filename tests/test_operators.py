@@ -240,3 +240,17 @@ def test_scored_records_through_join_path(spark, sf001):
     a = sorted(map(repr, to_scored_records(df, sentiment.LexiconScorer(table)).collect()))
     b = sorted(map(repr, to_scored_records(df, small).collect()))
     assert a == b
+
+
+def test_joined_topic_matcher_matches_expressions(spark, sf001):
+    from inkstream import tables
+    from inkstream.operators import topics
+    from inkstream.plans.common import articles as read_articles
+
+    watch = tables.read_table(spark, sf001, tables.WATCH_TOPICS)
+    df = read_articles(spark, sf001, fields=("title", "content"))
+    a = sorted(tuple(r) for r in topics.TopicMatcher(watch).match(df).collect())
+    joined = topics.TopicMatcher(watch, max_topics=3)
+    assert joined.rules is None
+    b = sorted(tuple(r) for r in joined.match(df).collect())
+    assert a == b
