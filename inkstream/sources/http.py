@@ -101,3 +101,24 @@ def replay_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return requests.join(last, "request_id", "left").select(
         *requests.columns, F.col("last.status").alias("status"), F.col("last.body").alias("body"),
         F.col("last.error").alias("error"), F.col("last.received_at").alias("received_at"))
+
+
+def poll_feed(spark, requests: DataFrame, url_col: str, transport: Transport, out: str, checkpoint: str,
+              interval: str = "60 seconds", partitions: int = 8, rate_per_second: float | None = None):
+    """Re-issue a request set every ``interval`` and store each round's raw responses.
+
+    Spark's rate source is the clock: each micro-batch is one round. The
+    request set is fetched in tasks and written under ``round=<batch id>``
+    before anything parses it, so a replayed round overwrites its own
+    responses and later jobs replay the stored rounds instead of the network.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def round_of_requests(batch: DataFrame, batch_id: int) -> None:
+        if batch.limit(1).count() == 0:
+            return
+        fetched = fetch(requests, url_col, transport, partitions, rate_per_second)
+        fetched.withColumn("round", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/round={batch_id}")
+
+    return (ticks.writeStream.foreachBatch(round_of_requests).option("checkpointLocation", checkpoint)
+                 .trigger(processingTime=interval).start())

@@ -106,3 +106,25 @@ def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str | C
     """Compact a changelog: the latest row per key by ``order``."""
     order_cols = [c if isinstance(c, str) else c for c in order]
     return latest_by_key(changes, list(keys), order_cols)
+
+
+def write_console(stream: DataFrame, mode: str = "append", checkpoint: str | None = None):
+    """Print every micro-batch untruncated (for watching a job, not for delivery)."""
+    w = stream.writeStream.format("console").option("truncate", "false").outputMode(mode)
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w.start()
+
+
+def for_each_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame],
+                   sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"):
+    """Run a batch transform on each micro-batch and hand the result to ``sink`` with the batch id.
+
+    Sinks that write under the batch id (``batch_writer``, ``write_collection``)
+    make a replayed batch idempotent.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        sink(transform(batch), batch_id)
+
+    return (stream.writeStream.outputMode(mode).foreachBatch(run)
+                  .option("checkpointLocation", checkpoint).start())

@@ -48,3 +48,28 @@ def test_read_collection_export(spark):
     rows = {r.doc: (r.oid, r.valid) for r in read_collection(spark, folder).collect()}
     assert rows['{"_id": {"$oid": "a1"}, "title": "t"}'] == ("a1", True)
     assert rows["{broken"] == (None, False)
+
+
+def test_poll_feed_stores_each_round(spark):
+    import time
+
+    out = tempfile.mkdtemp(prefix="inkstream-test-poll-")
+    requests = spark.createDataFrame([(c, f"https://feed.example/top?country={c}") for c in ("us", "gb")],
+                                     "country string, url string")
+    q = http.poll_feed(spark, requests, "url", fake_transport, f"{out}/rounds", f"{out}/cp", interval="1 second",
+                       partitions=2)
+    try:
+        def done_rounds():
+            root = f"{out}/rounds"
+            if not os.path.isdir(root):
+                return 0
+            return sum(os.path.exists(os.path.join(root, p, "_SUCCESS")) for p in os.listdir(root))
+
+        deadline = time.time() + 90
+        while time.time() < deadline and done_rounds() < 2:
+            time.sleep(1)
+    finally:
+        q.stop()
+    rounds = spark.read.parquet(f"{out}/rounds")
+    per_round = {r["round"]: r["count"] for r in rounds.groupBy("round").count().collect()}
+    assert len(per_round) >= 2 and set(per_round.values()) == {2}
