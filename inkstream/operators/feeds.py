@@ -17,6 +17,7 @@ from inkstream.functions.hashing import url_key
 from inkstream.functions.json import is_object
 from inkstream.functions.time import parse_instant, parse_iso_instant
 
+# Source name recorded when an article carries no publisher.
 NOT_AVAILABLE = "N/A"
 
 ELEMENT_SCHEMA = (

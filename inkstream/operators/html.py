@@ -22,6 +22,7 @@ from inkstream.session import ship_code
 
 ship_code()
 
+# Body text recorded for a page without an <article> element.
 NOT_FOUND = "Article body not found."
 BODY_SCHEMA = StructType([StructField("body", StringType()), StructField("body_status", StringType())])
 

@@ -12,6 +12,7 @@ from inkstream.functions.json import decode_object, object_keys
 from inkstream.functions.text import reduce_whitespace as reduce_ws
 from inkstream.functions.text import utf8_text, utf8_text_lenient
 
+# Fill value written in place of missing article content.
 NO_CONTENT = "No Content"
 
 

@@ -2,7 +2,7 @@
 
 Scoring is a per-row expression over the token array, so it runs inside
 whole-stage code on tables and stays stateless on streams. The lexicon is a
-small reference table; it is read once, checked against a size bound and
+small lookup table; it is read once, checked against a size bound and
 embedded as constant maps.
 
 Scores are summed as integers in units of 1e-9 and divided once, so labels do

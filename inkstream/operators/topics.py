@@ -4,7 +4,7 @@ A text matches a phrase when the phrase's tokens appear contiguously among
 the text's tokens. Both are lower-cased runs of Unicode letters, so the test
 is a substring search of `` p1 p2 `` in the space-joined, space-padded token
 string: a per-row expression that needs no shuffle and no state on streams.
-The watch list is a small reference table, read once under a size bound.
+The watch list is a small lookup table, read once under a size bound.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from inkstream.operators import sampling, sentiment
 from inkstream.plans.common import articles, decoded_topic, headlines, lexicon
 from inkstream.schemas import ARTICLE_FIELDS, HEADLINE_FIELDS
 
+# Sentiment labels, in report order.
 LABELS = ("Positive", "Negative", "Neutral")
 
 

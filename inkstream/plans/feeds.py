@@ -12,6 +12,7 @@ from inkstream.operators import feeds
 from inkstream.operators.html import article_body
 from inkstream.plans.common import articles
 
+# Content recorded for an article whose page fetch failed: this prefix, the url and a period.
 FAILED_FETCH = "Failed to retrieve article from "
 
 

@@ -90,6 +90,7 @@ def lsh_buckets(spark: SparkSession, folder: str, num_hashes: int = 10, num_band
     return out.select(*KEY, "band", "title", "bucket")
 
 
+# Placeholder contents written by ingestion; they are not article text and never pair.
 ERROR_BODIES = ("Article body not found.",)
 FAILED_PREFIX = "Failed to retrieve article from "
 

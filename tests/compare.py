@@ -13,7 +13,7 @@ TABLES = ("topic_messages", "feed_requests", "feed_responses", "fetched_pages",
 PLANS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "inkstream", "plans")
 
 
-def reference_sql(name: str) -> str:
+def equivalent_sql(name: str) -> str:
     with open(os.path.join(PLANS, f"{name}.sql")) as fh:
         return fh.read()
 
@@ -57,7 +57,7 @@ def normalised(rows):
 
 
 def assert_same(spark_df, folder: str, name: str):
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+    cols, expected = duckdb_rows(folder, equivalent_sql(name))
     got = spark_df.select(*cols).collect()
     a, b = normalised(got), normalised(expected)
     assert len(a) == len(b), f"{name}: {len(a)} rows from Spark, {len(b)} from DuckDB"

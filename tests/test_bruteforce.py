@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python over the same table."""
+"""Queries without equivalent SQL, checked against brute-force Python over the same table."""
 
 import hashlib
 import itertools
