@@ -45,17 +45,21 @@ def _decoded_stream(spark, folder, topic, fields):
 
 # --- plain streams ------------------------------------------------------------
 
-def read_topic_messages(spark: SparkSession, folder: str, topics_=ALL_TOPICS) -> DataFrame:
-    """Every record of the given topics from the earliest offset, key and value as text."""
-    run = run_folder(spark, "read_topic_messages")
+def read_topic_messages(spark: SparkSession, folder: str, topics_=ALL_TOPICS, run: str | None = None) -> DataFrame:
+    """Every record of the given topics from the earliest offset, key and value as text.
+
+    With the same ``run`` folder a restarted query continues from its
+    checkpointed offsets.
+    """
+    run = run or run_folder(spark, "read_topic_messages")
     out = messages.message_text(topic_stream(spark, folder, topics_))
     run_available(out.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def streaming_dedupe_articles(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_dedupe_articles(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """One record per article URL; dedupe state is bounded by a three-day watermark."""
-    run = run_folder(spark, "streaming_dedupe_articles")
+    run = run or run_folder(spark, "streaming_dedupe_articles")
     s = _decoded_stream(spark, folder, tables.ARTICLE_TOPIC, ("url",)).where(F.col("url").isNotNull())
     deduped = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["url"])
     out = deduped.select("url", "partition", "offset")
@@ -248,9 +252,9 @@ def headline_sentiment_job(stream: DataFrame, run: str, topic: str = "headlines_
     return run_available(stream.writeStream.foreachBatch(deliver), f"{run}/checkpoint")
 
 
-def headline_sentiment_stream(spark: SparkSession, folder: str) -> DataFrame:
+def headline_sentiment_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Scored keyed headlines as delivered to the JSON-lines output."""
-    run = run_folder(spark, "headline_sentiment_stream")
+    run = run or run_folder(spark, "headline_sentiment_stream")
     headline_sentiment_job(scored_headline_stream(spark, folder), run)
     return read_batches(spark, f"{run}/files", "json", HEADLINE_JSON_SCHEMA + ", batch_id int").drop("batch_id")
 

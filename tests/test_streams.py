@@ -134,3 +134,15 @@ def test_append_mode_emits_closed_windows_only(spark, split_topic, sf001):
     assert got and all(full[k] == v for k, v in got.items())
     latest = max(k[0] for k in full)
     assert all(k[0] < latest for k in got)
+
+
+@pytest.mark.parametrize("job, key", [
+    (streams.read_topic_messages, ["topic", "partition", "offset"]),
+    (streams.streaming_dedupe_articles, ["url"]),
+    (streams.headline_sentiment_stream, ["partition", "offset"]),
+], ids=["read_topic_messages", "streaming_dedupe_articles", "headline_sentiment_stream"])
+def test_restart_continues_without_repeating(spark, sf001, job, key):
+    run = tempfile.mkdtemp(prefix="inkstream-test-restart-")
+    first = job(spark, sf001, run=run).count()
+    again = job(spark, sf001, run=run)
+    assert again.count() == first == again.select(*key).distinct().count()
