@@ -15,6 +15,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     each round (to ``spark.checkpoint.dir``), which truncates lineage and
     lets a lost executor recompute only the current round.
     """
+    from inkstream.session import checkpoint_root
+
+    checkpoint_root(nodes.sparkSession)
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select("id", "label").checkpoint()
     for _ in range(max_iterations):

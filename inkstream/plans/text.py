@@ -13,7 +13,7 @@ from inkstream.functions.text import ascii_word_count, letter_tokens, sentiment_
 from inkstream.functions.time import utc_day
 from inkstream.operators import features, lsh, sampling, sentiment, topics
 from inkstream.plans.common import articles, decoded_topic, lexicon
-from inkstream.session import run_folder, ship_code
+from inkstream.session import checkpoint_root, run_folder, ship_code
 
 ship_code()
 
@@ -102,6 +102,7 @@ def _near_duplicate_sets(spark, folder, num_hashes=10, num_bands=5, threshold=0.
     per distinct text and candidate pairs are formed between distinct sets
     only. Error sentences, empty texts and the content fill value never pair.
     """
+    checkpoint_root(spark)
     df = articles(spark, folder, fields=("content",))
     ok = (F.col("content").isNotNull() & ~F.col("content").isin(*ERROR_BODIES)
           & ~F.col("content").startswith(FAILED_PREFIX))

@@ -58,14 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     session's value is always used. Only when it is unset (a local test
     session) is a fresh private folder created and registered.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="inkstream-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="inkstream-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
