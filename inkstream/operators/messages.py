@@ -79,6 +79,19 @@ def encode_messages(df: DataFrame, fields: Sequence[str], key_col: str | None =
     return df.select(*keep, key.alias("key"), value.alias("value"))
 
 
+def assign_ids(df: DataFrame, from_cols: Sequence[str] | None = None, out: str = "article_id") -> DataFrame:
+    """Give each row a 32-hex-digit id.
+
+    With ``from_cols`` the id is the first half of SHA-256 of those columns
+    (joined with an unambiguous separator), so a replay reproduces it;
+    without, it is a random UUID's hex digits.
+    """
+    if from_cols:
+        parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in from_cols]
+        return df.withColumn(out, F.substring(F.sha2(F.concat_ws("\u0001", *parts), 256), 1, 32))
+    return df.withColumn(out, F.regexp_replace(F.expr("uuid()"), "-", ""))
+
+
 def with_article_key(df: DataFrame, url_col: str = "url", out: str = "article_key") -> DataFrame:
     """Add the replay-safe id derived from the URL (null URL gives null)."""
     return df.withColumn(out, url_key(F.col(url_col)))

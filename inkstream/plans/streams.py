@@ -67,6 +67,16 @@ def streaming_dedupe_articles(spark: SparkSession, folder: str, run: str | None
     return spark.read.parquet(f"{run}/out")
 
 
+def drop_reprints_stream(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
+    """Streaming reprint removal: the first record of each exact content within the watermark.
+
+    Keyed by the content digest, so state holds 64-character keys, and is
+    dropped once the watermark passes.
+    """
+    keyed = stream.where(F.col("content").isNotNull()).withColumn("content_sha256", F.sha2("content", 256))
+    return keyed.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["content_sha256"])
+
+
 # --- windowed aggregates ------------------------------------------------------
 
 def _windowed_final(spark, run, agg: DataFrame, keys) -> DataFrame:

@@ -254,3 +254,11 @@ def test_joined_topic_matcher_matches_expressions(spark, sf001):
     assert joined.rules is None
     b = sorted(tuple(r) for r in joined.match(df).collect())
     assert a == b
+
+
+def test_assign_ids(spark):
+    df = spark.createDataFrame([("https://a.example/x",), ("https://a.example/x",), (None,)], "url string")
+    derived = [r.article_id for r in messages.assign_ids(df, ["url"]).collect()]
+    assert derived[0] == derived[1] and len(derived[0]) == 32
+    random_ids = [r.article_id for r in messages.assign_ids(df).collect()]
+    assert len(set(random_ids)) == 3 and all(len(x) == 32 for x in random_ids)

@@ -146,3 +146,20 @@ def test_restart_continues_without_repeating(spark, sf001, job, key):
     first = job(spark, sf001, run=run).count()
     again = job(spark, sf001, run=run)
     assert again.count() == first == again.select(*key).distinct().count()
+
+
+def test_drop_reprints_stream_keeps_one_per_content(spark, split_topic, sf001):
+    from inkstream.operators.messages import decode_messages
+
+    run = tempfile.mkdtemp(prefix="inkstream-test-reprints-")
+    stream = decode_messages(read_message_files(spark, split_topic, topics=[tables.ARTICLE_TOPIC], max_files_per_trigger=1),
+                             ("content",), keep=("topic", "partition", "offset", "timestamp"))
+    out = streams.drop_reprints_stream(stream).select("partition", "offset", "content_sha256")
+    from inkstream.streaming.runner import run_available
+    run_available(out.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/cp")
+    got = spark.read.parquet(f"{run}/out")
+    batch = articles.drop_reprints(spark, sf001).where(F.col("copies") >= 1)
+    distinct_contents = decode_messages(tables.topic_messages(spark, sf001, tables.ARTICLE_TOPIC), ("content",)).where(
+        F.col("content").isNotNull()).select("content").distinct().count()
+    assert got.count() == got.select("content_sha256").distinct().count() == distinct_contents
+    assert batch.count() >= distinct_contents
