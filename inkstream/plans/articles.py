@@ -206,15 +206,15 @@ def drop_reprints(spark: SparkSession, folder: str) -> DataFrame:
     a story republished many times is combined map-side.
     """
     df = articles(spark, folder, fields=("articleID", "content"))
-    with_text = df.where(F.col("content").isNotNull()).select(
-        sha256_hex("content").alias("digest"), "partition", "offset", "articleID", "timestamp")
+    # Null content is never grouped: each such record gets a key of its own.
+    group = F.when(F.col("content").isNull(), F.concat(F.lit("record:"), F.col("partition").cast("string"), F.lit(":"),
+                                                       F.col("offset").cast("string"))).otherwise(sha256_hex("content"))
+    keyed = df.select(group.alias("group_key"), "partition", "offset", "articleID", "timestamp")
     order = F.struct("timestamp", "partition", "offset")
-    kept = with_text.groupBy("digest").agg(
+    kept = keyed.groupBy("group_key").agg(
         F.min_by(F.struct("partition", "offset", "articleID"), order).alias("_k"),
         F.count("*").alias("copies"))
-    grouped = kept.select("_k.partition", "_k.offset", "_k.articleID", "copies")
-    alone = df.where(F.col("content").isNull()).select("partition", "offset", "articleID", F.lit(1).cast("bigint").alias("copies"))
-    return grouped.unionByName(alone)
+    return kept.select("_k.partition", "_k.offset", "_k.articleID", "copies")
 
 
 def upsert_index(spark: SparkSession, folder: str) -> DataFrame:

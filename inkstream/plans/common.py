@@ -19,7 +19,7 @@ def lexicon(spark: SparkSession, folder: str) -> LexiconScorer:
 def decoded_topic(spark: SparkSession, folder: str, topic: str, fields, extra=()) -> DataFrame:
     """Records of one topic with the named value fields decoded."""
     msgs = tables.spread(tables.topic_messages(spark, folder, topic))
-    return decode_messages(msgs, fields, keep=("topic", "partition", "offset", "timestamp", *extra))
+    return decode_messages(msgs, fields, key_col=None, keep=("topic", "partition", "offset", "timestamp", *extra))
 
 
 def articles(spark: SparkSession, folder: str, fields=ARTICLE_FIELDS, fill: bool = False) -> DataFrame:
