@@ -31,11 +31,6 @@ def hashed_tf(df: DataFrame, words: str = "words", out: str = "tf", num_features
     return HashingTF(inputCol=words, outputCol=out, numFeatures=num_features).transform(df)
 
 
-def nonzero_entries(vec: str, index_out: str = "term_index", value_out: str = "count") -> list[Column]:
-    """Generator columns yielding (index, value) for each non-zero vector entry."""
-    return [F.posexplode(vector_to_array(F.col(vec))).alias(index_out, value_out)]
-
-
 def explode_nonzero(df: DataFrame, vec: str, keep, index_out: str = "term_index", value_out: str = "count") -> DataFrame:
     exploded = df.select(*keep, F.posexplode(vector_to_array(F.col(vec))).alias(index_out, value_out))
     return exploded.where(F.col(value_out) != 0).withColumn(index_out, F.col(index_out).cast("int"))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkstream.functions.hashing import url_key
 from inkstream.functions.json import decode_object, object_keys
 from inkstream.functions.text import reduce_whitespace as reduce_ws
 from inkstream.functions.text import utf8_text, utf8_text_lenient
@@ -16,11 +15,6 @@ from inkstream.functions.text import utf8_text, utf8_text_lenient
 NO_CONTENT = "No Content"
 
 
-def with_value_text(df: DataFrame, value_col: str = "value", out: str = "value_text") -> DataFrame:
-    """Add the value as UTF-8 text (null when the bytes are not valid UTF-8)."""
-    return df.withColumn(out, utf8_text(value_col))
-
-
 def decode_messages(df: DataFrame, fields: Sequence[str], value_col: str = "value",
                     key_col: str | None = "key", keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Cast key and value to text and flatten the value's JSON object into ``fields``.
@@ -92,11 +86,6 @@ def assign_ids(df: DataFrame, from_cols: Sequence[str] | None = None, out: str =
     return df.withColumn(out, F.regexp_replace(F.expr("uuid()"), "-", ""))
 
 
-def with_article_key(df: DataFrame, url_col: str = "url", out: str = "article_key") -> DataFrame:
-    """Add the replay-safe id derived from the URL (null URL gives null)."""
-    return df.withColumn(out, url_key(F.col(url_col)))
-
-
 def reduce_whitespace(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Collapse ASCII whitespace runs to one space and trim, in each of ``cols``."""
     for c in cols:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inkstream import tables
 from inkstream.operators import documents as docs
 from inkstream.operators import feeds
-from inkstream.plans import articles, documents, feeds as feed_plans
+from inkstream.plans import documents, feeds as feed_plans
 from inkstream.plans.feeds import feed_elements
 from inkstream.session import run_folder
 from inkstream.sources.replay import round_stream

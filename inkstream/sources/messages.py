@@ -66,10 +66,3 @@ def read_message_files(spark: SparkSession, path: str, topics: Sequence[str] | N
     return df if not topics else df.where(F.col("topic").isin(*topics))
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Any recorded Parquet table as a file stream."""
-    folder, name = _split(path)
-    r = spark.readStream.schema(schema)
-    if name:
-        r = r.option("pathGlobFilter", name)
-    return r.parquet(folder)

@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from inkstream.sources import http
 from inkstream.sources.collections import read_collection
@@ -73,3 +72,15 @@ def test_poll_feed_stores_each_round(spark):
     rounds = spark.read.parquet(f"{out}/rounds")
     per_round = {r["round"]: r["count"] for r in rounds.groupBy("round").count().collect()}
     assert len(per_round) >= 2 and set(per_round.values()) == {2}
+
+
+def test_replay_responses_takes_final_attempt(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 2)
+    requests = spark.createDataFrame([(1, "us"), (2, "gb")], "request_id long, country string")
+    responses = spark.createDataFrame(
+        [(10, 1, t, 429, None, None), (11, 1, t + dt.timedelta(seconds=5), 200, "{}", None)],
+        "response_id long, request_id long, received_at timestamp, status int, body string, error string")
+    got = {r.request_id: r.status for r in http.replay_responses(requests, responses).collect()}
+    assert got == {1: 200, 2: None}

@@ -163,3 +163,23 @@ def test_drop_reprints_stream_keeps_one_per_content(spark, split_topic, sf001):
         F.col("content").isNotNull()).select("content").distinct().count()
     assert got.count() == got.select("content_sha256").distinct().count() == distinct_contents
     assert batch.count() >= distinct_contents
+
+
+def test_for_each_batch_and_console_sinks(spark, split_topic):
+    from inkstream.streaming.sinks import batch_writer, for_each_batch, read_batches, write_console
+
+    run = tempfile.mkdtemp(prefix="inkstream-test-feb-")
+    stream = read_message_files(spark, split_topic, topics=[tables.SEARCH_TOPIC], max_files_per_trigger=1)
+    q = for_each_batch(stream, lambda b: b.select("partition", "offset"), batch_writer(f"{run}/out"), f"{run}/cp")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = read_batches(spark, f"{run}/out")
+    expected = spark.read.parquet(split_topic).where(F.col("topic") == tables.SEARCH_TOPIC).count()
+    assert got.count() == got.select("partition", "offset").distinct().count() == expected
+    console = write_console(stream.select("partition", "offset"), checkpoint=f"{run}/console")
+    try:
+        console.processAllAvailable()
+    finally:
+        console.stop()
