@@ -101,3 +101,19 @@ def test_body_extraction_agrees_with_regex_reading(spark, sf001):
     assert len(got) == len(pages)
     for r in got:
         assert (r.body, r.body_status) == _regex_body(pages[r.fetch_id]), r.fetch_id
+
+
+def test_invalid_utf8_replaced_like_python(spark, sf001, odd):
+    import pyarrow.parquet as pq
+
+    from inkstream.operators.messages import message_text
+
+    for folder in (sf001, odd):
+        path = os.path.join(folder, "topic_messages.parquet")
+        expected = {}
+        for r in pq.read_table(path, columns=["topic", "partition", "offset", "value"]).to_pylist():
+            if r["value"] is not None:
+                expected[(r["topic"], r["partition"], r["offset"])] = r["value"].decode("utf-8", errors="replace")
+        got = {(r.topic, r.partition, r.offset): r.value_text
+               for r in message_text(spark.read.parquet(path)).collect() if r.value_text is not None}
+        assert got == expected
