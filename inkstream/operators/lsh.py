@@ -84,7 +84,12 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "se
     cond = ((F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
             & (F.col("a.w") == F.col("b.w")) & (F.col("a.sid") < F.col("b.sid"))
             & (F.col("b.n") >= F.col("a.n") * F.lit(threshold)) & (F.col("a.n") >= F.col("b.n") * F.lit(threshold)))
-    cand = a.join(b, cond).select(F.col("a.sid").alias("s1"), F.col("b.sid").alias("s2")).distinct()
+    spark = sets.sparkSession
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Verification is CPU-heavy: keep the distinct candidates spread over an
+    # explicit number of partitions so adaptive coalescing cannot merge them.
+    cand = (a.join(b, cond).select(F.col("a.sid").alias("s1"), F.col("b.sid").alias("s2"))
+             .repartition(width, "s1", "s2").distinct())
     left = sets.select(F.col(id_col).alias("s1"), F.col(words_col).alias("w1"))
     right = sets.select(F.col(id_col).alias("s2"), F.col(words_col).alias("w2"))
     scored = cand.join(left, "s1").join(right, "s2").select("s1", "s2", jaccard("w1", "w2").alias("jaccard"))

@@ -111,7 +111,11 @@ def _near_duplicate_sets(spark, folder, num_hashes=10, num_bands=5, threshold=0.
     # Records are decoded once (checkpointed); membership and the distinct
     # sets with their band buckets are both derived from that copy.
     members = recs.select(*KEY, "set_id")
-    sets = (recs.groupBy("set_id").agg(F.first("words").alias("words"))
+    # The signature is CPU-heavy: hash-partition the dedupe by set_id with an
+    # explicit partition count so adaptive coalescing cannot fold it into a
+    # few tasks; the aggregation reuses this partitioning (one shuffle).
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sets = (recs.repartition(width, "set_id").groupBy("set_id").agg(F.first("words").alias("words"))
                 .withColumn("bands", lsh.band_buckets(lsh.minhash_signature("words", num_hashes), num_hashes, num_bands))
                 .checkpoint())
     edges = lsh.similar_set_pairs(sets, threshold)
