@@ -432,18 +432,29 @@ def tfidf_projection_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- rounds and scans ----------------------------------------------------------
 
-def poll_headline_rounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline polling delivered round by round: each request's final outcome and article count."""
-    run = run_folder(spark, "poll_headline_rounds")
+def poll_headline_rounds(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Headline polling delivered round by round: each request's final outcome and article count.
+
+    Each micro-batch is one round: only that round's requests are selected,
+    and only their responses are read and reduced to the final attempt, so
+    the work per round does not grow with the recorded history.
+    """
+    run = run or run_folder(spark, "poll_headline_rounds")
     req_path = tables.table_path(folder, tables.FEED_REQUESTS)
     rounds = round_stream(spark, req_path, "round", "feed", "headlines")
-    requests = tables.read_table(spark, folder, tables.FEED_REQUESTS)
+    requests = tables.read_table(spark, folder, tables.FEED_REQUESTS).where(F.col("feed") == "headlines")
     responses = tables.read_table(spark, folder, tables.FEED_RESPONSES)
-    outcomes = poll_round_outcomes(requests, responses)
-    out = rounds.join(outcomes, rounds.value == outcomes["round"]).drop("value")
-    run_available(out.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint",
-                  available_now=False)
-    return spark.read.parquet(f"{run}/out")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        ids = [r.value for r in batch.collect()]
+        if not ids:
+            return
+        these = requests.where(F.col("round").isin(ids))
+        theirs = responses.join(these.select("request_id"), "request_id", "left_semi")
+        poll_round_outcomes(these, theirs).write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+
+    run_available(rounds.writeStream.foreachBatch(deliver), f"{run}/checkpoint", available_now=False)
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
 
 
 def mirror_catalog_job(spark: SparkSession, folder: str, run: str, trigger_seconds: int | None = None):
