@@ -196,14 +196,17 @@ def count_articles_job(spark: SparkSession, folder: str, run: str) -> DataFrame:
     path = tables.table_path(folder, tables.FEED_REQUESTS)
     rounds = round_stream(spark, path, "round")
     requests = tables.read_table(spark, folder, tables.FEED_REQUESTS).select("request_id", "feed", "round")
-    responses = feeds.tag_responses(tables.read_table(spark, folder, tables.FEED_RESPONSES)).select(
-        "request_id", F.when(F.col("usable"), F.size("articles")).otherwise(0).alias("n"))
+    recorded = tables.read_table(spark, folder, tables.FEED_RESPONSES)
 
     def add_round(batch: DataFrame, batch_id: int) -> None:
         ids = [r.value for r in batch.collect()]
         if not ids:
             return
-        per = (requests.where(F.col("round").isin(ids)).join(responses, "request_id", "left")
+        these = requests.where(F.col("round").isin(ids))
+        # Only this round's responses are parsed, so work per round stays flat.
+        responses = feeds.tag_responses(recorded.join(these.select("request_id"), "request_id", "left_semi")).select(
+            "request_id", F.when(F.col("usable"), F.size("articles")).otherwise(0).alias("n"))
+        per = (these.join(responses, "request_id", "left")
                        .groupBy("feed", "round").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("articles")))
         try:
             done = spark.read.parquet(f"{run}/totals").where(F.col("batch_id") < batch_id)
