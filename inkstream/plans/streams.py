@@ -27,8 +27,8 @@ from inkstream.session import run_folder
 from inkstream.sources.messages import read_message_files
 from inkstream.sources.replay import round_stream
 from inkstream.streaming.runner import run_available
-from inkstream.streaming.sinks import (batch_writer, latest_rows, read_batches, topic_batch_writer,
-                                       write_collection)
+from inkstream.streaming.sinks import (BATCH_COLUMN, batch_writer, committed_batches, latest_rows, read_batches,
+                                       topic_batch_writer, write_collection)
 
 ALL_TOPICS = (tables.ARTICLE_TOPIC, tables.HEADLINE_TOPIC, tables.SEARCH_TOPIC)
 WATERMARK = "3 days"
@@ -293,12 +293,15 @@ def append_scored_to_collection(spark: SparkSession, folder: str, run: str | Non
 # --- running samples ----------------------------------------------------------
 
 def _previous_snapshot(spark, path: str, batch_id: int, schema: str) -> DataFrame:
-    try:
-        snaps = spark.read.schema(schema + ", batch_id int").parquet(path)
-    except Exception:
+    """The state written by the latest completed batch before ``batch_id`` (empty if none).
+
+    Completed batches are found by listing their folders, so only one
+    snapshot is read however long the stream has run.
+    """
+    earlier = [b for b in committed_batches(spark, path) if b < batch_id]
+    if not earlier:
         return spark.createDataFrame([], schema)
-    prev = snaps.where(F.col("batch_id") < batch_id).select(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == prev).drop("batch_id")
+    return spark.read.schema(schema).parquet(f"{path}/{BATCH_COLUMN}={earlier[-1]}")
 
 
 SAMPLE_STATE = "topic string, partition int, offset bigint, value binary, priority string"

@@ -128,3 +128,19 @@ def for_each_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame
 
     return (stream.writeStream.outputMode(mode).foreachBatch(run)
                   .option("checkpointLocation", checkpoint).start())
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids with a completed folder (``batch_id=<n>`` holding Spark's success marker), ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        prefix = f"{BATCH_COLUMN}="
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
