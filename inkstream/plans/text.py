@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inkstream import tables
 from inkstream.functions.text import ascii_word_count, letter_tokens, sentiment_tokens, word_set
 from inkstream.functions.time import utc_day
+from inkstream.operators.graph import connected_components
 from inkstream.operators import features, lsh, sampling, sentiment, topics
 from inkstream.plans.common import articles, decoded_topic, lexicon
 from inkstream.session import checkpoint_root, run_folder, ship_code
@@ -146,30 +147,20 @@ def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("p2").alias("right_partition"), F.col("o2").alias("right_offset"), "jaccard")
 
 
-def story_clusters(spark: SparkSession, folder: str, max_iterations: int = 100) -> DataFrame:
+def story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the near-duplicate graph, named by their least record.
 
-    Components are found on the graph of distinct word sets (copies of a set
-    are always linked), by min-label propagation; lineage is cut with
-    ``checkpoint()`` every round so long chains do not grow the plan.
+    Components are found on the graph of distinct word sets, as copies of a
+    set are always linked.
     """
-    from inkstream.operators.graph import connected_components
-
     members, edges = _near_duplicate_sets(spark, folder)
-    # Edges are reused by every round of the iteration: materialise them once.
-    edges = edges.checkpoint()
-    set_stats = members.groupBy("set_id").agg(F.min(F.struct("partition", "offset")).alias("first"),
-                                              F.count("*").alias("n"))
-    linked = edges.select(F.col("s1").alias("set_id")).union(edges.select(F.col("s2").alias("set_id"))).distinct()
-    nodes = (set_stats.join(linked.withColumn("_e", F.lit(True)), "set_id", "left")
-                      .where((F.col("n") > 1) | F.col("_e").isNotNull())
-                      .select("set_id", "first", "n"))
-    labels = connected_components(nodes.select(F.col("set_id").alias("id"), F.col("first").alias("label")),
-                                  edges.select(F.col("s1").alias("src"), F.col("s2").alias("dst")),
-                                  max_iterations=max_iterations)
-    comp = labels.join(nodes.withColumnRenamed("set_id", "id"), "id")
-    sizes = comp.groupBy("label").agg(F.sum("n").alias("cluster_size"))
-    tagged = comp.join(sizes, "label").select(F.col("id").alias("set_id"), "label", "cluster_size")
+    parts = connected_components(edges.select(F.col("s1").alias("src"), F.col("s2").alias("dst")))
+    sets = members.groupBy("set_id").agg(F.min(F.struct("partition", "offset")).alias("first"), F.count("*").alias("n"))
+    named = (sets.join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    clusters = (named.groupBy("component").agg(F.min("first").alias("label"), F.sum("n").alias("cluster_size"))
+                .where("cluster_size > 1"))
+    tagged = named.join(clusters, "component").select("set_id", "label", "cluster_size")
     return members.join(tagged, "set_id").select(
         *KEY, F.col("label.partition").alias("cluster_partition"), F.col("label.offset").alias("cluster_offset"),
         F.col("cluster_size").cast("bigint"))
