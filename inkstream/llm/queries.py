@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm import packing, sharding, simhash, warc
+from inkstream.llm import decontamination, packing, quality, sharding, simhash, warc
 from inkstream.session import run_folder
 from inkstream.tables import read_table
 
@@ -44,3 +44,14 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 2,048 tokens."""
     pieces = packing.pack(read_table(spark, folder, "documents"), vocabulary_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality counts and whether the rules keep it."""
+    rated = quality.rate_documents(read_table(spark, folder, "documents"))
+    return rated.select("doc_id", *quality.COUNTS, "base_failed", "kept", "lang", "bits")
+
+
+def quoted_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that quotes a benchmark item, with the item and how much of it."""
+    return decontamination.quoted_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -105,7 +105,8 @@ def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, width).checkpoint()
     owners = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("owner")).checkpoint()
-    parts = connected_components(linked_fingerprints(owners.select("fingerprint"), bits)).withColumnRenamed("id", "fingerprint")
+    links = linked_fingerprints(owners.select("fingerprint"), bits).checkpoint()
+    parts = connected_components(links).withColumnRenamed("id", "fingerprint")
     named = owners.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = named.groupBy("component").agg(F.min("owner").alias("component_id"))
     return marked.join(named.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")

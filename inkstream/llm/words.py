@@ -15,6 +15,7 @@ import pyarrow as pa
 SPACES = b" \t\n\v\f\r"
 SOLID = np.ones(256, bool)
 SOLID[list(SPACES)] = False
+ALNUM = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 PAD = 8  # zero bytes after each block, so that eight bytes can be read from any position
@@ -52,8 +53,9 @@ def blocks(column: pa.Array, size: int = 1 << 20) -> Iterator[Block]:
         row = end
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    solid = SOLID[data[:-PAD]]
+def split_words(data: np.ndarray, bounds: np.ndarray, within: np.ndarray = SOLID) -> Words:
+    """The runs of bytes that ``within`` is true for; ``ALNUM`` leaves out ASCII punctuation."""
+    solid = within[data[:-PAD]]
     edge = np.zeros(len(solid) + 1, bool)
     edge[bounds] = True
     starts, ends = edge[:-1].copy(), edge[1:].copy()
