@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm import decontamination, packing, quality, sharding, simhash, warc
+from inkstream.llm import decontamination, packing, quality, repeats, sanitising, sharding, simhash, token_counts, warc
 from inkstream.session import run_folder
 from inkstream.tables import read_table
 
@@ -55,3 +55,31 @@ def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quoted_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that quotes a benchmark item, with the item and how much of it."""
     return decontamination.quoted_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data by kind, and where it and the terms that reveal it stand."""
+    found = sanitising.find_personal_data(read_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in sanitising.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(of(*sanitising.KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def recount_tokens(docs: DataFrame) -> DataFrame:
+    """(doc_id, tokens_before, tokens_after, encoded_chars, n_chars) of documents with ``edits``, counted again only where they were edited."""
+    counted = token_counts.build_trees(docs.select("doc_id", "text", "edits"), vocabulary_file())
+    before = counted.withColumn("tokens_before", F.col("tokens")[1])
+    after = token_counts.apply_edits(before, vocabulary_file())
+    return after.select("doc_id", "tokens_before", F.col("tokens")[1].alias("tokens_after"), "encoded_chars", F.col("chars")[1].alias("n_chars"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its passages of 100 bytes or more that stand earlier."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

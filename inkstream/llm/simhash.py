@@ -110,3 +110,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame
     named = owners.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = named.groupBy("component").agg(F.min("owner").alias("component_id"))
     return marked.join(named.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 3, bits: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near copies: each group keeps its least doc_id. Rows without a doc_id stay."""
+    copies = near_duplicates(docs, width, bits).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
