@@ -8,9 +8,9 @@
    repeated passage, or at an edit) need a closer look.
 3. Those are sorted by suffix in shards of bounded size. The shards' transforms
    are merged by refining how their suffixes interleave, one byte of common
-   prefix a step, without sorting them again. Suffixes that still stand together
-   after ``LENGTH`` steps start with equal windows, and all but the earliest of
-   them repeat it.
+   prefix a step, without sorting them again. Suffixes that still share their
+   prefix after ``LENGTH`` steps start with equal windows, and all but the
+   earliest of them repeat it.
 
 Only anchors and the few unclear segments are shuffled besides the texts, and
 one passage in many documents is a single row of each task.
@@ -102,7 +102,7 @@ def find_segments(docs: DataFrame) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, data, bounds in blocks(batch.column(1), 1 << 23):
+            for first, data, bounds in blocks(batch.column(1), 1 << 18):
                 text, start, n, anchor, whole = segments(data, bounds)
                 doc = ids[first + text]
                 order = np.lexsort((start, doc, whole, anchor))
@@ -138,42 +138,45 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of a shard and the positions of its sorted suffixes.
 
-    Bytes are raised by one to make room for the end mark 0 of each string.
+    Bytes are raised by one to make room for the end mark 0 of each string; UTF-8 has no byte 255.
     """
     sizes = np.array([len(text) + 1 for text in texts])
-    data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.uint16) + 1
+    data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8) + np.uint8(1)
     ends = np.cumsum(sizes)
     data[ends - 1] = 0
     order = suffix_order(data, np.repeat(ends, sizes) - np.arange(len(data)))
     before = order - 1
     first = np.isin(order, ends - sizes)
     before[first] = order[first]
-    return np.where(first, 0, data[before]).astype(np.uint16), order
+    return np.where(first, np.uint8(0), data[before]), order
 
 
 def merge(transforms: list[np.ndarray], steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the sorted suffixes of some shards by their first ``steps`` bytes.
 
-    Returns the shard of each suffix in the common order, and how long a prefix
-    it shares with the one before it, up to ``steps``. In each step the suffixes,
-    in the order found so far, put their preceding byte in front: sorting by that
-    byte alone orders them by one byte more.
+    Returns the suffixes whose prefixes of that length repeat, in their common
+    order and numbered through all shards, and the group of equal prefixes that
+    each is in. In each step the suffixes, in the order found so far, put their
+    preceding byte in front: sorting by that byte alone orders them by one byte
+    more. A suffix that shares its prefix with no other leaves, as do those
+    that begin a string.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    letters = np.concatenate(transforms)
-    marks = int((letters == 0).sum())
-    common, group = np.full(len(shard), steps), np.zeros(len(shard), np.int64)
-    for step in range(steps):
-        letter = np.empty_like(letters)
-        letter[np.argsort(shard, kind="stable")] = letters  # each shard's transform is read in its own order
-        order = np.argsort(letter, kind="stable")
-        shard, letter, group = shard[order], letter[order], group[order]
-        shard[:marks].sort()  # end marks are all different, in the order of the strings
+    letters, longer, offset = np.concatenate(transforms), [], 0
+    for some in transforms:  # where the suffix that is one byte longer stands in its shard
+        at = np.empty(len(some), np.int32)
+        at[np.argsort(some, kind="stable")] = np.arange(offset, offset + len(some))
+        longer.append(at)
+        offset += len(some)
+    longer = np.concatenate(longer)
+    suffix, group = np.arange(len(letters), dtype=np.int32), np.zeros(len(letters), np.int32)
+    for _ in range(steps):
+        letter = letters[suffix]
+        order = np.argsort(letter, kind="stable")[np.count_nonzero(letter == 0) :]
+        suffix, letter, group = longer[suffix[order]], letter[order], group[order]
         new = differs(letter) | differs(group)
-        new[:marks] = True
-        common[new & (common == steps)] = step
-        group = np.cumsum(new)
-    return shard, common
+        shared = ~(new & np.append(new[1:], True)[: len(new)])
+        suffix, group = suffix[shared], np.cumsum(new, dtype=np.int32)[shared]
+    return suffix, group
 
 
 def repeated_windows(texts: list[bytes], doc: np.ndarray, start: np.ndarray, shard_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,21 +185,18 @@ def repeated_windows(texts: list[bytes], doc: np.ndarray, start: np.ndarray, sha
     number = np.cumsum(sizes) // shard_bytes
     shards = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(number)) + 1)
     built = [transform([texts[i] for i in some]) for some in shards]
-    shard, common = merge([letters for letters, _ in built], LENGTH)
-    places = np.empty(len(shard), np.int64)
-    before = np.concatenate([[0], np.cumsum([len(order) for _, order in built])])
-    places[np.argsort(shard, kind="stable")] = np.concatenate([order + before[i] for i, (_, order) in enumerate(built)])
+    suffix, group = merge([letters for letters, _ in built], LENGTH)
+    before = np.cumsum([0, *(len(order) for _, order in built)])
+    place = np.concatenate([order + begin for begin, (_, order) in zip(before, built)])[suffix]
     begins = np.concatenate([[0], np.cumsum(sizes)])
-    together = common >= LENGTH
-    some = np.flatnonzero(together | np.append(together[1:], False))
-    text = np.searchsorted(begins, places[some], "right") - 1
-    doc, start, group = doc[text], start[text] + places[some] - begins[text], np.cumsum(~together[some])
+    text = np.searchsorted(begins, place, "right") - 1
+    doc, start = doc[text], start[text] + place - begins[text]
     order = np.lexsort((start, doc, group))
     later = repeats_first(doc[order], start[order], differs(group[order]))
     return doc[order][later], start[order][later]
 
 
-def resolve(unclear: DataFrame, chunk_bytes: int = 1 << 23, shard_bytes: int = 1 << 20) -> DataFrame:
+def resolve(unclear: DataFrame, chunk_bytes: int = 1 << 18, shard_bytes: int = 1 << 16) -> DataFrame:
     """(doc_id, start, n) runs of repeated windows among segments (anchor, doc_id, start, bytes) that share an anchor."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import functools
 import re
 
 import numpy as np
@@ -15,12 +14,18 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_SPACE = re.compile(r"([ \t\r\n]{65536,}(?=\s)|[ \t\r\n]{65536,}$)")
 
 
-@functools.cache
 def encoder(path: str) -> tiktoken.Encoding:
-    """The vocabulary in the rank file ``path``, loaded once in each Python process. It has no special tokens."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    """The vocabulary in the rank file ``path``, without special tokens.
+
+    It is loaded once in each Python process. As this module's code travels with
+    every task, what is loaded is kept with the installed library.
+    """
+    loaded = tiktoken.__dict__.setdefault("loaded_rank_files", {})
+    if path not in loaded:
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        loaded[path] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return loaded[path]
 
 
 def encode(vocabulary: tiktoken.Encoding, text: str | None) -> list[int]:
@@ -33,7 +38,6 @@ def encode(vocabulary: tiktoken.Encoding, text: str | None) -> list[int]:
     return [i for ids in found for i in ids]
 
 
-@functools.cache
 def token_bytes(path: str) -> list[bytes]:
     vocabulary = encoder(path)
     return [vocabulary.decode_single_token_bytes(i) for i in range(vocabulary.n_vocab)]
