@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm import decontamination, packing, quality, repeats, sanitising, sharding, simhash, token_counts, warc
+from inkstream.llm import decontamination, packing, quality, repeats, sanitising, scoring, sharding, simhash, token_counts, warc
 from inkstream.session import run_folder
 from inkstream.tables import read_table
 
@@ -83,3 +83,10 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its passages of 100 bytes or more that stand earlier."""
     cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models that learn from four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    found = scoring.score_documents(read_table(spark, folder, "documents"), ~held_out, vocabulary_file())
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
