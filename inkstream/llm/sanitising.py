@@ -32,7 +32,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-MARK = np.isin(np.arange(256), list(b"@+0123456789"))
+#: Every kind needs an @ or four digits, so that most texts need no search.
+MARK = np.zeros(256, np.int64)
+MARK[list(b"0123456789")] = 1
+MARK[ord("@")] = 4
 SPAN = "array<struct<kind:string,start:long,end:long>>"
 AROUND = 8  # words on each side of a span
 
@@ -71,7 +74,7 @@ def scan(column: pa.Array) -> Iterator[tuple]:
     for first, data, bounds in blocks(column):
         lower = LOWER[data]
         words = split_words(lower, bounds, ALNUM)
-        marked = np.flatnonzero(sums(MARK[data[:-PAD]], bounds) > 3)
+        marked = np.flatnonzero(sums(MARK[data[:-PAD]], bounds) >= 4)
         spans = {row: found for row in marked.tolist() if (found := personal_spans(data[bounds[row] : bounds[row + 1]].tobytes().decode()))}
         yield first, data, bounds, words, span_hashes(lower, words.starts, words.ends), spans
 

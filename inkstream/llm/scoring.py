@@ -159,7 +159,7 @@ def score_documents(docs: DataFrame, learn: Column, path: str, common: float = 1
     counts = spark.read.parquet(counts_path)
     n_train, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = n_train + 0.5 * (distinct + 1)
-    often = F.col("n") >= common * n_train
+    often = (F.col("n") >= common * n_train) | (F.col("word") == END)
     frequent = sorted(counts.where(often).collect())  # at most 1 / common words can be so frequent
     shared = spark.sparkContext.broadcast((np.array([row.word for row in frequent], np.int64), np.array([row.n for row in frequent], np.int64), fit(training, path)))
     kind = f"word long, row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, attention double, base double, score double, known long, tokens long"
