@@ -15,13 +15,21 @@ def string_struct(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
 
-def object_keys(text: str | Column) -> Column:
-    """Top-level keys of a JSON object; null for invalid JSON or a non-object."""
-    return F.json_object_keys(col_of(text))
+def is_object(text: str | Column) -> Column:
+    """Whether the whole text is one JSON object.
 
+    The parser ignores what follows a complete value, so the text is parsed
+    inside an array and inside an object: nothing but a single value fits both.
+    """
+    t = col_of(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.coalesce(t.rlike(r"^[ \t\r\n]*\{") & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
 
-def is_object(text: str | Column) -> Column:
-    return object_keys(text).isNotNull()
+
+def object_keys(text: str | Column) -> Column:
+    """Top-level keys of a JSON object; null for invalid JSON or a non-object."""
+    return F.when(is_object(text), F.json_object_keys(col_of(text)))
 
 
 def decode_object(text: str | Column, fields: Sequence[str]) -> Column:

@@ -46,7 +46,7 @@ def word_set(text: str | Column) -> Column:
 def reduce_whitespace(text: str | Column) -> Column:
     """Collapse runs of ASCII whitespace to one space and trim them off the ends."""
     collapsed = F.regexp_replace(col_of(text), ASCII_SPACE_CLASS + "+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    return F.trim(collapsed)
 
 
 def ascii_word_count(text: str | Column) -> Column:

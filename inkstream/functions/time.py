@@ -34,26 +34,30 @@ def utc_local_text(micros: str | Column) -> Column:
     return F.when(frac == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(frac.cast("string"), 6, "0")))
 
 
+ISO_ZONED = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+
+
+def parse_iso_instant(text: str | Column) -> Column:
+    """Parse an ISO 8601 instant with ``Z`` or an offset; anything else gives null.
+
+    Seconds and their fraction may be absent; a fraction counts to the microsecond.
+    """
+    t = col_of(text)
+    minute, second, fraction, zone = (F.regexp_extract(t, ISO_ZONED, i) for i in (1, 2, 3, 4))
+    full = F.concat(minute, F.when(second == "", ":00").otherwise(second),
+                    F.rpad(F.when(fraction == "", ".").otherwise(fraction), 7, "0"), zone)
+    sound = t.rlike(ISO_ZONED) & ((second != "") | (fraction == ""))
+    return F.when(sound, F.try_to_timestamp(full, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+
+
 def parse_instant(text: str | Column) -> Column:
     """Parse a publish time: ISO 8601 with ``Z`` or an offset, ISO without a zone
     (read as UTC), or RFC 1123 with ``GMT``. Anything else gives null."""
-    t = F.trim(col_of(text))
-    iso_zoned = F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
-    iso_local = F.try_to_timestamp(F.concat(F.regexp_replace(t, " ", "T"), F.lit("Z")),
-                                   F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    t = col_of(text)
+    local = F.concat(F.regexp_replace(t, " ", "T"), F.lit("Z"))
     rfc_utc = F.try_to_timestamp(
         F.concat(F.regexp_replace(F.regexp_replace(t, "^[A-Za-z]{3}, ", ""), " GMT$", ""), F.lit(" +0000")),
         F.lit("d MMM yyyy HH:mm:ss Z"))
     is_rfc = t.rlike("^[A-Za-z]{3}, \\d{1,2} [A-Za-z]{3} \\d{4} \\d{2}:\\d{2}:\\d{2} GMT$")
-    is_iso_local = t.rlike("^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?$")
-    is_iso_zoned = t.rlike("^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})$")
-    return (F.when(is_iso_zoned, iso_zoned)
-            .when(is_iso_local, iso_local)
-            .when(is_rfc, rfc_utc))
-
-
-def parse_iso_instant(text: str | Column) -> Column:
-    """Parse an ISO 8601 instant with ``Z`` or an offset; anything else gives null."""
-    t = F.trim(col_of(text))
-    ok = t.rlike("^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})$")
-    return F.when(ok, F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
+    is_iso_local = t.rlike("^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$")
+    return F.when(is_rfc, rfc_utc).otherwise(parse_iso_instant(F.when(is_iso_local, local).otherwise(t)))

@@ -24,13 +24,15 @@ ELEMENT_SCHEMA = (
     "source struct<id: string, name: string, domain: string>, articleId string, title string, "
     "description string, content string, pubDate string, publishedAt string, url string"
 )
-BODY_SCHEMA = f"articles array<struct<{ELEMENT_SCHEMA}>>"
+BODY_SCHEMA = "articles array<string>"
 
 
 def parsed_articles(body: str | Column) -> Column:
     """The ``articles`` array of a JSON object body; null when there is none."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(is_object(b), F.from_json(b, BODY_SCHEMA)["articles"])
+    elements = F.from_json(b, BODY_SCHEMA)["articles"]
+    # Each element is read on its own, so that an odd one does not cost the others.
+    return F.when(is_object(b), F.transform(elements, lambda e: F.from_json(e, f"struct<{ELEMENT_SCHEMA}>")))
 
 
 def usable_flag(status: str = "status", body: str = "body") -> Column:

@@ -34,8 +34,22 @@ class _ArticleParser(HTMLParser):
         self.paragraphs: list[list[str]] = []
         self.in_p = False
         self.skip = 0
+        self.node = ""  # the text node read so far: a bare < does not end it
+
+    def end_node(self):
+        piece, self.node = self.node.strip(), ""
+        if piece:
+            self.paragraphs[-1].append(piece)
+
+    def handle_comment(self, data):
+        self.end_node()
+
+    def close(self):
+        super().close()
+        self.end_node()
 
     def handle_starttag(self, tag, attrs):
+        self.end_node()
         if self.state == "before":
             if tag == "article":
                 self.state = "inside"
@@ -49,6 +63,7 @@ class _ArticleParser(HTMLParser):
             self.in_p = True
 
     def handle_endtag(self, tag):
+        self.end_node()
         if self.state != "inside":
             return
         if tag in ("script", "style"):
@@ -61,9 +76,7 @@ class _ArticleParser(HTMLParser):
 
     def handle_data(self, data):
         if self.state == "inside" and self.in_p and not self.skip:
-            piece = data.strip()
-            if piece:
-                self.paragraphs[-1].append(piece)
+            self.node += data
 
 
 def extract_body(html: str | None) -> tuple[str | None, str | None]:

@@ -25,7 +25,6 @@ def reservoir_sample(df: DataFrame, k: int = 400, priority_col: str = "priority"
 
 
 MESSAGE_KEY = ("topic", "partition", "offset")
-MAX_BROADCAST_SAMPLE = 1_000_000
 
 
 def sample_messages(df: DataFrame, k: int = 400, seed: int = 42) -> DataFrame:
@@ -33,12 +32,9 @@ def sample_messages(df: DataFrame, k: int = 400, seed: int = 42) -> DataFrame:
 
     The sample is chosen on the key columns alone (a bounded top-k that never
     reads the message values), and the chosen rows are fetched with a join
-    against at most ``k`` keys, broadcast when ``k`` is within
-    ``MAX_BROADCAST_SAMPLE``. Only sampled rows reach later, costly steps.
+    against at most ``k`` keys. Only sampled rows reach later, costly steps.
     """
     keys = reservoir_sample(with_message_priority(df.select(*MESSAGE_KEY), seed), k)
-    if k <= MAX_BROADCAST_SAMPLE:
-        keys = F.broadcast(keys)
     return df.join(keys, list(MESSAGE_KEY))
 
 

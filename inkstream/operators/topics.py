@@ -70,14 +70,19 @@ def rule_matches(padded: Column, rule: TopicRule) -> Column:
 def matching_topics(title: str | Column, content: str | Column, rules: list[TopicRule]) -> Column:
     """Array of the topics whose rule matches ``title + ' ' + content`` (nulls as '')."""
     text = F.concat_ws(" ", F.coalesce(col_of(title), F.lit("")), F.coalesce(col_of(content), F.lit("")))
-    padded = padded_tokens(text)
+    return topics_in(padded_tokens(text), rules)
+
+
+def topics_in(padded: Column, rules: list[TopicRule]) -> Column:
     return F.array_compact(F.array(*[F.when(rule_matches(padded, r), F.lit(r.topic)) for r in rules]))
 
 
 def match_topics(df: DataFrame, rules: list[TopicRule], title: str = "title", content: str = "content",
                  keep=("partition", "offset")) -> DataFrame:
     """One row per record and matching topic."""
-    return df.select(*keep, F.explode(matching_topics(title, content, rules)).alias("topic"))
+    text = F.concat_ws(" ", F.coalesce(col_of(title), F.lit("")), F.coalesce(col_of(content), F.lit("")))
+    padded = df.select(*keep, padded_tokens(text).alias("_padded"))  # tokenised once for all rules
+    return padded.select(*keep, F.explode(topics_in(F.col("_padded"), rules)).alias("topic"))
 
 
 def match_topics_joined(df: DataFrame, watch: DataFrame, keys, title: str = "title",

@@ -208,17 +208,16 @@ def count_articles_job(spark: SparkSession, folder: str, run: str) -> DataFrame:
             "request_id", F.when(F.col("usable"), F.size("articles")).otherwise(0).alias("n"))
         per = (these.join(responses, "request_id", "left")
                        .groupBy("feed", "round").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("articles")))
-        try:
-            done = spark.read.parquet(f"{run}/totals").where(F.col("batch_id") < batch_id)
-            prev = done.groupBy("feed").agg(F.max_by("total", "round").alias("before"))
-        except Exception:
-            prev = spark.createDataFrame([], "feed string, before bigint")
+        done = spark.read.parquet(f"{run}/totals").where(F.col("batch_id") < batch_id)
+        prev = done.groupBy("feed").agg(F.max_by("total", "round").alias("before"))
         w = Window.partitionBy("feed").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
         out = per.join(prev, "feed", "left").select(
             "feed", "round", "articles",
             (F.coalesce("before", F.lit(0)) + F.sum("articles").over(w)).cast("bigint").alias("total"))
         out.write.mode("overwrite").parquet(f"{run}/totals/batch_id={batch_id}")
 
+    none = spark.createDataFrame([], "feed string, round bigint, articles bigint, total bigint")
+    none.write.mode("ignore").parquet(f"{run}/totals/batch_id=-1")  # so that the first round finds a table
     run_available(rounds.writeStream.foreachBatch(add_round), f"{run}/checkpoint", available_now=False)
     return spark.read.parquet(f"{run}/totals").drop("batch_id")
 

@@ -58,13 +58,23 @@ def read_topic_messages(spark: SparkSession, folder: str, topics_=ALL_TOPICS, ru
 
 
 def streaming_dedupe_articles(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """One record per article URL; dedupe state is bounded by a three-day watermark."""
+    """One record per article URL.
+
+    State within the three-day watermark drops repeats while they are near;
+    those that come later are dropped against the URLs already written.
+    """
     run = run or run_folder(spark, "streaming_dedupe_articles")
     s = _decoded_stream(spark, folder, tables.ARTICLE_TOPIC, ("url",)).where(F.col("url").isNotNull())
     deduped = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["url"])
     out = deduped.select("url", "partition", "offset")
-    run_available(out.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        known = spark.read.parquet(f"{run}/out").where(F.col("batch_id") < batch_id).select("url")
+        batch.join(known, "url", "left_anti").write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+
+    spark.createDataFrame([], out.schema).write.mode("ignore").parquet(f"{run}/out/batch_id=-1")  # so that the first batch finds a table
+    run_available(out.writeStream.foreachBatch(add_new), f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
 
 
 def drop_reprints_stream(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -54,11 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names storage every executor can reach, so the
-    session's value is always used. Only when it is unset (a local test
-    session) is a fresh private folder created and registered.
+    session's value is always used. Only a local session, whose tasks run on
+    this machine, may leave it unset: it gets a fresh private folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
+    if root is None and sc.getCheckpointDir() is None and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="inkstream-"))
     return (root or sc.getCheckpointDir()).rstrip("/")
