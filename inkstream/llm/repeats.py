@@ -118,25 +118,31 @@ def find_segments(docs: DataFrame) -> DataFrame:
 def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     """All positions in the order of the suffixes of their strings; ``left`` is how many bytes each suffix has, its end mark included.
 
-    Ranks by 1, 2, 4, ... bytes are refined until they cover the longest string;
+    Ranks by 8, 16, 32, ... bytes are refined until they cover the longest string;
     equal suffixes of different strings keep the order of the strings.
     """
-    rank, size = data.astype(np.int64), 1
-    while True:
-        after = np.zeros(len(rank), np.int64)
+
+    def after(size: int) -> np.ndarray:
+        out = np.zeros(len(rank), rank.dtype)
         more = np.flatnonzero(left > size)
-        after[more] = rank[more + size] + 1
-        key = rank * (int(after.max()) + 1) + after
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(len(key), np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        size *= 2
+        out[more] = rank[more + size]
+        return out
+
+    rank = data.astype(np.uint64)
+    for size in (1, 2, 4):  # an end mark is 0 and nothing follows it, so zeros can stand for what is missing
+        rank = rank << np.uint64(8 * size) | after(size)
+    place, size = np.arange(len(rank), dtype=np.uint64), 8
+    while True:
+        order = np.argsort(rank)
+        rank[order] = np.cumsum(differs(rank[order]), dtype=np.uint64)
         if size >= left.max(initial=0):
-            return order
+            return np.argsort(rank * np.uint64(len(rank)) + place)
+        rank = rank * np.uint64(len(rank) + 1) + after(size)
+        size *= 2
 
 
-def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The Burrows-Wheeler transform of a shard and the positions of its sorted suffixes.
+def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Burrows-Wheeler transform of a shard, the positions of its sorted suffixes, and how many bytes of its string precede each.
 
     Bytes are raised by one to make room for the end mark 0 of each string; UTF-8 has no byte 255.
     """
@@ -144,22 +150,21 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8) + np.uint8(1)
     ends = np.cumsum(sizes)
     data[ends - 1] = 0
-    order = suffix_order(data, np.repeat(ends, sizes) - np.arange(len(data)))
-    before = order - 1
-    first = np.isin(order, ends - sizes)
-    before[first] = order[first]
-    return np.where(first, np.uint8(0), data[before]), order
+    place = np.arange(len(data))
+    order = suffix_order(data, np.repeat(ends, sizes) - place)
+    depth = (place - np.repeat(ends - sizes, sizes))[order]
+    return np.where(depth == 0, np.uint8(0), data[order - 1]), order, depth
 
 
-def merge(transforms: list[np.ndarray], steps: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(transforms: list[np.ndarray], depths: list[np.ndarray], steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the sorted suffixes of some shards by their first ``steps`` bytes.
 
     Returns the suffixes whose prefixes of that length repeat, in their common
     order and numbered through all shards, and the group of equal prefixes that
     each is in. In each step the suffixes, in the order found so far, put their
     preceding byte in front: sorting by that byte alone orders them by one byte
-    more. A suffix that shares its prefix with no other leaves, as do those
-    that begin a string.
+    more. Only suffixes with ``steps`` bytes before them (``depths``) begin, and
+    one that shares its prefix with no other leaves.
     """
     letters, longer, offset = np.concatenate(transforms), [], 0
     for some in transforms:  # where the suffix that is one byte longer stands in its shard
@@ -168,10 +173,11 @@ def merge(transforms: list[np.ndarray], steps: int) -> tuple[np.ndarray, np.ndar
         longer.append(at)
         offset += len(some)
     longer = np.concatenate(longer)
-    suffix, group = np.arange(len(letters), dtype=np.int32), np.zeros(len(letters), np.int32)
+    suffix = np.flatnonzero(np.concatenate(depths) >= steps).astype(np.int32)
+    group = np.zeros(len(suffix), np.int32)
     for _ in range(steps):
         letter = letters[suffix]
-        order = np.argsort(letter, kind="stable")[np.count_nonzero(letter == 0) :]
+        order = np.argsort(letter, kind="stable")
         suffix, letter, group = longer[suffix[order]], letter[order], group[order]
         new = differs(letter) | differs(group)
         shared = ~(new & np.append(new[1:], True)[: len(new)])
@@ -185,9 +191,9 @@ def repeated_windows(texts: list[bytes], doc: np.ndarray, start: np.ndarray, sha
     number = np.cumsum(sizes) // shard_bytes
     shards = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(number)) + 1)
     built = [transform([texts[i] for i in some]) for some in shards]
-    suffix, group = merge([letters for letters, _ in built], LENGTH)
-    before = np.cumsum([0, *(len(order) for _, order in built)])
-    place = np.concatenate([order + begin for begin, (_, order) in zip(before, built)])[suffix]
+    suffix, group = merge([letters for letters, _, _ in built], [depth for _, _, depth in built], LENGTH)
+    before = np.cumsum([0, *(len(order) for _, order, _ in built)])
+    place = np.concatenate([order + begin for begin, (_, order, _) in zip(before, built)])[suffix]
     begins = np.concatenate([[0], np.cumsum(sizes)])
     text = np.searchsorted(begins, place, "right") - 1
     doc, start = doc[text], start[text] + place - begins[text]
@@ -247,8 +253,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     around = Window.partitionBy("anchor")
     path = run_folder(docs.sparkSession, "repeats")
     (find_segments(named)
+     .withColumn("unclear", F.min("segment").over(around) != F.max("segment").over(around))  # first, as its shuffle serves both
      .withColumn("copied", F.col("copied") | (F.dense_rank().over(within) > 1))
-     .withColumn("unclear", F.min("segment").over(around) != F.max("segment").over(around))
      .where("copied or unclear").select("anchor", "doc_id", "start", "n", "copied").write.parquet(path))
     found = docs.sparkSession.read.parquet(path)
 
