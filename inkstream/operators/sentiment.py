@@ -2,8 +2,7 @@
 
 Scoring is a per-row expression over the token array, so it runs inside
 whole-stage code on tables and stays stateless on streams. The lexicon is a
-small lookup table; it is read once, checked against a size bound and
-embedded as constant maps.
+fixed lookup table; it is read once and embedded as constant maps.
 
 Scores are summed as integers in units of 1e-9 and divided once, so labels do
 not depend on summation order.
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from inkstream.functions.text import col_of, sentiment_tokens
 
 NANO = 1_000_000_000
-MAX_LEXICON_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -40,28 +38,9 @@ class Lexicon:
         return Lexicon(kinds["polar"], kinds["intensifier"], kinds["negator"])
 
 
-class LexiconScorer:
-    """Scores with constant maps when the lexicon is within ``max_words``, else with joins."""
-
-    def __init__(self, table: DataFrame, max_words: int = MAX_LEXICON_WORDS):
-        self.table = table.select("word", "kind", "milli")
-        rows = self.table.limit(max_words + 1).collect()
-        self.lexicon = Lexicon.from_rows(rows) if len(rows) <= max_words else None
-
-    def score(self, df: DataFrame, text_col: str = "content", out: str = "polarity", keys=("partition", "offset")):
-        if self.lexicon is not None:
-            return df.withColumn(out, polarity(F.col(text_col), self.lexicon))
-        if df.isStreaming:
-            raise ValueError("a lexicon beyond the size bound scores tables only; score streams in foreachBatch")
-        return score_sentiment_joined(df, self.table, keys, text_col, out)
-
-
-def load_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Lexicon:
-    """Read a ``(word, kind, milli)`` table, refusing one larger than ``max_words``."""
-    rows = lexicon.select("word", "kind", "milli").limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"lexicon has more than {max_words} words; raise max_words deliberately")
-    return Lexicon.from_rows(rows)
+def load_lexicon(lexicon: DataFrame) -> Lexicon:
+    """Read the reference table ``(word, kind, milli)``, which is fixed and does not grow with the data."""
+    return Lexicon.from_rows(lexicon.select("word", "kind", "milli").collect())
 
 
 def _const_map(d: dict[str, int]) -> Column:
@@ -108,16 +87,8 @@ def polarity(text: str | Column, lex: Lexicon) -> Column:
     return F.when(t.isNotNull(), polarity_from_tokens(sentiment_tokens(t), lex))
 
 
-def score_sentiment(df: DataFrame, lex, text_col: str = "content", out: str = "polarity",
-                    keys=("partition", "offset")) -> DataFrame:
-    """Add the polarity of ``text_col``.
-
-    ``lex`` is a ``Lexicon`` (constant maps) or a ``LexiconScorer``, which
-    falls back to joins for a lexicon beyond the size bound (``keys`` must
-    then identify a row).
-    """
-    if isinstance(lex, LexiconScorer):
-        return lex.score(df, text_col, out, keys)
+def score_sentiment(df: DataFrame, lex: Lexicon, text_col: str = "content", out: str = "polarity") -> DataFrame:
+    """Add the polarity of ``text_col``, on tables and streams alike."""
     return df.withColumn(out, polarity(F.col(text_col), lex))
 
 
@@ -140,39 +111,3 @@ def with_sentiment(df: DataFrame, lex, text_col: str = "content") -> DataFrame:
     return (scored.withColumn("sentiment_category", category)
                   .withColumn("sentiment", F.struct(F.col("sentiment_score").alias("score"),
                                                     F.col("sentiment_category").alias("category"))))
-
-
-def score_sentiment_joined(df: DataFrame, lexicon: DataFrame, keys, text_col: str = "content",
-                           out: str = "polarity") -> DataFrame:
-    """The same polarity for a lexicon of any size, by joins instead of constant maps.
-
-    Each token row carries its two predecessors; polar tokens are found with
-    an equi-join on the word (Spark broadcasts the lexicon when its size
-    check allows, and shuffles it otherwise), intensifiers and negators with
-    left joins, and scores are summed per record. ``keys`` must identify a
-    row of ``df``.
-    """
-    keys = list(keys)
-    toks = df.select(*keys, sentiment_tokens(text_col).alias("t"))
-    n = F.size("t")
-    before1 = F.when(n > 0, F.concat(F.array(F.lit(None).cast("string")), F.slice("t", 1, n - 1)))
-    before2 = F.when(n > 1, F.concat(F.array(F.lit(None).cast("string"), F.lit(None).cast("string")), F.slice("t", 1, n - 2))) \
-               .when(n == 1, F.array(F.lit(None).cast("string")))
-    rows = toks.select(*keys, F.explode(F.arrays_zip(F.col("t").alias("tok"), before1.alias("p1"), before2.alias("p2"))).alias("z"))
-    rows = rows.select(*keys, "z.tok", "z.p1", "z.p2")
-
-    def kind(k, word, value):
-        return lexicon.where(F.col("kind") == k).select(F.col("word").alias(word), F.col("milli").cast("bigint").alias(value))
-
-    hits = (rows.join(kind("polar", "tok", "pol"), "tok")
-                .join(kind("intensifier", "p1", "boost"), "p1", "left")
-                .withColumn("neg_tok", F.when(F.col("boost").isNotNull(), F.col("p2")).otherwise(F.col("p1")))
-                .join(kind("negator", "neg_tok", "neg"), "neg_tok", "left"))
-    raw = F.when(F.col("boost").isNotNull(), F.col("pol") * F.col("boost") * 1000).otherwise(F.col("pol") * 1_000_000)
-    clamped = F.greatest(F.lit(-NANO), F.least(F.lit(NANO), raw))
-    signed = F.when(F.col("neg").isNotNull(), clamped * F.col("neg") / F.lit(1000)).otherwise(clamped).cast("bigint")
-    sums = hits.groupBy(*keys).agg(F.sum(signed).alias("_total"), F.count("*").alias("_n"))
-    value = F.when(F.col("_n").isNull(), F.lit(0.0)).otherwise(
-        F.col("_total").cast("double") / (F.col("_n").cast("double") * F.lit(float(NANO))))
-    joined = df.join(sums, keys, "left")
-    return joined.withColumn(out, F.when(F.col(text_col).isNotNull(), value)).drop("_total", "_n")

@@ -4,7 +4,7 @@ A text matches a phrase when the phrase's tokens appear contiguously among
 the text's tokens. Both are lower-cased runs of Unicode letters, so the test
 is a substring search of `` p1 p2 `` in the space-joined, space-padded token
 string: a per-row expression that needs no shuffle and no state on streams.
-The watch list is a small lookup table, read once under a size bound.
+The watch list is a fixed lookup table, read once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from inkstream.functions.text import col_of, letter_tokens
 
-MAX_TOPICS = 10_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -32,10 +31,9 @@ def phrase_tokens(text: str) -> tuple[str, ...]:
     return tuple(_LETTERS.findall(text.lower()))
 
 
-def load_topics(watch: DataFrame, max_topics: int = MAX_TOPICS) -> list[TopicRule]:
-    rows = watch.select("topic", "mode", "terms").limit(max_topics + 1).collect()
-    if len(rows) > max_topics:
-        raise ValueError(f"more than {max_topics} saved topics; raise max_topics deliberately")
+def load_topics(watch: DataFrame) -> list[TopicRule]:
+    """Read the saved topics, a fixed reference table that does not grow with the data."""
+    rows = watch.select("topic", "mode", "terms").collect()
     return [TopicRule(r.topic, r.mode, tuple(phrase_tokens(t or "") for t in (r.terms or ()))) for r in rows]
 
 
@@ -83,45 +81,3 @@ def match_topics(df: DataFrame, rules: list[TopicRule], title: str = "title", co
     text = F.concat_ws(" ", F.coalesce(col_of(title), F.lit("")), F.coalesce(col_of(content), F.lit("")))
     padded = df.select(*keep, padded_tokens(text).alias("_padded"))  # tokenised once for all rules
     return padded.select(*keep, F.explode(topics_in(F.col("_padded"), rules)).alias("topic"))
-
-
-def match_topics_joined(df: DataFrame, watch: DataFrame, keys, title: str = "title",
-                        content: str = "content") -> DataFrame:
-    """The same matches for a watch list of any size, by joins on tokens.
-
-    Article tokens with their positions are joined to phrase tokens on the
-    word; a phrase occurs at ``start = position - index`` when all of its
-    tokens hit the same start. ``keys`` must identify a row of ``df``.
-    """
-    keys = list(keys)
-    text = F.concat_ws(" ", F.coalesce(F.col(title), F.lit("")), F.coalesce(F.col(content), F.lit("")))
-    toks = df.select(*keys, F.posexplode(letter_tokens(text)).alias("pos", "tok"))
-    elements = watch.select("topic", "mode", F.posexplode("terms").alias("elem", "term"))
-    sized = elements.select("topic", "mode", "elem", letter_tokens("term").alias("ptoks"))
-    needed = sized.groupBy("topic", "mode").agg(F.count("*").alias("n_elems"))
-    ptok = sized.where(F.size("ptoks") > 0).select("topic", "elem", F.size("ptoks").alias("plen"),
-                                                    F.posexplode("ptoks").alias("j", "tok"))
-    hits = toks.join(ptok, "tok").select(*keys, "topic", "elem", "plen", (F.col("pos") - F.col("j")).alias("start"))
-    occurs = (hits.groupBy(*keys, "topic", "elem", "plen", "start").agg(F.count("*").alias("c"))
-                  .where(F.col("c") == F.col("plen")).select(*keys, "topic", "elem").distinct())
-    per_topic = occurs.groupBy(*keys, "topic").agg(F.count("*").alias("found")).join(needed, "topic")
-    ok = F.when(F.col("mode") == "all", F.col("found") == F.col("n_elems")).otherwise(F.col("found") >= 1)
-    return per_topic.where(ok).select(*keys, "topic")
-
-
-class TopicMatcher:
-    """Matches with per-row expressions when the watch list is within ``max_topics``, else with joins."""
-
-    def __init__(self, watch: DataFrame, max_topics: int = MAX_TOPICS):
-        self.watch = watch.select("topic", "mode", "terms")
-        rows = self.watch.limit(max_topics + 1).collect()
-        self.rules = (None if len(rows) > max_topics else
-                      [TopicRule(r.topic, r.mode, tuple(phrase_tokens(t or "") for t in (r.terms or ()))) for r in rows])
-
-    def match(self, df: DataFrame, keys=("partition", "offset"), title: str = "title", content: str = "content"):
-        """One row per record (``keys``) and matching topic."""
-        if self.rules is not None:
-            return match_topics(df, self.rules, title, content, keep=keys)
-        if df.isStreaming:
-            raise ValueError("a watch list beyond the size bound matches tables only")
-        return match_topics_joined(df, self.watch, keys, title, content)

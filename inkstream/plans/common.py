@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from inkstream import tables
 from inkstream.operators.messages import decode_messages, fill_missing_content
-from inkstream.operators.sentiment import LexiconScorer
+from inkstream.operators.sentiment import Lexicon, load_lexicon
 from inkstream.schemas import ARTICLE_FIELDS, HEADLINE_FIELDS
 
 
-def lexicon(spark: SparkSession, folder: str) -> LexiconScorer:
-    """The sentiment lexicon: constant maps when within the size bound, joins beyond it."""
-    return LexiconScorer(tables.read_table(spark, folder, tables.LEXICON))
+def lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The sentiment lexicon."""
+    return load_lexicon(tables.read_table(spark, folder, tables.LEXICON))
 
 
 def decoded_topic(spark: SparkSession, folder: str, topic: str, fields, extra=()) -> DataFrame:

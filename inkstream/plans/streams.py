@@ -214,12 +214,12 @@ def sampled_sentiment_job(stream: DataFrame, lex, out_path: str, checkpoint: str
 def main_job(spark: SparkSession, brokers: str, input_topics: list[str], output_topic: str, checkpoint: str,
              lexicon_path: str, username: str | None = None, password: str | None = None):
     """Entry point of the live job: Kafka in, scored sample out, with a checkpoint."""
-    from inkstream.operators.sentiment import LexiconScorer
+    from inkstream.operators.sentiment import load_lexicon
     from inkstream.sources.messages import kafka_options, read_messages
 
     auth = kafka_options(brokers, username, password)
     stream = read_messages(spark, input_topics, brokers, **{k: v for k, v in auth.items() if k != "kafka.bootstrap.servers"})
-    lex = LexiconScorer(spark.read.parquet(lexicon_path))
+    lex = load_lexicon(spark.read.parquet(lexicon_path))
     writer = sampled_sentiment_job(stream, lex, out_path="", checkpoint=checkpoint, output_topic=output_topic,
                                    bootstrap_servers=brokers, run=False,
                                    **{k: v for k, v in auth.items() if k != "kafka.bootstrap.servers"})
@@ -343,7 +343,7 @@ def running_reservoir_job(stream: DataFrame, run: str, k: int = 15, seed: int =
 def running_reservoir_stream(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The running uniform sample of the search topic after all of it was delivered."""
     run = run_folder(spark, "running_reservoir_stream")
-    running_reservoir_job(topic_stream(spark, folder, (tables.SEARCH_TOPIC,)), run, k, show=False)
+    running_reservoir_job(topic_stream(spark, folder, (tables.SEARCH_TOPIC,)), run, k)
     last = _previous_snapshot(spark, f"{run}/sample", 1 << 30, SAMPLE_STATE)
     return decode_messages(last, ("articleID", "title"), key_col=None)
 

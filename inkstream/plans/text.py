@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +21,7 @@ from inkstream.session import checkpoint_root, run_folder, ship_code
 ship_code()
 
 KEY = ("partition", "offset")
-MAX_QUERY_SAMPLE = 20_000
+QUERIES_AT_ONCE = 20_000  # vectors of 1,024 doubles that every task holds
 
 
 def _tf(spark, folder, num_features=features.NUM_FEATURES) -> DataFrame:
@@ -237,27 +239,22 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum("n") / F.count("*")).alias("polar_per_article"))
 
 
-def _watch(spark, folder) -> topics.TopicMatcher:
-    return topics.TopicMatcher(tables.read_table(spark, folder, tables.WATCH_TOPICS))
+def _watch(spark, folder) -> list[topics.TopicRule]:
+    return topics.load_topics(tables.read_table(spark, folder, tables.WATCH_TOPICS))
 
 
 def match_topics(spark: SparkSession, folder: str) -> DataFrame:
     """One row per article record and saved topic it matches."""
     df = articles(spark, folder, fields=("title", "content"))
-    return _watch(spark, folder).match(df)
+    return topics.match_topics(df, _watch(spark, folder))
 
 
 def topic_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per saved topic: matching records and their threshold sentiment split."""
     df = articles(spark, folder, fields=("title", "content"))
-    matcher = _watch(spark, folder)
     scored = sentiment.score_sentiment(df.withColumn("filled", F.coalesce("content", F.lit("No Content"))),
                                        lexicon(spark, folder), text_col="filled")
-    if matcher.rules is not None:
-        # One pass: each scored record emits the topics it matches, no join.
-        joined = scored.select("polarity", F.explode(topics.matching_topics("title", "content", matcher.rules)).alias("topic"))
-    else:
-        joined = matcher.match(df).join(scored.select(*KEY, "polarity"), list(KEY))
+    joined = topics.match_topics(scored, _watch(spark, folder), keep=("polarity",))
     label = sentiment.label_by_threshold("polarity")
     agg = joined.groupBy("topic").agg(
         F.count("*").alias("articles"), F.count_if(label == "Positive").alias("positive"),
@@ -323,67 +320,67 @@ def approx_distinct_articles(spark: SparkSession, folder: str, lg_config_k: int
 def nearest_articles(spark: SparkSession, folder: str, k: int = 5, sample: int = 400, seed: int = 42) -> DataFrame:
     """For each sampled article, its ``k`` nearest other articles by TF-IDF Euclidean distance.
 
-    The sample is bounded (``sample`` x 1,024 doubles), so its vectors are
-    broadcast; every task compares a batch of articles with all of them in
+    The sample's vectors are broadcast in blocks of bounded size; every task compares a batch of articles with all of them in
     NumPy and keeps only its best ``k + 1`` per query, with exact distances.
     The final top-k runs over those few candidates per query, so no vector
     crosses a shuffle.
     """
-    if sample > MAX_QUERY_SAMPLE:
-        raise ValueError(f"the query sample is broadcast; keep it within {MAX_QUERY_SAMPLE} rows")
     tf, model, _ = fitted_tfidf(spark, folder, save=False)
     vecs = model.transform(tf).select(*KEY, vector_to_array("tfidf").alias("v"))
     msgs = tables.topic_messages(spark, folder, tables.ARTICLE_TOPIC).select("topic", *KEY)
     chosen = sampling.reservoir_sample(sampling.with_message_priority(msgs, seed), sample).select(*KEY)
-    qrows = vecs.join(chosen, list(KEY)).collect()
-    if not qrows:
-        return spark.createDataFrame([], "partition int, offset bigint, rank int, neighbour_partition int, "
-                                         "neighbour_offset bigint, distance double")
-    qmat = np.array([r.v for r in qrows], dtype=np.float64)
-    qids = np.array([(r.partition, r.offset) for r in qrows], dtype=np.int64)
-    bq = spark.sparkContext.broadcast((qmat, qids))
     keep = k + 1
-
-    def nearest(batches):
-        qm, qi = bq.value
-        qnorm = (qm * qm).sum(axis=1)
-        best_d = np.full((len(qm), 0), np.inf)
-        best_p = np.zeros((len(qm), 0), dtype=np.int64)
-        best_o = np.zeros((len(qm), 0), dtype=np.int64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            parts = pdf["partition"].to_numpy(np.int64)
-            offs = pdf["offset"].to_numpy(np.int64)
-            # Rank by the fast expansion, then recompute the kept few exactly.
-            d2 = qnorm[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (qm @ x.T)
-            self_hit = (qi[:, 0][:, None] == parts[None, :]) & (qi[:, 1][:, None] == offs[None, :])
-            d2 = np.where(self_hit, np.inf, d2)
-            m = min(keep, d2.shape[1])
-            idx = np.argpartition(d2, m - 1, axis=1)[:, :m]
-            exact = np.sqrt(((x[idx] - qm[:, None, :]) ** 2).sum(axis=2))
-            exact = np.where(np.take_along_axis(self_hit, idx, axis=1), np.inf, exact)
-            cat_d = np.concatenate([best_d, exact], axis=1)
-            cat_p = np.concatenate([best_p, parts[idx]], axis=1)
-            cat_o = np.concatenate([best_o, offs[idx]], axis=1)
-            m = min(keep, cat_d.shape[1])
-            sel = np.argpartition(cat_d, m - 1, axis=1)[:, :m]
-            best_d = np.take_along_axis(cat_d, sel, axis=1)
-            best_p = np.take_along_axis(cat_p, sel, axis=1)
-            best_o = np.take_along_axis(cat_o, sel, axis=1)
-        rows = []
-        for qj in range(len(qm)):
-            for c in range(best_d.shape[1]):
-                if np.isfinite(best_d[qj, c]):
-                    rows.append((int(qi[qj, 0]), int(qi[qj, 1]), int(best_p[qj, c]), int(best_o[qj, c]),
-                                 float(best_d[qj, c])))
-        if rows:
-            yield pd.DataFrame(rows, columns=["partition", "offset", "neighbour_partition", "neighbour_offset",
-                                              "distance"])
-
-    cands = vecs.mapInPandas(nearest, "partition int, offset bigint, neighbour_partition int, "
-                                      "neighbour_offset bigint, distance double")
+    schema = "partition int, offset bigint, neighbour_partition int, neighbour_offset bigint, distance double"
+
+    def compare(queries: list) -> DataFrame:
+        vectors = np.array([r.v for r in queries], dtype=np.float64)
+        ids = np.array([(r.partition, r.offset) for r in queries], dtype=np.int64)
+        shared = spark.sparkContext.broadcast((vectors, ids))
+
+        def nearest(batches):
+            qm, qi = shared.value
+            qnorm = (qm * qm).sum(axis=1)
+            best_d = np.full((len(qm), 0), np.inf)
+            best_p = np.zeros((len(qm), 0), dtype=np.int64)
+            best_o = np.zeros((len(qm), 0), dtype=np.int64)
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
+                parts = pdf["partition"].to_numpy(np.int64)
+                offs = pdf["offset"].to_numpy(np.int64)
+                # Rank by the fast expansion, then recompute the kept few exactly.
+                d2 = qnorm[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (qm @ x.T)
+                self_hit = (qi[:, 0][:, None] == parts[None, :]) & (qi[:, 1][:, None] == offs[None, :])
+                d2 = np.where(self_hit, np.inf, d2)
+                m = min(keep, d2.shape[1])
+                idx = np.argpartition(d2, m - 1, axis=1)[:, :m]
+                exact = np.sqrt(((x[idx] - qm[:, None, :]) ** 2).sum(axis=2))
+                exact = np.where(np.take_along_axis(self_hit, idx, axis=1), np.inf, exact)
+                cat_d = np.concatenate([best_d, exact], axis=1)
+                cat_p = np.concatenate([best_p, parts[idx]], axis=1)
+                cat_o = np.concatenate([best_o, offs[idx]], axis=1)
+                m = min(keep, cat_d.shape[1])
+                sel = np.argpartition(cat_d, m - 1, axis=1)[:, :m]
+                best_d = np.take_along_axis(cat_d, sel, axis=1)
+                best_p = np.take_along_axis(cat_p, sel, axis=1)
+                best_o = np.take_along_axis(cat_o, sel, axis=1)
+            rows = []
+            for qj in range(len(qm)):
+                for c in range(best_d.shape[1]):
+                    if np.isfinite(best_d[qj, c]):
+                        rows.append((int(qi[qj, 0]), int(qi[qj, 1]), int(best_p[qj, c]), int(best_o[qj, c]),
+                                     float(best_d[qj, c])))
+            if rows:
+                yield pd.DataFrame(rows, columns=["partition", "offset", "neighbour_partition", "neighbour_offset",
+                                                  "distance"])
+
+        return vecs.mapInPandas(nearest, schema)
+
+    queries = vecs.join(chosen, list(KEY)).toLocalIterator()
+    cands = spark.createDataFrame([], schema)
+    while block := list(islice(queries, QUERIES_AT_ONCE)):
+        cands = cands.union(compare(block))
     order = Window.partitionBy(*KEY).orderBy("distance", "neighbour_partition", "neighbour_offset")
     ranked = cands.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     return ranked.select(*KEY, "rank", "neighbour_partition", "neighbour_offset", "distance")

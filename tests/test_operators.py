@@ -204,58 +204,17 @@ def test_sessions_across_blocks_match_sequential_rule(spark):
     assert got == sorted(expected)
 
 
-def test_joined_scorer_matches_map_scorer(spark, sf001):
-    from inkstream import tables
-    from inkstream.plans.common import articles as read_articles
-
-    df = read_articles(spark, sf001, fields=("content",))
-    lex_df = tables.read_table(spark, sf001, tables.LEXICON)
-    lex = sentiment.load_lexicon(lex_df)
-    a = {(r.partition, r.offset): r.polarity for r in sentiment.score_sentiment(df, lex).collect()}
-    b = {(r.partition, r.offset): r.polarity
-         for r in sentiment.score_sentiment_joined(df, lex_df, ["partition", "offset"]).collect()}
-    assert a == b
-
-
-def test_joined_scorer_modifier_cases(spark):
+def test_scorer_modifier_cases(spark):
     lex_df = spark.createDataFrame([("rewh", "polar", 800), ("orre", "polar", -700), ("the", "intensifier", 1300),
                                     ("of", "negator", -500)], "word string, kind string, milli int")
     cases = {"rewh": 0.8, "the rewh": 1.0, "of rewh": -0.4, "of the rewh": -0.5, "rewh orre": 0.05, "xyz": 0.0, "": 0.0}
     df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)] + [(99, None)], "id int, content string")
-    got = {r.id: r.polarity for r in sentiment.score_sentiment_joined(df, lex_df, ["id"]).collect()}
+    got = {r.id: r.polarity for r in sentiment.score_sentiment(df, sentiment.load_lexicon(lex_df)).collect()}
     for i, (t, v) in enumerate(cases.items()):
         assert got[i] == pytest.approx(v), t
     assert got[99] is None
 
 
-def test_scored_records_through_join_path(spark, sf001):
-    from inkstream import tables
-    from inkstream.plans.articles import to_scored_records
-    from inkstream.plans.common import articles as read_articles
-
-    table = tables.read_table(spark, sf001, tables.LEXICON)
-    small = sentiment.LexiconScorer(table, max_words=5)
-    assert small.lexicon is None
-    df = read_articles(spark, sf001, fill=True)
-    a = sorted(map(repr, to_scored_records(df, sentiment.LexiconScorer(table)).collect()))
-    b = sorted(map(repr, to_scored_records(df, small).collect()))
-    assert a == b
-
-
-def test_joined_topic_matcher_matches_expressions(spark, sf001):
-    from inkstream import tables
-    from inkstream.operators import topics
-    from inkstream.plans.common import articles as read_articles
-
-    watch = tables.read_table(spark, sf001, tables.WATCH_TOPICS)
-    df = read_articles(spark, sf001, fields=("title", "content"))
-    a = sorted(tuple(r) for r in topics.TopicMatcher(watch).match(df).collect())
-    joined = topics.TopicMatcher(watch, max_topics=3)
-    assert joined.rules is None
-    b = sorted(tuple(r) for r in joined.match(df).collect())
-    assert a == b
-
-
 def test_assign_ids(spark):
     df = spark.createDataFrame([("https://a.example/x",), ("https://a.example/x",), (None,)], "url string")
     derived = [r.article_id for r in messages.assign_ids(df, ["url"]).collect()]
