@@ -11,6 +11,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from inkstream.functions.text import col_of
 
 
+#: The next number of a JSON text, behind whole strings and other marks.
+NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+#: A member whose number may not come back as it was written.
+REWRITTEN = r":[ \t\r\n]*-?(?:0|[0-9]+[.eE])"
+
+
 def string_struct(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
@@ -40,6 +46,9 @@ def decode_object(text: str | Column, fields: Sequence[str]) -> Column:
     a struct of nulls.
     """
     t = col_of(text)
-    parsed = F.from_json(t, string_struct(fields))
+    plain, quoted = (F.from_json(x, string_struct(fields)) for x in (t, F.regexp_replace(t, NUMBER, '$1"$2"')))
+    # The parser rewrites numbers such as 1.10. Read as strings they keep their text; arrays and objects need them as they are.
+    exact = F.struct(*[F.when(plain[f].rlike(r"^[\[{]"), plain[f]).otherwise(quoted[f]).alias(f) for f in fields])
+    parsed = F.when(t.rlike(REWRITTEN), exact).otherwise(plain)
     nulls = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
     return F.when(is_object(t), parsed).otherwise(nulls)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import (BucketedRandomProjectionLSH, HashingTF, IDF, IDFModel, MinHashLSH,
                                 Tokenizer)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +32,11 @@ def hashed_tf(df: DataFrame, words: str = "words", out: str = "tf", num_features
 
 
 def explode_nonzero(df: DataFrame, vec: str, keep, index_out: str = "term_index", value_out: str = "count") -> DataFrame:
-    exploded = df.select(*keep, F.posexplode(vector_to_array(F.col(vec))).alias(index_out, value_out))
-    return exploded.where(F.col(value_out) != 0).withColumn(index_out, F.col(index_out).cast("int"))
+    """One row per non-zero entry, read from the indices and values that a sparse vector stores."""
+    stored = F.unwrap_udt(F.col(vec))
+    places = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, i: i))
+    rows = df.select(*keep, F.inline(F.arrays_zip(places, stored["values"])).alias(index_out, value_out))
+    return rows.where(F.col(value_out) != 0)
 
 
 def fit_idf(df: DataFrame, tf: str = "tf", out: str = "tfidf") -> IDFModel:
@@ -42,20 +45,21 @@ def fit_idf(df: DataFrame, tf: str = "tf", out: str = "tfidf") -> IDFModel:
 
 
 def has_terms(vec: str) -> Column:
-    return F.exists(vector_to_array(F.col(vec)), lambda x: x != 0)
+    return F.exists(F.unwrap_udt(F.col(vec))["values"], lambda x: x != 0)
 
 
-def minhash_lsh(df: DataFrame, vec: str = "tf", num_tables: int = 5, seed: int = 42, out: str = "hashes") -> DataFrame:
+def minhash_lsh(df: DataFrame, vec: str = "tf", num_tables: int = 5, seed: int = 42, out: str = "hashes",
+                num_features: int = NUM_FEATURES) -> DataFrame:
     """MinHash values over the non-zero feature indices (Jaccard).
 
     An all-zero vector has no MinHash; those rows get null hashes instead of
     failing the job.
     """
     model = MinHashLSH(inputCol=vec, outputCol=out, numHashTables=num_tables, seed=seed).fit(df.limit(1))
-    nonempty = model.transform(df.where(has_terms(vec)))
-    empty = df.where(~has_terms(vec)).withColumn(out, F.lit(None))
-    flat = F.transform(F.col(out), lambda v: vector_to_array(v)[0])
-    return nonempty.withColumn(out, flat).unionByName(empty.withColumn(out, F.lit(None).cast("array<double>")))
+    full = array_to_vector(F.array_repeat(F.lit(1.0), num_features))  # stands in for a vector without terms
+    hashed = model.transform(df.withColumn("_terms", F.col(vec)).withColumn(vec, F.when(has_terms(vec), F.col(vec)).otherwise(full)))
+    flat = F.when(has_terms("_terms"), F.transform(F.col(out), lambda v: vector_to_array(v)[0]))
+    return hashed.select(*[F.col("_terms").alias(vec) if c == vec else c for c in df.columns], flat.alias(out))
 
 
 def random_projection_lsh(df: DataFrame, vec: str = "tfidf", bucket_length: float = 2.0, num_tables: int = 3,

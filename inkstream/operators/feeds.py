@@ -20,10 +20,10 @@ from inkstream.functions.time import parse_instant, parse_iso_instant
 # Source name recorded when an article carries no publisher.
 NOT_AVAILABLE = "N/A"
 
-ELEMENT_SCHEMA = (
-    "source struct<id: string, name: string, domain: string>, articleId string, title string, "
-    "description string, content string, pubDate string, publishedAt string, url string"
-)
+SOURCE_FIELDS = ("id", "name", "domain")
+ELEMENT_FIELDS = ("articleId", "title", "description", "content", "pubDate", "publishedAt", "url")
+ELEMENT_SCHEMA = (f"struct<source: struct<{', '.join(f'{name}: variant' for name in SOURCE_FIELDS)}>, "
+                  f"{', '.join(f'{name}: variant' for name in ELEMENT_FIELDS)}>")
 BODY_SCHEMA = "articles array<string>"
 
 
@@ -32,7 +32,15 @@ def parsed_articles(body: str | Column) -> Column:
     b = F.col(body) if isinstance(body, str) else body
     elements = F.from_json(b, BODY_SCHEMA)["articles"]
     # Each element is read on its own, so that an odd one does not cost the others.
-    return F.when(is_object(b), F.transform(elements, lambda e: F.from_json(e, f"struct<{ELEMENT_SCHEMA}>")))
+    read = F.transform(elements, lambda e: F.from_json(e, ELEMENT_SCHEMA))
+    return F.when(is_object(b), F.transform(read, lambda e: F.struct(
+        F.struct(*[_string(e["source"][name]).alias(name) for name in SOURCE_FIELDS]).alias("source"),
+        *[_string(e[name]).alias(name) for name in ELEMENT_FIELDS])))
+
+
+def _string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def usable_flag(status: str = "status", body: str = "body") -> Column:

@@ -8,7 +8,7 @@ bucket with probability J^w for band width w.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkstream.functions.text import col_of, word_set
@@ -50,7 +50,8 @@ def explode_buckets(df: DataFrame, signature: str, keep, num_hashes: int = 10, n
 def jaccard(a: str | Column, b: str | Column) -> Column:
     """Jaccard similarity of two distinct-word arrays."""
     x, y = col_of(a), col_of(b)
-    return F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
+    shared = F.size(F.array_intersect(x, y))
+    return shared / (F.size(x) + F.size(y) - shared)
 
 
 def set_key(words: str | Column) -> Column:
@@ -66,31 +67,32 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "se
     et al. 2006; Bayardo et al. 2007): with each set's words ordered from the
     rarest, two sets with Jaccard >= t share a word among their first
     ``|x| - ceil(t * |x|) + 1`` words, and their sizes differ by at most a
-    factor t. Candidates are an equi-join on (band, bucket, prefix word), so
-    a pair is considered only if it shares a bucket and a prefix word: a hot
-    band bucket never turns into all pairs of its members. Every candidate is
-    then verified with the exact Jaccard similarity.
+    factor t. The place of a shared word bounds the overlap further: only the
+    words behind it can be shared as well (Xiao et al. 2008). Candidates are an
+    equi-join on (band, bucket, prefix word), so a pair is considered only if it
+    shares a bucket and a prefix word: a hot band bucket never turns into all
+    pairs of its members. The join carries a hash of that key, and every
+    candidate is then verified with its buckets and the exact Jaccard similarity.
     """
-    from pyspark.sql import Window
-
     tokens = sets.select(F.col(id_col).alias("sid"), F.size(words_col).alias("n"), F.explode(words_col).alias("w"))
     freq = tokens.groupBy("w").agg(F.count("*").alias("f"))
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
     rank = F.row_number().over(Window.partitionBy("sid").orderBy("f", "w"))
-    prefix = tokens.join(freq, "w").withColumn("r", rank).where(F.col("r") <= prefix_len).select("sid", "n", "w")
+    prefix = (tokens.join(freq, "w").withColumn("r", rank)
+              .where((F.col("r") <= prefix_len) & (F.col("f") > 1)).select("sid", "n", "w", "r"))
     banded = sets.select(F.col(id_col).alias("sid"), F.posexplode(bands_col).alias("band", "bucket"))
-    keyed = prefix.join(banded, "sid")
+    keyed = prefix.join(banded, "sid").select("sid", "n", "r", F.xxhash64("band", "bucket", "w").alias("key"))
     a, b = keyed.alias("a"), keyed.alias("b")
-    cond = ((F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.w") == F.col("b.w")) & (F.col("a.sid") < F.col("b.sid"))
-            & (F.col("b.n") >= F.col("a.n") * F.lit(threshold)) & (F.col("a.n") >= F.col("b.n") * F.lit(threshold)))
+    most = 1 + F.least(F.col("a.n") - F.col("a.r"), F.col("b.n") - F.col("b.r"))
+    cond = ((F.col("a.key") == F.col("b.key")) & (F.col("a.sid") < F.col("b.sid"))
+            & (most >= (F.col("a.n") + F.col("b.n") - most) * F.lit(threshold)))
     spark = sets.sparkSession
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Verification is CPU-heavy: keep the distinct candidates spread over an
     # explicit number of partitions so adaptive coalescing cannot merge them.
     cand = (a.join(b, cond).select(F.col("a.sid").alias("s1"), F.col("b.sid").alias("s2"))
              .repartition(width, "s1", "s2").distinct())
-    left = sets.select(F.col(id_col).alias("s1"), F.col(words_col).alias("w1"))
-    right = sets.select(F.col(id_col).alias("s2"), F.col(words_col).alias("w2"))
-    scored = cand.join(left, "s1").join(right, "s2").select("s1", "s2", jaccard("w1", "w2").alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+    left = sets.select(F.col(id_col).alias("s1"), F.col(words_col).alias("w1"), F.col(bands_col).alias("b1"))
+    right = sets.select(F.col(id_col).alias("s2"), F.col(words_col).alias("w2"), F.col(bands_col).alias("b2"))
+    scored = cand.join(left, "s1").join(right, "s2").where(F.arrays_overlap("b1", "b2"))
+    return scored.select("s1", "s2", jaccard("w1", "w2").alias("jaccard")).where(F.col("jaccard") >= threshold)

@@ -122,22 +122,7 @@ def index_scored_news_job(spark: SparkSession, folder: str, path: str, quarantin
     re-running over the same scans leaves the index unchanged.
     """
     documents.news_without_article_id(spark, folder).write.mode("overwrite").parquet(quarantine)
-    lines = documents.store_docs(spark, folder, documents.SCORED_NEWS).groupBy("scan_id", "doc").agg(
-        F.min("scanned_at").alias("scanned_at"))
-    from inkstream.functions.json import is_object
-    from inkstream.functions.text import reduce_whitespace as reduce_ws
-
-    parsed = lines.where(is_object("doc")).withColumn("v", docs.parse_doc("doc"))
-
-    def get(name):
-        return F.try_variant_get(F.col("v"), f"$.{name}", "string")
-
-    mapped = parsed.select(
-        get("articleID").alias("articleID"), get("source").alias("source"), reduce_ws(get("title")).alias("title"),
-        reduce_ws(get("content")).alias("content"),
-        docs.ext_double(F.try_variant_get(F.col("v"), "$.sentiment", "variant")).alias("sentiment"),
-        get("sentiment_feedback").alias("sentiment_feedback"), "scan_id", "scanned_at", "doc").where(
-        F.col("articleID").isNotNull())
+    mapped = documents.scored_news_documents(documents.parsed_lines(spark, folder, documents.SCORED_NEWS))
     return KeyedTable(spark, path, ["articleID"], ["scan_id", "scanned_at", "doc"]).merge(mapped, version)
 
 

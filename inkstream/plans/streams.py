@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstream import tables
+from inkstream.functions.text import word_set
 from inkstream.operators import lsh, messages, sampling, sentiment, topics
 from inkstream.operators.messages import NO_CONTENT, decode_messages, fill_missing_content
 from inkstream.plans.articles import to_scored_records
 from inkstream.plans.common import lexicon
-from inkstream.plans.documents import catalog_documents, CATALOG, CATALOG_COLUMNS
+from inkstream.plans.documents import catalog_documents, CATALOG, CATALOG_COLUMNS, parse_lines
 from inkstream.plans.feeds import poll_round_outcomes
 from inkstream.schemas import ARTICLE_FIELDS, HEADLINE_FIELDS
 from inkstream.session import run_folder
-from inkstream.sources.messages import read_message_files
+from inkstream.sources.messages import read_message_files, stream_files
 from inkstream.sources.replay import round_stream
+from inkstream.streaming.keyed import KeyedTable
 from inkstream.streaming.runner import run_available
 from inkstream.streaming.sinks import (BATCH_COLUMN, batch_writer, committed_batches, latest_rows, read_batches,
                                        topic_batch_writer, write_collection)
@@ -397,7 +399,8 @@ def lsh_bucket_job(stream: DataFrame, run: str, num_hashes: int = 10, num_bands:
             b.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").write.mode(
                 "overwrite").parquet(f"{run}/quarantine/batch_id={batch_id}")
             good = decode_messages(b.where(F.col("reason").isNull()), ("title", "content"), key_col=None)
-            sig = good.select("partition", "offset", "title", lsh.text_signature("content", num_hashes).alias("sig"))
+            words = good.select("partition", "offset", "title", word_set("content").alias("words"))
+            sig = words.select("partition", "offset", "title", lsh.minhash_signature("words", num_hashes).alias("sig"))
             buckets = F.coalesce(lsh.band_buckets("sig", num_hashes, num_bands),
                                  F.array_repeat(F.lit(None).cast("string"), num_bands))
             out = sig.select("partition", "offset", "title", F.posexplode(buckets).alias("band", "bucket"))
@@ -470,35 +473,34 @@ def poll_headline_rounds(spark: SparkSession, folder: str, run: str | None = Non
     return spark.read.parquet(f"{run}/out").drop("batch_id")
 
 
-def mirror_catalog_job(spark: SparkSession, folder: str, run: str, trigger_seconds: int | None = None):
-    """Mirror the catalogue collection into a keyed index, one scan per micro-batch.
+def mirror_catalog_job(spark: SparkSession, folder: str, run: str, trigger_seconds: int | None = 10):
+    """Keep the catalogue index under ``run`` in step with the scans of its collection.
 
-    Each scan's documents are normalised and appended to a changelog under
-    the batch id; the index is the latest document per ``_id`` in
-    (scan_id, scanned_at, doc) order. Documents missing from later scans stay.
+    New scans are looked for every ``trigger_seconds``; without it, those
+    recorded so far are applied and the query stops. The checkpoint knows the
+    files already read, so a restart neither loses nor repeats a scan. The
+    document that is latest in (scan_id, scanned_at, doc) order wins per
+    ``_id``; documents missing from later scans stay.
     """
-    from inkstream.plans.documents import parsed_lines
-
     path = tables.table_path(folder, tables.STORE_DOCS)
-    scans = round_stream(spark, path, "scan_id", "collection", CATALOG)
+    rows = stream_files(spark, path, spark.read.parquet(path).schema).where(F.col("collection") == CATALOG)
+    index = catalog_index(spark, run)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ids = [r.value for r in batch.collect()]
-        if not ids:
-            return
-        lines = parsed_lines(spark, folder, CATALOG).where(F.col("scan_id").isin(ids))
-        catalog_documents(lines).write.mode("overwrite").parquet(f"{run}/changes/batch_id={batch_id}")
+        index.merge(catalog_documents(parse_lines(batch)), batch_id)
+
+    writer = rows.writeStream.foreachBatch(apply)
+    if trigger_seconds is None:
+        return run_available(writer, f"{run}/checkpoint")
+    return writer.option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime=f"{trigger_seconds} seconds").start()
+
 
-    writer = scans.writeStream.foreachBatch(apply)
-    if trigger_seconds:
-        return writer.option("checkpointLocation", f"{run}/checkpoint").trigger(
-            processingTime=f"{trigger_seconds} seconds").start()
-    return run_available(writer, f"{run}/checkpoint", available_now=False)
+def catalog_index(spark: SparkSession, run: str) -> KeyedTable:
+    return KeyedTable(spark, f"{run}/index", ["_id"], ["scan_id", "scanned_at", "doc"])
 
 
 def mirror_catalog_index(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue index after mirroring every recorded scan."""
     run = run_folder(spark, "mirror_catalog_index")
-    mirror_catalog_job(spark, folder, run)
-    changes = spark.read.parquet(f"{run}/changes")
-    return latest_rows(changes, ["_id"], ["scan_id", "scanned_at", "doc"]).select(*CATALOG_COLUMNS)
+    mirror_catalog_job(spark, folder, run, trigger_seconds=None)
+    return catalog_index(spark, run).read().select(*CATALOG_COLUMNS)

@@ -82,13 +82,15 @@ def random_projection_lsh(spark: SparkSession, folder: str) -> DataFrame:
 def minhash_signature(spark: SparkSession, folder: str, num_hashes: int = 10) -> DataFrame:
     """Ten-element SHA-256 MinHash signature of every search record's content."""
     df = decoded_topic(spark, folder, tables.SEARCH_TOPIC, ("content",))
-    return df.select(*KEY, lsh.text_signature("content", num_hashes).alias("signature"))
+    words = df.select(*KEY, word_set("content").alias("words"))  # a column of its own, so that each text is split once
+    return words.select(*KEY, lsh.minhash_signature("words", num_hashes).alias("signature"))
 
 
 def lsh_buckets(spark: SparkSession, folder: str, num_hashes: int = 10, num_bands: int = 1) -> DataFrame:
     """Title and band bucket of every article record with content."""
     df = articles(spark, folder, fields=("title", "content")).where(F.col("content").isNotNull())
-    sig = df.select(*KEY, "title", lsh.text_signature("content", num_hashes).alias("sig"))
+    words = df.select(*KEY, "title", word_set("content").alias("words"))
+    sig = words.select(*KEY, "title", lsh.minhash_signature("words", num_hashes).alias("sig"))
     out = lsh.explode_buckets(sig, "sig", (*KEY, "title"), num_hashes, num_bands)
     return out.select(*KEY, "band", "title", "bucket")
 

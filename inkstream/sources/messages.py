@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestampType int")
@@ -40,29 +41,23 @@ def read_messages(spark: SparkSession, topics: Sequence[str], bootstrap_servers:
     return r.load()
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """A folder and an optional file-name filter for a file or folder path."""
-    path = path.rstrip("/")
-    head, _, tail = path.rpartition("/")
-    if tail.endswith(".parquet"):
-        return head or "/", tail
-    return path, None
-
-
-def read_message_files(spark: SparkSession, path: str, topics: Sequence[str] | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Recorded topic messages as a stream, from a Parquet file or a folder of them.
+def stream_files(spark: SparkSession, path: str, schema: str | StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file or a folder of them as a stream.
 
     Each new file is picked up once; the checkpoint of the consuming query
     records which files were processed.
     """
-    folder, name = _split(path)
-    r = spark.readStream.schema(MESSAGE_SCHEMA)
-    if name:
-        r = r.option("pathGlobFilter", name)
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = r.parquet(folder)
+    head, slash, tail = path.rstrip("/").rpartition("/")
+    return r.parquet(f"{head}{slash}{{{tail}}}")  # a pattern may match a file, which a plain path may not name
+
+
+def read_message_files(spark: SparkSession, path: str, topics: Sequence[str] | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Recorded topic messages as a stream, from a Parquet file or a folder of them."""
+    df = stream_files(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
     return df if not topics else df.where(F.col("topic").isin(*topics))
 
 

@@ -1,12 +1,13 @@
 """A keyed table on plain Parquet, merged by upsert and published atomically.
 
-Each merge writes a complete new version ``v=<n>`` next to the old ones and
-then replaces the small ``_CURRENT`` pointer with a rename, so readers see
-either the old or the new version, never a partial one. The version number
-is chosen by the caller (a batch id or scan number), so re-running a merge
-rewrites the same version. The winner per key is decided by data columns
-(``order``), which makes a merge idempotent and independent of how the input
-was cut into batches.
+Each merge writes a complete new snapshot ``v=<version>.<attempt>`` next to the
+old ones. It counts once Spark has written its success marker, the last file of
+a write, so readers see either the old or the new snapshot and always find one.
+The version number is chosen by the caller (a batch id or scan number).
+Re-running a merge makes another attempt at its version and leaves the files of
+the earlier one to those who still read them. The winner per key is decided by
+data columns (``order``), which makes a merge idempotent and independent of how
+the input was cut into batches.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkstream.operators.documents import latest_by_key
 
-POINTER = "_CURRENT"
-
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
@@ -27,59 +26,26 @@ class KeyedTable:
         self.keys = list(keys)
         self.order = list(order)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root.getFileSystem(conf), root
-
-    def current_version(self) -> int | None:
-        jvm, fs, root = self._fs()
-        pointer = jvm.org.apache.hadoop.fs.Path(root, POINTER)
-        if not fs.exists(pointer):
-            return None
-        stream = fs.open(pointer)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
-
-    def versions(self) -> list[int]:
-        """Committed versions (folders with Spark's success marker), ascending."""
-        jvm, fs, root = self._fs()
+    def _snapshots(self) -> dict[tuple[int, int], bool]:
+        """(version, attempt) of every snapshot folder, and whether it is complete."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
+            return {}
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return {tuple(map(int, name[2:].split("."))): fs.exists(path(f"{self.path}/{name}/_SUCCESS"))
+                for name in names if name.startswith("v=")}
 
-    def _publish(self, version: int) -> None:
-        jvm, fs, root = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(root, f".{POINTER}.{version}.tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(f"{version}\n", "utf-8"))
-        finally:
-            out.close()
-        target = jvm.org.apache.hadoop.fs.Path(root, POINTER)
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest snapshot (of the versions ``before`` the given one); None if there is none."""
+        complete = [at for at, done in self._snapshots().items() if done and (before is None or at[0] < before)]
+        return self.spark.read.parquet("{}/v={}.{}".format(self.path, *max(complete))) if complete else None
 
     def merge(self, updates: DataFrame, version: int) -> DataFrame:
         """Upsert ``updates`` (later ``order`` wins per key) and publish them as ``version``."""
-        older = [v for v in self.versions() if v < version]
-        current = self.spark.read.parquet(f"{self.path}/v={older[-1]}") if older else None
+        current = self.read(before=version)
         base = updates if current is None else current.unionByName(updates, allowMissingColumns=True)
-        merged = latest_by_key(base, self.keys, self.order)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self._publish(version)
+        attempt = 1 + max((n for v, n in self._snapshots() if v == version), default=0)
+        latest_by_key(base, self.keys, self.order).write.parquet(f"{self.path}/v={version}.{attempt}")
         return self.read()

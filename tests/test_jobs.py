@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inkstream import tables
 from inkstream.plans import documents, feeds, jobs
+from inkstream.streaming.keyed import KeyedTable
 
 
 def _rows(df, cols):
@@ -34,6 +35,20 @@ def test_keyed_table_is_idempotent_and_batch_independent(spark, sf001):
     assert _rows(again, cols) == _rows(articles.upsert_index(spark, sf001), cols)
 
 
+def test_keyed_table_publishes_whole_snapshots(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="inkstream-test-keyed-"), ["k"], ["at"])
+    assert table.read() is None
+    first = table.merge(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "k string, at int, v string"), 1)
+    table.merge(spark.createDataFrame([("a", 2, "new"), ("b", 0, "old")], "k string, at int, v string"), 2)
+    assert _rows(table.read(), ["k", "v"]) == [("a", "new"), ("b", "y")]
+    table.merge(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "k string, at int, v string"), 1)  # run again
+    assert _rows(first, ["k", "v"]) == [("a", "x"), ("b", "y")]  # readers of the first attempt keep their files
+    assert _rows(table.read(), ["k", "v"]) == [("a", "new"), ("b", "y")]
+    spark.range(1).write.parquet(f"{table.path}/v=3.1")
+    os.remove(f"{table.path}/v=3.1/_SUCCESS")  # as a merge that was cut off leaves it
+    assert _rows(table.read(), ["k", "v"]) == [("a", "new"), ("b", "y")]
+
+
 def test_index_scored_news_job_matches_query(spark, sf001):
     root = tempfile.mkdtemp(prefix="inkstream-test-index-")
     got = jobs.index_scored_news_job(spark, sf001, f"{root}/index", f"{root}/quarantine")

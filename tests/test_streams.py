@@ -1,8 +1,10 @@
 """Streaming jobs: restarts, several micro-batches, and agreement with the batch answer."""
 
 import hashlib
+import json
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -112,6 +114,31 @@ def test_mirror_catalog_equals_batch_replay(spark, sf001):
     assert _rows(got, cols) == _rows(batch, cols)
 
 
+def test_mirror_applies_scans_recorded_while_it_runs(spark):
+    folder, run = (tempfile.mkdtemp(prefix="inkstream-test-mirror-") for _ in range(2))
+
+    def record(scan, titles):
+        rows = [("catalog", scan, datetime(2024, 1, scan), json.dumps({"_id": {"$oid": k}, "title": t})) for k, t in titles.items()]
+        spark.createDataFrame(rows, "collection string, scan_id long, scanned_at timestamp, doc string").write.mode("append").parquet(f"{folder}/store_docs.parquet")
+
+    def titles():
+        return {r._id: r.title for r in streams.catalog_index(spark, run).read().collect()}
+
+    record(1, {"a": "one", "b": "two"})
+    query = streams.mirror_catalog_job(spark, folder, run, trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+        assert titles() == {"a": "one", "b": "two"}
+        record(2, {"a": "changed", "c": "three"})
+        query.processAllAvailable()
+        assert titles() == {"a": "changed", "b": "two", "c": "three"}
+    finally:
+        query.stop()
+    record(3, {"b": "later"})
+    streams.mirror_catalog_job(spark, folder, run, trigger_seconds=None)
+    assert titles() == {"a": "changed", "b": "later", "c": "three"}
+
+
 def test_append_mode_emits_closed_windows_only(spark, split_topic, sf001):
 
     from inkstream.operators import topics

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from inkstream.functions.json import is_object
+from inkstream.functions.json import decode_object, is_object
 from inkstream.functions.text import reduce_whitespace
 from inkstream.functions.time import parse_instant
 from inkstream.operators import feeds
@@ -49,3 +49,18 @@ def test_a_long_chain_is_one_component(spark):
     chain = spark.range(500).select(((F.col("id") * 7919) % 501).alias("src"), (((F.col("id") + 1) * 7919) % 501).alias("dst"))
     found = connected_components(chain.union(spark.createDataFrame([(900, 901), (950, 950), (None, 3)], "src long, dst long")))
     assert {(r.component, r.n) for r in found.groupBy("component").agg(F.count("*").alias("n")).collect()} == {(0, 501), (900, 2), (950, 1)}
+
+
+def test_numbers_keep_their_text(spark):
+    text = '{"a": 1.10, "b": "x 2.50, \\"3.0", "c": -0, "d": [1.50], "e": 2E3, "f": "[4.0]"}'
+    got = spark.createDataFrame([(text,)], "t string").select(decode_object("t", list("abcdef")).alias("v")).first().v
+    assert (got.a, got.b, got.c, got.e, got.f) == ("1.10", 'x 2.50, "3.0', "-0", "2E3", "[4.0]")
+    assert got.d.startswith("[1.5")
+
+
+def test_element_values_other_than_strings_are_null(spark):
+    body = '{"articles": [{"title": 5, "url": "u", "source": {"name": true, "id": "i"}}, "x", {"title": "t", "source": "s"}]}'
+    first, odd, last = spark.createDataFrame([(body,)], "body string").select(feeds.parsed_articles("body").alias("a")).first().a
+    assert (first.title, first.url, first.source.name, first.source.id) == (None, "u", None, "i")
+    assert odd is None or odd.title is None
+    assert (last.title, last.source.name) == ("t", None)
