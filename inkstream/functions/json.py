@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from inkstream.functions.text import col_of
 
-
 #: The next number of a JSON text, behind whole strings and other marks.
 NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 #: A member whose number may not come back as it was written.
