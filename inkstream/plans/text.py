@@ -223,17 +223,9 @@ def article_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of articles with a polar word and polar words per article, by publisher language."""
-    scorer = lexicon(spark, folder)
+    polar = sentiment._const_map(lexicon(spark, folder).polar)
     df = articles(spark, folder, fields=("sourceDomain", "content")).where(F.col("content").isNotNull())
-    if scorer.lexicon is not None:
-        polar = sentiment._const_map(scorer.lexicon.polar)
-        counted = df.select("sourceDomain", F.size(F.filter(sentiment_tokens("content"),
-                                                            lambda t: F.map_contains_key(polar, t))).alias("n"))
-    else:
-        words = scorer.table.where(F.col("kind") == "polar").select(F.col("word").alias("t"))
-        toks = df.select(*KEY, F.explode(sentiment_tokens("content")).alias("t"))
-        hits = toks.join(words, "t").groupBy(*KEY).agg(F.count("*").alias("n"))
-        counted = df.join(hits, list(KEY), "left").select("sourceDomain", F.coalesce("n", F.lit(0)).alias("n"))
+    counted = df.select("sourceDomain", F.size(F.filter(sentiment_tokens("content"), lambda t: F.map_contains_key(polar, t))).alias("n"))
     src = tables.read_table(spark, folder, tables.NEWS_SOURCES).select(F.col("domain").alias("sourceDomain"), "language")
     joined = counted.join(src, "sourceDomain", "left")
     return joined.groupBy(F.coalesce("language", F.lit("unknown")).alias("language")).agg(
