@@ -7,14 +7,16 @@ mutual information with the address, against the information that the address
 itself carries: at 1, the term occurs nowhere else. Terms above a threshold are
 generalised wherever they stand.
 
-Contexts of a term are told apart by the least hash of the words around it, so
-copies and edited copies of one document count as one context, and a term whose
-contexts are mostly the same one reveals nothing.
+Each context of a term counts once, however many copies of it there are. Two
+places are one context if the least hash of the words around them is the same,
+or if they are the same mention in copies of one text. An edited copy differs
+from the others in one of the two at most, unless it was edited in both.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstream.llm.words import ALNUM, LOWER, PAD, blocks, span_hashes, split_words, sums
+from inkstream.llm.words import ALNUM, LOWER, PAD, blocks, likeness, span_hashes, split_words, sums
+from inkstream.operators.graph import connected_components
 from inkstream.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -85,13 +88,19 @@ def characters(data: np.ndarray, start: int, end: int) -> np.ndarray:
 
 
 def contexts(docs: DataFrame) -> DataFrame:
-    """(entity, term, context) for each word near a personal span: hashes of the span's text, the word and its surroundings."""
+    """(entity, term, context, mention) for each word near a personal span.
+
+    They are hashes of the span's text, of the word and of its surroundings, and
+    one that the same mention of the entity has in copies of the text.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, bounds, words, hashes, spans in scan(batch.column(0)):
                 rows = []
+                alike = likeness(hashes, words.rows, len(bounds) - 1) if spans else []
                 for row, found in spans.items():
+                    mentions: Counter[int] = Counter()
                     low, high = np.searchsorted(words.rows, [row, row + 1])
                     begins = characters(data, bounds[row], bounds[row + 1])
                     starts = begins[words.starts[low:high] - bounds[row]]
@@ -100,11 +109,13 @@ def contexts(docs: DataFrame) -> DataFrame:
                         first, last = low + np.searchsorted(starts, [a, b])
                         near = np.concatenate([hashes[max(low, first - AROUND) : first], hashes[last : min(high, last + AROUND)]]).view(np.int64)
                         entity = hash_text(text[a:b].lower())
+                        mentions[entity] += 1
+                        mention = hash_text(f"{alike[row]} {mentions[entity]}")
                         for term in np.unique(near).tolist():
-                            rows.append((entity, term, int(min(near[near != term], default=0))))
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["entity", "term", "context"])
+                            rows.append((entity, term, int(min(near[near != term], default=0)), mention))
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], ["entity", "term", "context", "mention"])
 
-    return docs.select("text").mapInArrow(each, "entity long, term long, context long")
+    return docs.select("text").mapInArrow(each, "entity long, term long, context long, mention long")
 
 
 def hash_text(text: str) -> int:
@@ -146,13 +157,18 @@ def _in_blocks(terms: DataFrame, size: int) -> Iterator[np.ndarray]:
 def revealing_terms(docs: DataFrame, threshold: float = 0.9, least_contexts: int = 3, terms_at_once: int = 1_000_000) -> DataFrame:
     """(term, disclosure): hashes of words that reveal an entity, and the share of its information that they reveal.
 
-    A pair counts from ``least_contexts`` different contexts on, of which none
-    makes up more than half.
+    A pair counts from ``least_contexts`` different contexts on.
     """
     checkpoint_root(docs.sparkSession)
-    near = contexts(docs).groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    pairs = (near.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.max("n").alias("most"), F.sum("n").alias("together"))
-             .where((F.col("contexts") >= least_contexts) & (2 * F.col("most") <= F.col("together"))).checkpoint())
+    pair = ["entity", "term"]
+    near = contexts(docs).groupBy(*pair, "context", "mention").agg(F.count("*").alias("n")).checkpoint()
+    for kind in ("context", "mention"):  # a pair has no more contexts than values of either kind
+        enough = near.select(*pair, kind).distinct().groupBy(*pair).count().where(F.col("count") >= least_contexts)
+        near = near.join(enough.select(*pair), pair, "left_semi")
+    near = near.withColumn("id", F.xxhash64(F.lit("context"), *pair, "context")).checkpoint()
+    parts = connected_components(near.select(F.col("id").alias("src"), F.xxhash64(F.lit("mention"), *pair, "mention").alias("dst")))
+    pairs = (near.join(parts, "id").groupBy(*pair, "component").agg(F.sum("n").alias("n"))
+             .groupBy(*pair).agg(F.count("*").alias("contexts"), F.sum("n").alias("together")).where(F.col("contexts") >= least_contexts).checkpoint())
     found = docs.sparkSession.createDataFrame([], "term long, disclosure double")
     for terms in _in_blocks(pairs.select("term").distinct(), terms_at_once):
         counts = term_counts(docs, terms).checkpoint()
