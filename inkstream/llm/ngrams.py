@@ -1,9 +1,8 @@
 """Modified Kneser-Ney models of character n-grams, counted by Spark and kept in sorted arrays.
 
-Bytes fall into 32 classes: white space, digits, capitals, sentence marks,
-other ASCII signs, bytes beyond ASCII, and the letters a to z. An n-gram is the
-number that its classes spell in base 32, so a model of order 4 has 32^4 entries
-at most, however large the corpus is.
+Characters are UTF-16 code units, so that those of every script are told apart;
+the few beyond the first 65,536 take two. An n-gram of order 4 is the 64-bit
+number that its units spell.
 """
 
 from __future__ import annotations
@@ -16,16 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstream.llm.words import PAD, SPACES, blocks
+from inkstream.llm.words import PAD, blocks
 
-BITS = 5
-CLASS = np.full(256, 4, np.uint32)
-CLASS[list(SPACES)] = 0
-CLASS[48:58] = 1
-CLASS[65:91] = 2
-CLASS[list(b".,;:!?'\"-()")] = 3
-CLASS[128:] = 5
-CLASS[97:123] = np.arange(6, 32)
+BITS = 16
 
 
 class Order(NamedTuple):
@@ -39,41 +31,32 @@ class Order(NamedTuple):
 
 def grams(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that lie within one text, and each text's bounds in them."""
-    classes = CLASS[data[:-PAD]]
-    codes = np.zeros(max(0, len(classes) - order + 1), np.uint32)
+    body = data[:-PAD]
+    sizes = (body & 0xC0 != 0x80).astype(np.int64) + (body >= 0xF0)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+    units = np.frombuffer(body.tobytes().decode().encode("utf-16-le"), "<u2")
+    codes = np.zeros(max(0, len(units) - order + 1), np.uint64)
     for n in range(order):
-        codes = codes << np.uint32(BITS) | classes[n : n + len(codes)]
+        codes = codes << np.uint64(BITS) | units[n : n + len(codes)]
     inside = np.ones(len(codes), bool)
-    for n in range(1, order):  # n-grams that start within the last bytes of a text would run into the next one
+    for n in range(1, order):  # n-grams that start within the last units of a text would run into the next one
         ends = bounds[1:] - n
         inside[ends[(ends >= 0) & (ends < len(codes))]] = False
     before = np.concatenate([[0], np.cumsum(inside)])
     return codes[inside], before[np.minimum(bounds, len(codes))]
 
 
-def count_grams(docs: DataFrame, order: int = 4, held: int = 32) -> DataFrame:
-    """(lang, gram, n) over all whole texts; a null lang is a language of its own."""
+def count_grams(docs: DataFrame, order: int = 4) -> DataFrame:
+    """(lang, gram, n) over all whole texts, with the 64 bits of each n-gram as a long; a null lang is a language of its own."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str | None, np.ndarray] = {}
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for lang, n in counts.items():
-                found = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(n[found])], ["lang", "gram", "n"])
-            counts.clear()
-
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
             for lang in set(langs.tolist()):
                 texts = batch.column(1).filter(pa.array([x == lang for x in langs]))
-                for _, data, bounds in blocks(texts):
-                    if lang not in counts:
-                        if len(counts) == held:
-                            yield from rows()
-                        counts[lang] = np.zeros(1 << BITS * order, np.int64)
-                    counts[lang] += np.bincount(grams(data, bounds, order)[0], minlength=1 << BITS * order)
-        yield from rows()
+                for _, data, bounds in blocks(texts, 1 << 22):
+                    found, n = np.unique(grams(data, bounds, order)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(found)), pa.array(found.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
     return docs.select(F.col("lang").cast("string"), "text").mapInArrow(each, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
