@@ -12,7 +12,9 @@ to every executor; the rest find their counts through a join, in which no word
 is common enough to make a task slow.
 
 The weights are warmed up on a bounded number of windows. From there, every
-partition trains on its own part of the windows, and the results are averaged.
+partition trains on all windows of its texts, and the results are averaged. One
+training text in ``ASIDE`` is kept from the attention model; how much that model
+counts in the mixture is what makes these texts most probable.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from inkstream.llm.words import LOWER, blocks, mix, span_hashes, split_words
 from inkstream.session import checkpoint_root, run_folder
 
 SUBWORDS = 512
+ASIDE = 16
+SHARES = (0.0, 0.01, 0.02, 0.05, *(n / 10 for n in range(1, 10)), 0.95, 0.99)  # of the attention model, to choose from
 END = 0  # stands for the end of a text among word hashes
 SPACE_BYTES = b" \t\n\v\f\r"
 
@@ -73,22 +77,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(each, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def some_windows(batches: Iterator[pa.RecordBatch], path: str, one_in: int) -> Iterator[tuple]:
-    """Batches of 64 windows: every ``one_in``-th of each run of texts."""
+def all_windows(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple]:
+    """Batches of up to 64 windows, spread over each run of texts."""
     for batch in batches:
         for _, _, _, ids, bounds in encoded(batch.column(0), path):
             if len(ids):
                 inputs, targets, weight, _ = attention.windows(ids, bounds, SUBWORDS)
-                for n in range(0, len(inputs), 64 * one_in):
-                    some = slice(n, n + 64 * one_in, one_in)
+                step = -(-len(inputs) // 64)
+                for n in range(step):
+                    some = slice(n, None, step)
                     yield inputs[some], targets[some], weight[some]
 
 
-def fit(docs: DataFrame, path: str, one_in: int = 64, warm_texts: int = 2000, warm_steps: int = 400) -> dict[str, np.ndarray]:
+def fit(docs: DataFrame, path: str, warm_texts: int = 2000, warm_steps: int = 400) -> dict[str, np.ndarray]:
     """Weights trained on ``docs``: a start from up to ``warm_texts`` texts, then the average over all partitions."""
     context = docs.sparkSession.sparkContext
     sample = pa.RecordBatch.from_arrays([pa.array([row.text for row in docs.where("text != ''").select("text").limit(warm_texts).collect()], pa.string())], ["text"])
-    batches = list(some_windows(iter([sample]), path, 4))
+    batches = list(all_windows(iter([sample]), path))
     if not batches:
         return attention.start_weights(SUBWORDS)
     order = np.random.default_rng(5).integers(0, len(batches), warm_steps)
@@ -98,7 +103,7 @@ def fit(docs: DataFrame, path: str, one_in: int = 64, warm_texts: int = 2000, wa
         seen = [0]
 
         def counted() -> Iterator[tuple]:
-            for batch in some_windows(found, path, one_in):
+            for batch in all_windows(found, path):
                 seen[0] += len(batch[0])
                 yield batch
 
@@ -142,13 +147,38 @@ def word_scores(weights: dict, data: np.ndarray, bounds: np.ndarray, ids: np.nda
     return words, total - opening + after
 
 
-def score_documents(docs: DataFrame, learn: Column, path: str, common: float = 1e-5, mixed: float = 0.1) -> DataFrame:
+def attention_share(aside: DataFrame, counts: DataFrame, total: float, weights: dict, path: str) -> float:
+    """The one of ``SHARES`` under which the texts ``aside`` are most probable; 0.1 if they have no words.
+
+    Word counts are taken without those of ``aside``. Words are gathered by their
+    probability under the attention model to a hundredth of its log10.
+    """
+    shared = aside.sparkSession.sparkContext.broadcast(weights)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds, ids, id_bounds in encoded(batch.column(0), path):
+                words, lp = word_scores(shared.value, data, bounds, ids, id_bounds, path)
+                hashes = span_hashes(data, words.starts, words.ends).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.rint(100 * lp).astype(np.int64))], ["word", "lp"])
+
+    found = aside.select("text").mapInArrow(each, "word long, lp long").groupBy("word", "lp").agg(F.count("*").alias("times")).checkpoint()
+    own = found.groupBy("word").agg(F.sum("times").alias("own"))
+    left = total - (own.agg(F.sum("own")).first()[0] or 0)
+    p = (F.col("n") - F.col("own") + 0.5) / F.lit(left)
+    rows = found.join(own.join(counts, "word").select("word", p.alias("p")), "word")
+    attended = F.pow(F.lit(10.0), F.col("lp") / 100)
+    fits = rows.agg(*[F.sum(F.col("times") * F.log10((1 - share) * F.col("p") + share * attended + 1e-300)) for share in SHARES]).first()
+    return 0.1 if fits[0] is None else SHARES[int(np.argmax(fits))]
+
+
+def score_documents(docs: DataFrame, learn: Column, path: str, common: float = 1e-5) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     Rows for which ``learn`` is true are the training documents. ``base_score``
     is the log10 probability of the words from their counts plus one half, and
-    ``score`` mixes into each word's probability the share ``mixed`` of the
-    attention model's. ``path`` is a rank file that every executor can read. A
+    ``score`` mixes the attention model's into each word's probability, by the
+    share that suits training texts set aside. ``path`` is a rank file that every executor can read. A
     null text is empty: its end alone is scored. Repeated rows count each.
     """
     spark = docs.sparkSession
@@ -161,7 +191,10 @@ def score_documents(docs: DataFrame, learn: Column, path: str, common: float = 1
     total = n_train + 0.5 * (distinct + 1)
     often = (F.col("n") >= common * n_train) | (F.col("word") == END)
     frequent = sorted(counts.where(often).collect())  # at most 1 / common words can be so frequent
-    shared = spark.sparkContext.broadcast((np.array([row.word for row in frequent], np.int64), np.array([row.n for row in frequent], np.int64), fit(training, path)))
+    kept_aside = F.xxhash64("text") % ASIDE == 0
+    weights = fit(training.where(~kept_aside), path)
+    mixed = attention_share(training.where(kept_aside), counts, total, weights, path)
+    shared = spark.sparkContext.broadcast((np.array([row.word for row in frequent], np.int64), np.array([row.n for row in frequent], np.int64), weights))
     kind = f"word long, row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, attention double, base double, score double, known long, tokens long"
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
