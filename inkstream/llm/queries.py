@@ -1,13 +1,14 @@
-"""Runnable jobs over the tables ``documents``, ``pages`` and ``benchmark``, each a function of (spark, folder)."""
+"""Runnable jobs over the corpus tables, each a function of (spark, folder)."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm import decontamination, packing, quality, repeats, sanitising, scoring, sharding, simhash, token_counts, warc
+from inkstream.llm import credentials, decontamination, packing, quality, repeats, sanitising, scoring, sharding, simhash, token_counts, warc
 from inkstream.session import run_folder
 from inkstream.tables import read_table
 
@@ -57,18 +58,28 @@ def quoted_test_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.quoted_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Per document: the number of spans of each of ``kinds``, a digest of those and a list of all."""
+    def of(*some: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*some))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(_listed(of(*kinds)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data by kind, and where it and the terms that reveal it stand."""
-    found = sanitising.find_personal_data(read_table(spark, folder, "documents"))
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return _span_report(sanitising.find_personal_data(read_table(spark, folder, "documents")), sanitising.KINDS)
 
-    def of(*kinds: str) -> Column:
-        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
-    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in sanitising.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(of(*sanitising.KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's passwords, keys and tokens by kind, and where they stand."""
+    return _span_report(credentials.find_credentials(read_table(spark, folder, "documents")), credentials.BASE_KINDS)
 
 
 def recount_tokens(docs: DataFrame) -> DataFrame:
