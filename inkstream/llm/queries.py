@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm import credentials, decontamination, packing, quality, repeats, sanitising, scoring, sharding, simhash, token_counts, warc
+from inkstream.llm import credentials, decontamination, dialogue_repair, packing, quality, repeats, sanitising, scoring, sharding, simhash, token_counts, warc
+from inkstream.llm.digests import ordered_digests
 from inkstream.session import run_folder
 from inkstream.tables import read_table
 
@@ -101,3 +102,24 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     found = scoring.score_documents(read_table(spark, folder, "documents"), ~held_out, vocabulary_file())
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conversation of ``conversations`` (conv_id): the faults of its ``turns``, what their repair costs, its edits and a digest of the result.
+
+    Conversations without turns are sound and empty.
+    """
+    spark = turns.sparkSession
+    path = run_folder(spark, "conversations")
+    dialogue_repair.find_faults(turns).write.parquet(f"{path}/faults")
+    faults = spark.read.parquet(f"{path}/faults")
+    dialogue_repair.plan_repairs(faults).write.parquet(f"{path}/repairs")
+    repairs = spark.read.parquet(f"{path}/repairs")
+    gaps = F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_if("new_number"), F.lit(0))
+    counted = faults.groupBy("conv_id").agg(gaps.alias("gaps"), *[F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")],
+                                            F.count_if("misplaced").alias("illegal"))
+    lines = dialogue_repair.apply_repairs(faults, repairs).where("edit != 'D'").select("conv_id", "step", F.concat_ws(":", "role", "text").alias("line"))
+    found = (conversations.select("conv_id").distinct().join(counted, "conv_id", "left").join(repairs, "conv_id", "left")
+             .join(ordered_digests(lines, "conv_id", "step", "line", "\n"), "conv_id", "left"))
+    numbers = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select("conv_id", *numbers, F.coalesce("edits", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
