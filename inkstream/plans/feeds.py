@@ -246,12 +246,14 @@ def scrape_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                   .groupBy("host", "outcome").agg(F.count_distinct("url").alias("urls")))
 
 
-def page_content(spark: SparkSession, folder: str) -> DataFrame:
-    """Per url, the content its latest fetch yields and how it ended.
+def page_content(spark: SparkSession, folder: str, urls: DataFrame | None = None) -> DataFrame:
+    """Per url, or per url of ``urls`` alone, the content its latest fetch yields and how it ended.
 
     Each distinct page is parsed once, however many articles link to it.
     """
-    latest = feeds.latest_fetches(_pages(spark, folder)).select("url", "last.status", "last.html")
+    pages = _pages(spark, folder)
+    pages = pages if urls is None else pages.join(urls, "url", "left_semi")
+    latest = feeds.latest_fetches(pages).select("url", "last.status", "last.html")
     ok = (F.col("status") == 200) & F.col("html").isNotNull()
     parsed = latest.withColumn("b", F.when(ok, article_body("html")))
     content = F.when(ok, F.col("b.body")).otherwise(F.concat(F.lit(FAILED_FETCH), F.col("url"), F.lit(".")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inkstream import tables
 from inkstream.operators import documents as docs
 from inkstream.operators import feeds
-from inkstream.plans import documents, feeds as feed_plans
+from inkstream.plans import collected, documents, feeds as feed_plans
 from inkstream.plans.feeds import feed_elements
 from inkstream.session import run_folder
 from inkstream.sources.replay import round_stream
@@ -33,6 +33,17 @@ def _publish(df: DataFrame, topics, key_col, out: str, bootstrap_servers: str |
         message_rows(df, topics, value_fields, key_col).write.mode("overwrite").partitionBy("topic").parquet(out)
 
 
+def search_messages(rows: DataFrame) -> DataFrame:
+    """Value fields of search articles on the article topic."""
+    return rows.select(F.col("article_id").alias("articleID"), "title", "description", "content",
+                       F.col("published").alias("publishedDate"), "url", F.col("source").alias("sourceDomain"))
+
+
+def headline_messages(rows: DataFrame) -> DataFrame:
+    """Value fields of headline articles on the article topic."""
+    return rows.select(F.col("article_id").alias("articleID"), F.col("source").alias("sourceDomain"), "title", "url", "content")
+
+
 def quarantine_malformed(spark: SparkSession, folder: str, out: str, topic: str = tables.SEARCH_TOPIC,
                          required=("title", "content")) -> DataFrame:
     """Write records of ``topic`` that are malformed or lack required keys, with the reason."""
@@ -57,11 +68,8 @@ def ingest_search_job(spark: SparkSession, folder: str, out: str, bootstrap_serv
     el = feeds.explode_articles(stored, keep=("response_id", "request_id"))
     feeds.incomplete(el).select("response_id", "request_id", "position", F.to_json("a").alias("element")).write.mode(
         "overwrite").parquet(f"{out}/quarantine")
-    rows = feeds.normalize_search(feeds.complete(el), keep=("request_id", "response_id", "position"))
-    message = rows.select(F.col("article_id").alias("articleID"), "title", "description", "content",
-                          F.date_format("published_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("publishedDate"), "url",
-                          F.col("source").alias("sourceDomain"))
-    _publish(message, [ARTICLE_TOPIC], None, f"{out}/topic", bootstrap_servers)
+    rows = feeds.normalize_search(feeds.complete(el), keep=(F.col("a.pubDate").alias("published"),))  # the time goes out as it came in
+    _publish(search_messages(rows), [ARTICLE_TOPIC], None, f"{out}/topic", bootstrap_servers)
     return {k: f"{out}/{k}" for k in ("raw", "failures", "quarantine", "topic")}
 
 
@@ -75,12 +83,38 @@ def ingest_headline_job(spark: SparkSession, folder: str, out: str, bootstrap_se
     feeds.incomplete(el).select("response_id", "request_id", "position", F.to_json("a").alias("element")).write.mode(
         "overwrite").parquet(f"{out}/quarantine")
     rows = feed_plans.ingest_headline_articles(spark, folder)
-    message = rows.select(F.col("article_id").alias("articleID"), F.col("source").alias("sourceDomain"), "title",
-                          "url", "content")
-    _publish(message, [ARTICLE_TOPIC], None, f"{out}/topic", bootstrap_servers)
+    _publish(headline_messages(rows), [ARTICLE_TOPIC], None, f"{out}/topic", bootstrap_servers)
     return {k: f"{out}/{k}" for k in ("failures", "quarantine", "topic")}
 
 
+def republish_missing_job(spark: SparkSession, folder: str, sent: str, messages: DataFrame | None = None,
+                          bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish collected articles that the article topic lacks, in the shape their feed's messages have; returns them.
+
+    ``messages`` are the topic's records, by default the recorded ones. What
+    this job publishes is also appended to ``sent`` and counts as arrived, so a
+    second run publishes nothing, even before the topic has been recorded again.
+    """
+    spark.createDataFrame([], "key string, value string, topic string").write.mode("append").partitionBy("topic").parquet(sent)
+    earlier = spark.read.schema("key string, value string, topic string").parquet(sent).select(F.col("value").cast("binary"))
+    messages = tables.spread(tables.topic_messages(spark, folder, ARTICLE_TOPIC)) if messages is None else messages
+    path = run_folder(spark, "republish_missing")
+    collected.missing_articles(spark, folder, messages.select("value").union(earlier)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    for feed, shape in (("search", search_messages), ("headlines", headline_messages)):
+        message = shape(rows.where(F.col("feed") == feed))
+        if bootstrap_servers:
+            write_messages(message, [ARTICLE_TOPIC], bootstrap_servers=bootstrap_servers)
+        write_messages(message, [ARTICLE_TOPIC], path=sent)
+    return rows.drop("description", "published")
+
+
+def consolidate_articles_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the table with one record for each article url."""
+    collected.consolidate_articles(spark, folder).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def publish_keyed_headlines_job(spark: SparkSession, folder: str, out: str, topic: str = tables.HEADLINE_TOPIC,
                                 bootstrap_servers: str | None = None) -> str:
     """Publish headlines with scraped bodies to the keyed topic, keyed by publisher id."""

@@ -28,7 +28,7 @@ from inkstream.session import run_folder
 from inkstream.sources.messages import read_message_files, stream_files
 from inkstream.sources.replay import round_stream
 from inkstream.streaming.keyed import KeyedTable
-from inkstream.streaming.runner import run_available
+from inkstream.streaming.runner import run_available, run_job
 from inkstream.streaming.sinks import (BATCH_COLUMN, batch_writer, committed_batches, latest_rows, read_batches,
                                        topic_batch_writer, write_collection)
 
@@ -489,10 +489,7 @@ def mirror_catalog_job(spark: SparkSession, folder: str, run: str, trigger_secon
     def apply(batch: DataFrame, batch_id: int) -> None:
         index.merge(catalog_documents(parse_lines(batch)), batch_id)
 
-    writer = rows.writeStream.foreachBatch(apply)
-    if trigger_seconds is None:
-        return run_available(writer, f"{run}/checkpoint")
-    return writer.option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime=f"{trigger_seconds} seconds").start()
+    return run_job(rows.writeStream.foreachBatch(apply), f"{run}/checkpoint", trigger_seconds)
 
 
 def catalog_index(spark: SparkSession, run: str) -> KeyedTable:

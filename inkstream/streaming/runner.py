@@ -26,3 +26,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str, available_now: bool
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+def run_job(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int | None) -> StreamingQuery:
+    """Start a job that looks for new input every ``trigger_seconds``; without it, run to the end of the input and stop."""
+    if trigger_seconds is None:
+        return run_available(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=f"{trigger_seconds} seconds").start()

@@ -102,6 +102,16 @@ def write_collection(batch: DataFrame, batch_id: int, target: str, **options: st
         w.save()
 
 
+def search_index_options(id_col: str, **options: str) -> dict[str, str]:
+    """Connector options for writing whole documents under the id in ``id_col``."""
+    return {"es.mapping.id": id_col, "es.write.operation": "index", **options}
+
+
+def write_search_index(docs: DataFrame, index: str, id_col: str, **options: str) -> None:
+    """Write documents to a live search index, each replacing the one with its id (needs the search engine's Spark connector)."""
+    docs.write.format("org.elasticsearch.spark.sql").options(**search_index_options(id_col, **options)).mode("append").save(index)
+
+
 def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Compact a changelog: the latest row per key by ``order``."""
     order_cols = [c if isinstance(c, str) else c for c in order]
