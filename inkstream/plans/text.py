@@ -100,40 +100,48 @@ ERROR_BODIES = ("Article body not found.",)
 FAILED_PREFIX = "Failed to retrieve article from "
 
 
-def _near_duplicate_sets(spark, folder, num_hashes=10, num_bands=5, threshold=0.5):
-    """Records keyed by word set, and verified edges between distinct word sets.
+def near_duplicate_sets(spark, folder, num_hashes=10, num_bands=5, threshold=0.5, keep=()):
+    """Article records with the ``set_id`` of their word set, and verified edges between distinct word sets.
 
-    Identical word sets are collapsed first, so signatures are computed once
-    per distinct text and candidate pairs are formed between distinct sets
-    only. Error sentences, empty texts and the content fill value never pair.
+    ``keep`` names further fields of the messages. Identical word sets are
+    collapsed first, so signatures are computed once per distinct text and
+    candidate pairs are formed between distinct sets only. Error sentences, empty
+    texts and the content fill value never pair: their ``set_id`` is null.
     """
     checkpoint_root(spark)
-    df = articles(spark, folder, fields=("content",))
+    df = articles(spark, folder, fields=("content", *(name for name in keep if name != "timestamp")))
     ok = (F.col("content").isNotNull() & ~F.col("content").isin(*ERROR_BODIES)
           & ~F.col("content").startswith(FAILED_PREFIX))
-    recs = df.where(ok).select(*KEY, word_set("content").alias("words")).where(F.size("words") > 0)
-    recs = recs.withColumn("set_id", lsh.set_key("words")).checkpoint()
+    recs = df.select(*KEY, *keep, F.when(ok, word_set("content")).alias("words"))
+    recs = recs.withColumn("set_id", F.when(F.size("words") > 0, lsh.set_key("words"))).checkpoint()
     # Records are decoded once (checkpointed); membership and the distinct
     # sets with their band buckets are both derived from that copy.
-    members = recs.select(*KEY, "set_id")
+    members = recs.drop("words")
     # The signature is CPU-heavy: hash-partition the dedupe by set_id with an
     # explicit partition count so adaptive coalescing cannot fold it into a
     # few tasks; the aggregation reuses this partitioning (one shuffle).
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sets = (recs.repartition(width, "set_id").groupBy("set_id").agg(F.first("words").alias("words"))
-                .withColumn("bands", lsh.band_buckets(lsh.minhash_signature("words", num_hashes), num_hashes, num_bands))
-                .checkpoint())
+    texts = recs.where(F.col("set_id").isNotNull())
+    sets = (texts.repartition(width, "set_id").groupBy("set_id").agg(F.first("words").alias("words"))
+                 .withColumn("bands", lsh.band_buckets(lsh.minhash_signature("words", num_hashes), num_hashes, num_bands))
+                 .checkpoint())
     edges = lsh.similar_set_pairs(sets, threshold)
     return members, edges
 
 
+def _linked_texts(spark, folder):
+    """``near_duplicate_sets`` without the records that cannot pair."""
+    members, edges = near_duplicate_sets(spark, folder)
+    return members.where(F.col("set_id").isNotNull()), edges
+
+
 def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of article records sharing a band bucket with word-set Jaccard of at least 0.5.
 
     Copies of one word set pair with each other at 1.0; pairs of distinct
     sets are expanded to their member records.
     """
-    members, edges = _near_duplicate_sets(spark, folder)
+    members, edges = _linked_texts(spark, folder)
     m1 = members.select(F.col("set_id").alias("s1"), F.col("partition").alias("p1"), F.col("offset").alias("o1"))
     m2 = members.select(F.col("set_id").alias("s2"), F.col("partition").alias("p2"), F.col("offset").alias("o2"))
     across = edges.join(m1, "s1").join(m2, "s2").select("p1", "o1", "p2", "o2", "jaccard")
@@ -157,7 +165,7 @@ def story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     Components are found on the graph of distinct word sets, as copies of a
     set are always linked.
     """
-    members, edges = _near_duplicate_sets(spark, folder)
+    members, edges = _linked_texts(spark, folder)
     parts = connected_components(edges.select(F.col("s1").alias("src"), F.col("s2").alias("dst")))
     sets = members.groupBy("set_id").agg(F.min(F.struct("partition", "offset")).alias("first"), F.count("*").alias("n"))
     named = (sets.join(parts.withColumnRenamed("id", "set_id"), "set_id", "left")
