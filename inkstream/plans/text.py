@@ -7,7 +7,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkstream import tables
@@ -100,6 +100,11 @@ ERROR_BODIES = ("Article body not found.",)
 FAILED_PREFIX = "Failed to retrieve article from "
 
 
+def is_article_text(content: str) -> Column:
+    """Whether a content is there and is no sentence that stands for a missing body."""
+    return F.col(content).isNotNull() & ~F.col(content).isin(*ERROR_BODIES) & ~F.col(content).startswith(FAILED_PREFIX)
+
+
 def near_duplicate_sets(spark, folder, num_hashes=10, num_bands=5, threshold=0.5, keep=()):
     """Article records with the ``set_id`` of their word set, and verified edges between distinct word sets.
 
@@ -110,9 +115,7 @@ def near_duplicate_sets(spark, folder, num_hashes=10, num_bands=5, threshold=0.5
     """
     checkpoint_root(spark)
     df = articles(spark, folder, fields=("content", *(name for name in keep if name != "timestamp")))
-    ok = (F.col("content").isNotNull() & ~F.col("content").isin(*ERROR_BODIES)
-          & ~F.col("content").startswith(FAILED_PREFIX))
-    recs = df.select(*KEY, *keep, F.when(ok, word_set("content")).alias("words"))
+    recs = df.select(*KEY, *keep, F.when(is_article_text("content"), word_set("content")).alias("words"))
     recs = recs.withColumn("set_id", F.when(F.size("words") > 0, lsh.set_key("words"))).checkpoint()
     # Records are decoded once (checkpointed); membership and the distinct
     # sets with their band buckets are both derived from that copy.
