@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ def string_struct(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
 
+def _wrapped(text: Column) -> Column:
+    """Variant of an object that holds the text's value as ``v``; null if the text is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+
+
 def is_object(text: str | Column) -> Column:
     """Whether the whole text is one JSON object.
 
@@ -28,8 +35,17 @@ def is_object(text: str | Column) -> Column:
     """
     t = col_of(text)
     in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    return F.coalesce(t.rlike(r"^[ \t\r\n]*\{") & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
+    return F.coalesce(t.rlike(r"^[ \t\r\n]*\{") & in_array.isNotNull() & _wrapped(t).isNotNull(), F.lit(False))
+
+
+def member(text: str | Column, name: str, kind: str = "variant") -> Column:
+    """A value of the JSON object ``text``, read from the parse that ``is_object`` makes as well."""
+    return F.try_variant_get(_wrapped(col_of(text)), f'$.v["{name}"]', kind)
+
+
+def string_of(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def object_keys(text: str | Column) -> Column:
@@ -50,4 +66,8 @@ def decode_object(text: str | Column, fields: Sequence[str]) -> Column:
     exact = F.struct(*[F.when(plain[f].rlike(r"^[\[{]"), plain[f]).otherwise(quoted[f]).alias(f) for f in fields])
     parsed = F.when(t.rlike(REWRITTEN), exact).otherwise(plain)
     nulls = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
-    return F.when(is_object(t), parsed).otherwise(nulls)
+    # Most values are strings, which the check's own parse holds as they are.
+    kinds = [F.coalesce(F.schema_of_variant(member(t, f)), F.lit("VOID")) for f in fields]
+    strings = F.struct(*[member(t, f, "string").alias(f) for f in fields])
+    only_strings = reduce(and_, (kind.isin("STRING", "VOID") for kind in kinds))
+    return F.when(~is_object(t) | t.isNull(), nulls).when(only_strings, strings).otherwise(parsed)

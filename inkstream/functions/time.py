@@ -34,7 +34,7 @@ def utc_local_text(micros: str | Column) -> Column:
     return F.when(frac == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(frac.cast("string"), 6, "0")))
 
 
-ISO_ZONED = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_ZONED = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_instant(text: str | Column) -> Column:
@@ -58,6 +58,6 @@ def parse_instant(text: str | Column) -> Column:
     rfc_utc = F.try_to_timestamp(
         F.concat(F.regexp_replace(F.regexp_replace(t, "^[A-Za-z]{3}, ", ""), " GMT$", ""), F.lit(" +0000")),
         F.lit("d MMM yyyy HH:mm:ss Z"))
-    is_rfc = t.rlike("^[A-Za-z]{3}, \\d{1,2} [A-Za-z]{3} \\d{4} \\d{2}:\\d{2}:\\d{2} GMT$")
-    is_iso_local = t.rlike("^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$")
+    is_rfc = t.rlike("^[A-Za-z]{3}, \\d{1,2} [A-Za-z]{3} \\d{4} \\d{2}:\\d{2}:\\d{2} GMT\\z")
+    is_iso_local = t.rlike("^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?\\z")
     return F.when(is_rfc, rfc_utc).otherwise(parse_iso_instant(F.when(is_iso_local, local).otherwise(t)))

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from inkstream.functions.text import col_of
 from inkstream.functions.time import utc_local_text
+from inkstream.session import ship_code
+
+ship_code()
 
 INGEST_FLAGS = ("extract_binary_content", "reduce_whitespace", "run_ml_inference")
 
@@ -60,12 +67,20 @@ def ext_int(v: Column) -> Column:
     return F.try_variant_get(v, '$["$numberInt"]', "string").try_cast("bigint")
 
 
-def normalized_field(v: Column) -> Column:
+def plain_number(number: Column) -> Column:
+    """A double as text in its shortest decimal form, without an exponent where 38 digits suffice."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    same = digits.try_cast("double") == number
+    return F.when(text.contains("E") & F.coalesce(same, F.lit(False)), digits).otherwise(text)
+
+
+def normalized_field(v: Column, source: Column) -> Column:
     """Unwrap one top-level value: struct of ``kind`` and ``value`` text.
 
     The first matching rule wins: ``$oid`` (string), ``$date.$numberLong``
     (string), ``$numberInt`` (long), ``$numberDouble`` (double); anything else
-    passes through as compact JSON (kind ``json``).
+    passes through as its ``source`` text (kind ``json``).
     """
     oid = F.try_variant_get(v, '$["$oid"]', "string")
     date_text = ext_date_text(v)
@@ -73,15 +88,38 @@ def normalized_field(v: Column) -> Column:
     dbl = F.try_variant_get(v, '$["$numberDouble"]', "string").try_cast("double")
     kind = (F.when(oid.isNotNull(), "string").when(date_text.isNotNull(), "string")
              .when(as_int.isNotNull(), "long").when(dbl.isNotNull(), "double").otherwise("json"))
-    value = (F.when(oid.isNotNull(), oid).when(date_text.isNotNull(), date_text)
-              .when(as_int.isNotNull(), as_int.cast("string")).when(dbl.isNotNull(), dbl.cast("string"))
-              .otherwise(F.to_json(v)))
+    value = F.coalesce(oid, date_text, as_int.cast("string"), plain_number(dbl), source)
     return F.struct(kind.alias("kind"), value.alias("value"))
 
 
-def top_level_fields(v: Column) -> Column:
-    """A map of field name to value of a JSON object variant; null otherwise."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
+def normalized_text(v: Column) -> Column:
+    """A value as text after normalisation; a JSON string is taken as it is, and null stays null."""
+    kind = F.schema_of_variant(v)
+    return F.when(kind == "STRING", v.cast("string")).when(kind != "VOID", normalized_field(v, F.to_json(v))["value"])
+
+
+STRINGS_AND_SPACES = re.compile(r'("(?:[^"\\]|\\.)*+")|[ \t\r\n]+')
+
+
+def member_texts(doc: str) -> dict[str, str]:
+    """The source text of each member of a JSON object, without white space around its marks; nothing for other texts."""
+    text, found, at = STRINGS_AND_SPACES.sub(r"\1", doc), {}, 1
+    read = json.JSONDecoder().raw_decode
+    try:
+        while text[at] != "}":
+            name, colon = read(text, at)
+            _, end = read(text, colon + 1)
+            found[name] = text[colon + 1 : end]
+            at = end + (text[end] == ",")
+    except (ValueError, IndexError, RecursionError):
+        return {}
+    return found
+
+
+@F.pandas_udf(MapType(StringType(), StringType()))
+def top_level_texts(docs: pd.Series) -> pd.Series:
+    """``member_texts`` of each document: values come back exactly as they were written."""
+    return docs.map(member_texts)
 
 
 def apply_changes(index: DataFrame, changes: DataFrame, documents: DataFrame, key: str = "oid") -> DataFrame:

@@ -1,9 +1,8 @@
 """Feed responses: usable bodies, article elements and their normalisation.
 
 A response is usable when its status is 200 and its body is a JSON object
-whose ``articles`` value is an array. Bodies are parsed once with a fixed
-schema that covers both the search and the headline feed, so the parser skips
-every field it does not need.
+whose ``articles`` value is an array. Elements of the search and the headline
+feed are read with the same fields.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkstream.functions.hashing import url_key
-from inkstream.functions.json import is_object
+from inkstream.functions.json import is_object, member, string_of
 from inkstream.functions.time import parse_instant, parse_iso_instant
 
 # Source name recorded when an article carries no publisher.
@@ -22,25 +21,22 @@ NOT_AVAILABLE = "N/A"
 
 SOURCE_FIELDS = ("id", "name", "domain")
 ELEMENT_FIELDS = ("articleId", "title", "description", "content", "pubDate", "publishedAt", "url")
-ELEMENT_SCHEMA = (f"struct<source: struct<{', '.join(f'{name}: variant' for name in SOURCE_FIELDS)}>, "
-                  f"{', '.join(f'{name}: variant' for name in ELEMENT_FIELDS)}>")
-BODY_SCHEMA = "articles array<string>"
 
 
 def parsed_articles(body: str | Column) -> Column:
-    """The ``articles`` array of a JSON object body; null when there is none."""
+    """The ``articles`` array of a JSON object body; null when there is none.
+
+    Fields are the texts of JSON strings, null for any other value. An element
+    that is no object has none.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    elements = F.from_json(b, BODY_SCHEMA)["articles"]
-    # Each element is read on its own, so that an odd one does not cost the others.
-    read = F.transform(elements, lambda e: F.from_json(e, ELEMENT_SCHEMA))
-    return F.when(is_object(b), F.transform(read, lambda e: F.struct(
-        F.struct(*[_string(e["source"][name]).alias(name) for name in SOURCE_FIELDS]).alias("source"),
-        *[_string(e[name]).alias(name) for name in ELEMENT_FIELDS])))
 
+    def text(element: Column, path: str) -> Column:
+        return string_of(F.try_variant_get(element, f"$.{path}", "variant"))
 
-def _string(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(is_object(b), F.transform(member(b, "articles", "array<variant>"), lambda e: F.struct(
+        F.struct(*[text(e, f"source.{name}").alias(name) for name in SOURCE_FIELDS]).alias("source"),
+        *[text(e, name).alias(name) for name in ELEMENT_FIELDS])))
 
 
 def usable_flag(status: str = "status", body: str = "body") -> Column:

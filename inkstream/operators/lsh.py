@@ -8,21 +8,58 @@ bucket with probability J^w for band width w.
 
 from __future__ import annotations
 
+from hashlib import sha256
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from inkstream.functions.text import col_of, word_set
+from inkstream.session import ship_code
+
+ship_code()
+
+
+def _ranked_digests(words: list[str], i: int) -> tuple[np.ndarray, list[str]]:
+    """The place of each word among the SHA-256 digests of ``word_i`` in order, and those digests."""
+    end = f"_{i}".encode()
+    digests = [sha256(word.encode() + end).hexdigest() for word in words]
+    order = sorted(range(len(words)), key=digests.__getitem__)
+    places = np.empty(len(words), np.int64)
+    places[order] = np.arange(len(words))
+    return places, [digests[n] for n in order]
+
+
+def word_signatures(sets: pa.Array, num_hashes: int) -> pa.Array:
+    """The signature of each list of words. Every distinct word is hashed once, however many lists hold it."""
+    sizes = pc.fill_null(pc.list_value_length(sets), 0).to_numpy(zero_copy_only=False)
+    words = pc.list_flatten(sets).dictionary_encode()
+    filled = np.flatnonzero(sizes)
+    starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]]).astype(np.int64)
+    found = np.empty((len(filled), num_hashes), object)
+    for i in range(num_hashes if len(filled) else 0):
+        places, digests = _ranked_digests(words.dictionary.to_pylist(), i)
+        found[:, i] = [digests[n] for n in np.minimum.reduceat(places[words.indices.to_numpy()], starts)]
+    out: list[list[str] | None] = [None if null else [] for null in sets.is_null().to_pylist()]
+    for row, signature in zip(filled.tolist(), found.tolist()):
+        out[row] = signature
+    return pa.array(out, pa.list_(pa.string()))
 
 
 def minhash_signature(words: str | Column, num_hashes: int = 10) -> Column:
-    """Array of ``num_hashes`` least SHA-256 digests; [] for no words, null for null."""
-    w = col_of(words)
+    """Array of ``num_hashes`` least SHA-256 digests; [] for no words, null for null.
 
-    def element(i: Column) -> Column:
-        return F.array_min(F.transform(w, lambda word: F.sha2(F.concat(word, F.lit("_"), i.cast("string")), 256)))
+    Computed a batch of rows at a time: texts share most of their words, so this
+    takes a small part of the hashing that an expression per row would do.
+    """
+    def signatures(sets: pa.Array) -> pa.Array:
+        return word_signatures(sets, num_hashes)
 
-    sig = F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)), element)
-    return F.when(w.isNull(), F.lit(None)).when(F.size(w) == 0, F.array().cast("array<string>")).otherwise(sig)
+    return F.arrow_udf(signatures, ArrayType(StringType()))(col_of(words))
 
 
 def text_signature(text: str | Column, num_hashes: int = 10) -> Column:
@@ -59,6 +96,25 @@ def set_key(words: str | Column) -> Column:
     return F.sha2(F.array_join(F.array_sort(col_of(words)), " "), 256)
 
 
+BITS = 1024
+
+
+def parity_bits(words: str | Column) -> Column:
+    """Sixteen longs in which each word of a set flips one of 1,024 bits.
+
+    Two sets differ in at least as many words as these bits, so most unlike pairs
+    are told apart without reading their words.
+    """
+    def flipped(sets: pa.Array) -> pa.Array:
+        words = pc.list_flatten(sets).dictionary_encode()
+        places = np.array([crc32(word.encode()) % BITS for word in words.dictionary.to_pylist()], np.int64)
+        rows = pc.list_parent_indices(sets).to_numpy()
+        flips = np.bincount(rows * BITS + places[words.indices.to_numpy()], minlength=len(sets) * BITS) if len(rows) else np.zeros(len(sets) * BITS, np.int64)
+        return pa.array(list(np.packbits((flips % 2).astype(bool)).view(np.int64).reshape(len(sets), BITS // 64)), pa.list_(pa.int64()))
+
+    return F.arrow_udf(flipped, ArrayType(LongType()))(col_of(words))
+
+
 def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "set_id", words_col: str = "words",
                       bands_col: str = "bands") -> DataFrame:
     """Pairs of distinct word sets with Jaccard >= ``threshold`` that share a band bucket.
@@ -71,8 +127,9 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "se
     words behind it can be shared as well (Xiao et al. 2008). Candidates are an
     equi-join on (band, bucket, prefix word), so a pair is considered only if it
     shares a bucket and a prefix word: a hot band bucket never turns into all
-    pairs of its members. The join carries a hash of that key, and every
-    candidate is then verified with its buckets and the exact Jaccard similarity.
+    pairs of its members. The join carries a hash of that key. Candidates whose
+    ``parity_bits`` differ too much are dropped, and every other one is verified
+    with its buckets and the exact Jaccard similarity.
     """
     tokens = sets.select(F.col(id_col).alias("sid"), F.size(words_col).alias("n"), F.explode(words_col).alias("w"))
     freq = tokens.groupBy("w").agg(F.count("*").alias("f"))
@@ -92,6 +149,11 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "se
     # explicit number of partitions so adaptive coalescing cannot merge them.
     cand = (a.join(b, cond).select(F.col("a.sid").alias("s1"), F.col("b.sid").alias("s2"))
              .repartition(width, "s1", "s2").distinct())
+    bits = sets.select(F.col(id_col).alias("sid"), F.size(words_col).alias("n"), parity_bits(words_col).alias("bits"))
+    one, other = (bits.select(F.col("sid").alias(f"s{i}"), F.col("n").alias(f"n{i}"), F.col("bits").alias(f"p{i}")) for i in (1, 2))
+    differing = F.aggregate(F.zip_with("p1", "p2", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    # Jaccard >= t leaves at most (1 - t) / (1 + t) of both sizes for words that only one set has.
+    cand = cand.join(one, "s1").join(other, "s2").where(differing * F.lit(1 + threshold) <= (F.col("n1") + F.col("n2")) * F.lit(1 - threshold) + 1e-6).select("s1", "s2")
     left = sets.select(F.col(id_col).alias("s1"), F.col(words_col).alias("w1"), F.col(bands_col).alias("b1"))
     right = sets.select(F.col(id_col).alias("s2"), F.col(words_col).alias("w2"), F.col(bands_col).alias("b2"))
     scored = cand.join(left, "s1").join(right, "s2").where(F.arrays_overlap("b1", "b2"))

@@ -350,41 +350,61 @@ def running_reservoir_stream(spark: SparkSession, folder: str, k: int = 15) -> D
     return decode_messages(last, ("articleID", "title"), key_col=None)
 
 
-SLOT_STATE = "slot int, seq bigint, partition int, offset bigint, value binary, arrivals bigint"
+WAITING_STATE = "partition int, offset bigint, timestamp timestamp, value binary"
+SLOT_STATE = "seq bigint, partition int, offset bigint, value binary"
 
 
-def recency_reservoir_job(stream: DataFrame, run: str, k: int = 100, seed: int = 42):
+def _numbered(waiting: DataFrame, seen: int) -> DataFrame:
+    """Arrivals numbered from ``seen`` in (timestamp, partition, offset) order."""
+    ranked = sampling.arrival_rank(waiting, "timestamp", ["partition", "offset"], out="rank")
+    return ranked.select((F.col("rank") + F.lit(seen)).cast("bigint").alias("seq"), "partition", "offset", "value")
+
+
+def recency_reservoir_job(stream: DataFrame, run: str, k: int = 100, seed: int = 42, delay: str = WATERMARK, trigger_seconds: int | None = None):
     """Recency reservoir of ``k`` slots kept across micro-batches.
 
-    Arrivals are numbered in (timestamp, partition, offset) order continuing
-    from the previous batch's count; every arrival writes its slot and the
-    last writer wins. State is the ``k`` slots plus the arrival count.
+    An arrival's number is its rank by (timestamp, partition, offset) in the
+    whole topic, so it is settled only when no earlier record can come any more:
+    records wait until the stream is ``delay`` past them. Every settled arrival
+    writes its slot and the last writer wins. State is the ``k`` slots, the number
+    of settled arrivals and the records that wait. Records that are later than
+    ``delay`` are numbered when they arrive. With ``trigger_seconds`` the job keeps
+    running.
     """
     spark = stream.sparkSession
-    state = f"{run}/slots"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_snapshot(spark, state, batch_id, SLOT_STATE)
-        seen = prev.select(F.max("arrivals")).first()[0] or 0
-        ranked = sampling.arrival_rank(batch.select("partition", "offset", "timestamp", "value"), "timestamp",
-                                       ["partition", "offset"], out="rank")
-        numbered = ranked.select((F.col("rank") + F.lit(seen)).alias("seq"), "partition", "offset", "value")
-        slots = sampling.recency_reservoir(numbered, "seq", k, seed)
-        added = batch.count()
-        merged = sampling.recency_reservoir(prev.drop("arrivals", "slot").unionByName(slots.drop("slot")), "seq", k, seed)
-        merged.withColumn("arrivals", F.lit(seen + added).cast("bigint")).write.mode("overwrite").parquet(
-            f"{state}/batch_id={batch_id}")
+        waiting = _previous_snapshot(spark, f"{run}/waiting", batch_id, WAITING_STATE).unionByName(
+            batch.select("partition", "offset", "timestamp", "value")).persist()
+        slots = _previous_snapshot(spark, f"{run}/slots", batch_id, SLOT_STATE + ", settled bigint")
+        try:
+            seen = slots.select(F.max("settled")).first()[0] or 0
+            end = waiting.select(F.max("timestamp")).first()[0]
+            over = F.col("timestamp") < F.lit(end) - F.expr(f"INTERVAL {delay}")
+            settled = waiting.where(over)
+            merged = sampling.recency_reservoir(slots.drop("settled").unionByName(_numbered(settled, seen)), "seq", k, seed)
+            waiting.where(~over).write.mode("overwrite").parquet(f"{run}/waiting/batch_id={batch_id}")
+            merged.drop("slot").withColumn("settled", F.lit(seen + settled.count()).cast("bigint")).write.mode("overwrite").parquet(
+                f"{run}/slots/batch_id={batch_id}")
+        finally:
+            waiting.unpersist()
 
-    return run_available(stream.writeStream.foreachBatch(merge), f"{run}/checkpoint")
+    return run_job(stream.writeStream.foreachBatch(merge), f"{run}/checkpoint", trigger_seconds)
+
+
+def current_recency_reservoir(spark: SparkSession, run: str, k: int = 100, seed: int = 42) -> DataFrame:
+    """The reservoir as it stands, records that still wait included."""
+    slots = _previous_snapshot(spark, f"{run}/slots", 1 << 30, SLOT_STATE + ", settled bigint")
+    seen = slots.select(F.max("settled")).first()[0] or 0
+    waiting = _numbered(_previous_snapshot(spark, f"{run}/waiting", 1 << 30, WAITING_STATE), seen)
+    return sampling.recency_reservoir(slots.drop("settled").unionByName(waiting), "seq", k, seed)
 
 
 def recency_reservoir_stream(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The 100-slot recency reservoir of the keyed headline topic after all of it arrived."""
     run = run_folder(spark, "recency_reservoir_stream")
     recency_reservoir_job(topic_stream(spark, folder, (tables.HEADLINE_TOPIC,)), run, k)
-    last = _previous_snapshot(spark, f"{run}/slots", 1 << 30, SLOT_STATE)
-    decoded = decode_messages(last, ("id", "headline"), key_col=None, keep=("slot", "seq", "partition", "offset"))
-    return decoded
+    return decode_messages(current_recency_reservoir(spark, run, k), ("id", "headline"), key_col=None, keep=("slot", "seq", "partition", "offset"))
 
 
 # --- similarity buckets and projections ---------------------------------------

@@ -60,9 +60,8 @@ def test_extended_json_unwrapping(spark):
            "old": {"$date": {"$numberLong": "-1000"}}, "i": {"$numberInt": "7"}, "l": {"$numberLong": "7"},
            "f": {"$numberDouble": "0.5"}, "s": "x", "n": {"a": {"$oid": "c"}}}
     df = spark.createDataFrame([(json.dumps(doc),)], "doc string")
-    v = docs.parse_doc("doc")
-    out = df.select(F.explode(docs.top_level_fields(v)).alias("field", "fv")).select(
-        "field", docs.normalized_field(F.col("fv")).alias("n"))
+    out = df.select(F.explode(docs.top_level_texts("doc")).alias("field", "t")).select(
+        "field", docs.normalized_field(F.try_parse_json("t"), F.col("t")).alias("n"))
     got = {r.field: (r.n.kind, r.n.value) for r in out.collect()}
     assert got["_id"] == ("string", "ab")
     assert got["d"] == ("string", "2024-05-01T00:00:00.123000")

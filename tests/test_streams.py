@@ -21,11 +21,9 @@ def _rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
-@pytest.fixture(scope="module")
-def split_topic(sf001):
-    """The topic table cut into four files in timestamp order, oldest file first."""
+def _cut(table):
+    """The rows in four files that a stream reads one after the other."""
     folder = tempfile.mkdtemp(prefix="inkstream-test-topic-")
-    table = pq.read_table(os.path.join(sf001, "topic_messages.parquet")).sort_by("timestamp")
     step = (table.num_rows + 3) // 4
     for i in range(4):
         path = os.path.join(folder, f"part-{i}.parquet")
@@ -34,6 +32,22 @@ def split_topic(sf001):
     return folder
 
 
+@pytest.fixture(scope="module")
+def split_topic(sf001):
+    """The topic table cut into four files in timestamp order, oldest file first."""
+    return _cut(pq.read_table(os.path.join(sf001, "topic_messages.parquet")).sort_by("timestamp"))
+
+
+@pytest.fixture(scope="module")
+def late_topic(sf001):
+    """The same in order of arrival, so that late records come in a later file than their neighbours in time."""
+    table = pq.read_table(os.path.join(sf001, "topic_messages.parquet")).sort_by([("topic", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    rows = table.select(["topic", "partition", "timestamp"]).to_pandas()
+    arrived = rows.groupby(["topic", "partition"]).timestamp.cummax().sort_values(kind="stable")
+    assert not rows.timestamp[arrived.index].is_monotonic_increasing
+    return _cut(table.take(arrived.index.to_numpy()))
+
+
 def test_write_json_stream_restarts_without_duplicates(spark, sf001):
     run = tempfile.mkdtemp(prefix="inkstream-test-json-")
     first = streams.write_json_stream(spark, sf001, run=run).count()
@@ -64,13 +78,12 @@ def test_running_reservoir_ignores_batch_boundaries(spark, split_topic, sf001):
     assert _rows(last, ["partition", "offset"]) == _rows(expected, ["partition", "offset"])
 
 
-def test_recency_reservoir_across_batches_matches_loop(spark, split_topic, sf001):
+def test_recency_reservoir_across_batches_matches_loop(spark, late_topic, sf001):
     run = tempfile.mkdtemp(prefix="inkstream-test-rec-")
-    stream = read_message_files(spark, split_topic, topics=[tables.HEADLINE_TOPIC], max_files_per_trigger=1)
+    stream = read_message_files(spark, late_topic, topics=[tables.HEADLINE_TOPIC], max_files_per_trigger=1)
     streams.recency_reservoir_job(stream, run, k=100)
-    slots = spark.read.parquet(f"{run}/slots")
-    last = slots.where(F.col("batch_id") == slots.select(F.max("batch_id")).first()[0])
-    got = {r.slot: (r.partition, r.offset) for r in last.collect()}
+    assert spark.read.parquet(f"{run}/slots").select("batch_id").distinct().count() == 4
+    got = {r.slot: (r.partition, r.offset) for r in streams.current_recency_reservoir(spark, run).collect()}
     rows = sorted((r.timestamp, r.partition, r.offset) for r in
                   tables.topic_messages(spark, sf001, tables.HEADLINE_TOPIC).collect())
     expected = {}

@@ -1,5 +1,7 @@
 """Input that parsers tend to accept, alter or drop by mistake. All texts are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from inkstream.functions.time import parse_instant
 from inkstream.operators import feeds
 from inkstream.operators.graph import connected_components
 from inkstream.operators.html import extract_body
+from inkstream.plans import documents
 
 
 def column(spark, values, expression):
@@ -64,3 +67,34 @@ def test_element_values_other_than_strings_are_null(spark):
     assert (first.title, first.url, first.source.name, first.source.id) == (None, "u", None, "i")
     assert odd is None or odd.title is None
     assert (last.title, last.source.name) == ("t", None)
+
+
+def test_a_string_element_that_holds_json_is_no_object(spark):
+    body = '{"articles": ["{\\"title\\":\\"T\\",\\"url\\":\\"u\\"}"]}'
+    (found,) = spark.createDataFrame([(body,)], "body string").select(feeds.parsed_articles("body").alias("a")).first().a
+    assert found is None or found.title is None
+
+
+def test_a_time_with_a_line_feed_is_no_time(spark):
+    times = ["2026-03-02T10:00:00Z\n", "2026-03-02T10:00:00\n", "Mon, 2 Mar 2026 10:00:00 GMT\n"]
+    assert column(spark, times, parse_instant) == [None] * 3
+
+
+def test_documents_keep_their_values_as_written(spark, tmp_path):
+    lines = ['{"_id": {"$oid": "a"}, "n": 2.50, "o": {"y": 1, "a": [2.50, " x "]}, "s": "\\u00e9", "d": {"$numberDouble": "5.0E-4"}, "i": {"$numberInt": "7"}, "z": null}',
+             '{"n": 1}', '{"n": 1, "m": 2}', "{broken"]
+    rows = [("catalog", 1, dt.datetime(2026, 3, 1), line) for line in [*lines, lines[0]]]
+    spark.createDataFrame(rows, "collection string, scan_id bigint, scanned_at timestamp, doc string").write.parquet(f"{tmp_path}/store_docs.parquet")
+    found = [(r.oid, r.field, r.kind, r.value) for r in documents.normalize_documents(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=repr) == sorted([
+        ("a", "_id", "string", "a"), ("a", "n", "json", "2.50"), ("a", "o", "json", '{"y":1,"a":[2.50," x "]}'), ("a", "s", "json", '"\\u00e9"'), ("a", "d", "double", "0.0005"),
+        ("a", "i", "long", "7"), ("a", "z", "json", "null"), (None, "n", "json", "1"), (None, "n", "json", "1"), (None, "m", "json", "2")], key=repr)
+
+
+def test_index_fields_follow_the_normalised_document(spark, tmp_path):
+    made_up = [("catalog", '{"_id": {"$oid": "a"}, "released": "1999"}'), ("catalog", '{"_id": {"$oid": "b"}, "released": {"$date": {"$numberLong": "0"}}}'),
+               ("catalog", '{"_id": {"$oid": "c"}, "released": null}'), ("scored_news", '{"articleID": "x", "sentiment": {"$numberInt": "1"}}')]
+    rows = [(name, 1, dt.datetime(2026, 3, 1), line) for name, line in made_up]
+    spark.createDataFrame(rows, "collection string, scan_id bigint, scanned_at timestamp, doc string").write.parquet(f"{tmp_path}/store_docs.parquet")
+    assert {r.id: r.release_date for r in documents.catalog_index_actions(spark, str(tmp_path)).collect()} == {"a": "1999", "b": "1970-01-01T00:00:00", "c": None}
+    assert [r.sentiment for r in documents.news_index_actions(spark, str(tmp_path)).collect()] == [1.0]
