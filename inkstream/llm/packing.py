@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from inkstream.llm.tokens import encode, encoder, token_bytes
+from inkstream.llm.words import valid_text
 
 PIECE = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -70,7 +71,8 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1, se
     ids are followed by ``end_id``, so an empty or null text is one id. ``ids``
     holds little-endian unsigned 32-bit values. Every partition is packed on its
     own, about ``stream_tokens`` at a time, so nothing is shuffled and only a
-    partition's last sequence can be short. Repeated rows are packed each.
+    partition's last sequence can be short. Repeated rows are packed each. Bytes
+    that are no valid UTF-8 count as replacement characters.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +111,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1, se
         for batch in batches:
             kind = batch.column(0).type
             for name, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encode(words, text.as_py()), end_id], np.uint32)
+                ids = np.array([*encode(words, text.as_py(), special=True), end_id], np.uint32)
                 names.append(name.as_py())
                 arrays.append(ids)
                 starts.append(starts[-1] + len(ids))
@@ -119,4 +121,4 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1, se
         if names:
             yield flush(last=True)
 
-    return docs.select("doc_id", "text").mapInArrow(each, PIECE.format(docs.schema["doc_id"].dataType.simpleString()))
+    return valid_text(docs.select("doc_id", "text")).mapInArrow(each, PIECE.format(docs.schema["doc_id"].dataType.simpleString()))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkstream.llm.words import ALNUM, LOWER, PAD, blocks, likeness, span_hashes, split_words, sums
+from inkstream.llm.words import ALNUM, LOWER, PAD, blocks, likeness, span_hashes, split_words, sums, valid_text
 from inkstream.operators.graph import connected_components
 from inkstream.session import checkpoint_root
 
@@ -185,9 +185,11 @@ def find_personal_data(docs: DataFrame, sanitise: bool = False, threshold: float
 
     Spans are (kind, start, end) in characters: base kinds in the order of
     ``KINDS``, then revealing words as ``term`` where they touch no other span.
-    A null text has no spans and stays null. With ``sanitise``, a column
+    A null text has no spans and stays null; bytes that are no valid UTF-8 count
+    as replacement characters. With ``sanitise``, a column
     ``n_chars`` is brought up to date.
     """
+    docs = valid_text(docs)
     context = docs.sparkSession.sparkContext
     blocks_of_terms = [context.broadcast(t) for t in _in_blocks(revealing_terms(docs, threshold, terms_at_once=terms_at_once).select("term"), terms_at_once)]
     doc_type = docs.schema["doc_id"].dataType.simpleString()

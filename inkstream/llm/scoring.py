@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from inkstream.llm import attention
 from inkstream.llm.tokens import PATTERN, encode
-from inkstream.llm.words import LOWER, blocks, mix, span_hashes, split_words
+from inkstream.llm.words import LOWER, blocks, mix, span_hashes, split_words, valid_text
 from inkstream.session import checkpoint_root, run_folder
 
 SUBWORDS = 512
@@ -179,9 +179,10 @@ def score_documents(docs: DataFrame, learn: Column, path: str, common: float = 1
     is the log10 probability of the words from their counts plus one half, and
     ``score`` mixes the attention model's into each word's probability, by the
     share that suits training texts set aside. ``path`` is a rank file that every executor can read. A
-    null text is empty: its end alone is scored. Repeated rows count each.
+    null text is empty: its end alone is scored. Bytes that are no valid UTF-8
+    count as replacement characters. Repeated rows count each.
     """
-    spark = docs.sparkSession
+    docs, spark = valid_text(docs), docs.sparkSession
     checkpoint_root(spark)
     training = docs.where(learn)
     counts_path = run_folder(spark, "word-counts")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from inkstream.llm.tokens import encode, encoder
+from inkstream.llm.words import valid_text
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
 TREE = [("chars", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64()))]
@@ -80,9 +81,10 @@ def edit(text: str, chars: list[int], tokens: list[int], start: int, end: int, n
 def build_trees(docs: DataFrame, vocabulary: str, leaf_chars: int = 256) -> DataFrame:
     """``docs`` with the trees ``chars`` and ``tokens``, whose node 1 holds the whole text's count; a null text counts as empty.
 
-    Existing columns of these names are replaced.
+    Existing columns of these names are replaced. Bytes that are no valid UTF-8
+    become replacement characters.
     """
-    docs = docs.drop("chars", "tokens")
+    docs = valid_text(docs.drop("chars", "tokens"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACES = b" \t\n\v\f\r"
 SOLID = np.ones(256, bool)
@@ -53,6 +55,11 @@ def blocks(column: pa.Array, size: int = 1 << 20) -> Iterator[Block]:
         row = end
 
 
+def valid_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a replacement character for each part of a text that is no valid UTF-8."""
+    return docs.withColumn("text", F.make_valid_utf8("text"))
+
+
 def split_words(data: np.ndarray, bounds: np.ndarray, within: np.ndarray = SOLID) -> Words:
     """The runs of bytes that ``within`` is true for; ``ALNUM`` leaves out ASCII punctuation."""
     solid = within[data[:-PAD]]
