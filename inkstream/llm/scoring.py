@@ -22,6 +22,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -53,14 +54,37 @@ def subwords(path: str) -> tiktoken.Encoding:
     return loaded[path]
 
 
-def encoded(column: pa.Array, path: str) -> Iterator[tuple]:
-    """(first text, data, text bounds, ids, id bounds) for runs of whole texts in lower case."""
+class Slots(NamedTuple):
+    """Places of the subwords in the model's classes. All subwords of a class begin a word, or none does; neighbours begin alike."""
+
+    place: np.ndarray  # of each subword
+    used: np.ndarray  # whether a place has one
+    size: np.ndarray  # its bytes
+    begins: np.ndarray  # whether a class begins words
+
+
+def slots(path: str) -> Slots:
     vocabulary = subwords(path)
+    tokens = [vocabulary.decode_single_token_bytes(i) for i in range(vocabulary.n_vocab)]
+    inside = np.array([token[:1] not in SPACE_BYTES for token in tokens])
+    first = -(-int((~inside).sum()) // attention.INNER) * attention.INNER
+    order = sorted(range(len(tokens)), key=lambda i: (inside[i], tokens[i]))
+    places = np.arange(len(tokens)) + np.where(inside[order], first - int((~inside).sum()), 0)
+    place, width = np.zeros(len(tokens), np.int64), -(-(int(places[-1]) + 1) // attention.INNER) * attention.INNER
+    place[order] = places
+    used, size = np.zeros(width, bool), np.zeros(width, np.int64)
+    used[place], size[place] = True, [len(token) for token in tokens]
+    return Slots(place, used, size, np.arange(0, width, attention.INNER) < first)
+
+
+def encoded(column: pa.Array, path: str) -> Iterator[tuple]:
+    """(first text, data, text bounds, places of the subwords, bounds in these) for runs of whole texts in lower case."""
+    vocabulary, place = subwords(path), slots(path).place
     for first, data, bounds in blocks(column):
         data = LOWER[data]
         body = data.tobytes()
         ids = [encode(vocabulary, body[a:b].decode()) for a, b in zip(bounds[:-1], bounds[1:])]
-        yield first, data, bounds, np.array([i for some in ids for i in some], np.int64), np.cumsum([0, *map(len, ids)])
+        yield first, data, bounds, place[np.array([i for some in ids for i in some], np.int64)], np.cumsum([0, *map(len, ids)])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -78,12 +102,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def all_windows(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple]:
-    """Batches of up to 64 windows, spread over each run of texts."""
+    """Batches of up to 128 windows, spread over each run of texts."""
+    start = len(slots(path).used)
     for batch in batches:
         for _, _, _, ids, bounds in encoded(batch.column(0), path):
             if len(ids):
-                inputs, targets, weight, _ = attention.windows(ids, bounds, SUBWORDS)
-                step = -(-len(inputs) // 64)
+                inputs, targets, weight, _ = attention.windows(ids, bounds, start)
+                step = -(-len(inputs) // 128)
                 for n in range(step):
                     some = slice(n, None, step)
                     yield inputs[some], targets[some], weight[some]
@@ -94,10 +119,11 @@ def fit(docs: DataFrame, path: str, warm_texts: int = 2000, warm_steps: int = 40
     context = docs.sparkSession.sparkContext
     sample = pa.RecordBatch.from_arrays([pa.array([row.text for row in docs.where("text != ''").select("text").limit(warm_texts).collect()], pa.string())], ["text"])
     batches = list(all_windows(iter([sample]), path))
+    start = attention.start_weights(slots(path).used)
     if not batches:
-        return attention.start_weights(SUBWORDS)
+        return start
     order = np.random.default_rng(5).integers(0, len(batches), warm_steps)
-    shared = context.broadcast(attention.train(attention.start_weights(SUBWORDS), (batches[i] for i in order)))
+    shared = context.broadcast(attention.train(start, (batches[i] for i in order)))
 
     def each(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [0]
@@ -131,10 +157,9 @@ def word_scores(weights: dict, data: np.ndarray, bounds: np.ndarray, ids: np.nda
     times the chance that the next one begins after them.
     """
     words = split_words(data, bounds)
-    tokens = [subwords(path).decode_single_token_bytes(i) for i in range(SUBWORDS)]
-    begins = np.array([token[:1] in SPACE_BYTES for token in tokens])
-    own, begin = attention.score(weights, ids, id_bounds, begins)
-    starts = np.cumsum([0, *np.array([len(token) for token in tokens])[ids]])[:-1]
+    where = slots(path)
+    own, begin = attention.score(weights, ids, id_bounds, where.begins)
+    starts = np.cumsum([0, *where.size[ids]])[:-1]
     word = np.searchsorted(words.ends, starts, "right")  # white space belongs to the word after it
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(id_bounds))
     real = word < len(words.starts)
@@ -142,7 +167,7 @@ def word_scores(weights: dict, data: np.ndarray, bounds: np.ndarray, ids: np.nda
     word, own, begin = word[real], own[real], begin[real]
     first = np.flatnonzero(np.diff(word, prepend=-1))
     total = np.bincount(word, own, len(words.starts))
-    opening = np.where(begins[ids[real][first]], begin[first], 0)
+    opening = np.where(where.begins[ids[real][first] // attention.INNER], begin[first], 0)
     after = np.append(np.where(words.rows[1:] == words.rows[:-1], opening[1:], 0), 0) if len(first) else opening
     return words, total - opening + after
 
@@ -225,8 +250,9 @@ def score_documents(docs: DataFrame, learn: Column, path: str, common: float = 1
                     "base": pa.nulls(k, pa.float64()), "score": pa.nulls(k, pa.float64()), "known": pa.nulls(k, pa.int64()), "tokens": pa.nulls(k, pa.int64())})
 
     p = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total)
+    attended = F.pow(F.lit(10.0), F.col("attention"))
     found = docs.select("doc_id", "text").mapInArrow(each, kind).join(counts.where(~often), "word", "left")
     return found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), F.sum(F.coalesce("known", (F.coalesce("n", F.lit(0)) > 0).cast("long"))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"), F.sum(F.coalesce("base", F.log10(p))).alias("base_score"),
-        F.sum(F.coalesce("score", F.log10((1 - mixed) * p + mixed * F.pow(F.lit(10.0), F.col("attention"))))).alias("score")).drop("row")
+        F.sum(F.coalesce("score", F.log10((1 - mixed) * p + mixed * attended))).alias("score")).drop("row")
