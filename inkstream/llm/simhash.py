@@ -1,18 +1,20 @@
 """Near duplicates by SimHash fingerprints, linked through a byte-position index.
 
 Fingerprints that differ in at most ``d`` of 64 bits share at least ``8 - d``
-of their eight bytes. The index lists each distinct fingerprint under every
-choice of that many byte positions with the bytes found there, so that two of
-them meet in a list only if they reach the guaranteed number of matches. Those
-pairs are then checked bit by bit. A list holds distinct fingerprints that
-differ in ``d`` bytes at most, which bounds its length; it returns a chain
-through each linked group, never all pairs.
+of their eight bytes. The index lists each distinct fingerprint under a few sets
+of byte positions with the bytes found there, chosen so that two fingerprints
+with that many matches meet in a list. For each pair that meets, the shared
+bytes are tallied over all eight positions. Pairs that reach the guaranteed
+number of matches are checked bit by bit. A list returns a chain through each
+linked group, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from inkstream.session import checkpoint_root
 
 SEED = 42
 LOWER_TABLE = bytes(LOWER)
+# Fourteen sets of four byte positions. Every choice of five positions holds exactly one of them.
+FOURS = [places for places in combinations(range(8), 4) if reduce(xor, places) == 0]
 
 
 def fingerprint(text: bytes, width: int) -> int:
@@ -53,6 +57,15 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
+def alike(one: np.uint64, others: np.ndarray, bits: int) -> np.ndarray:
+    """Which of ``others`` differ from ``one`` in at most ``bits`` bits; only those that share enough bytes are compared by bit."""
+    differing = others ^ one
+    shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+    near = shared >= 8 - bits
+    near[near] = np.bitwise_count(differing[near]) <= bits
+    return near
+
+
 def chains(members: np.ndarray, bits: int) -> list[tuple[int, int]]:
     """Links that connect the same members of one list as all pairs within ``bits`` would."""
     links = []
@@ -61,7 +74,7 @@ def chains(members: np.ndarray, bits: int) -> list[tuple[int, int]]:
         while len(frontier) and len(members):
             near = np.zeros(len(members), bool)
             for one in frontier:
-                near |= np.bitwise_count(members ^ one) <= bits
+                near |= alike(one, members, bits)
             frontier, members = members[near], members[~near]
             links += [(x, root) for x in frontier.view(np.int64).tolist()]
     return links
@@ -69,8 +82,7 @@ def chains(members: np.ndarray, bits: int) -> list[tuple[int, int]]:
 
 def linked_fingerprints(distinct: DataFrame, bits: int = 3) -> DataFrame:
     """(src, dst) links between the values of the long column ``fingerprint``, at most ``bits`` apart through the chain."""
-    matches = 8 - bits
-    masks = [sum(0xFF << 8 * p for p in places) for places in combinations(range(8), matches)]
+    masks = [sum(0xFF << 8 * p for p in places) for places in (FOURS if bits <= 3 else combinations(range(8), 8 - bits))]
     keys = [F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))) for n, mask in enumerate(masks)]
     index = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key")).repartition("key").sortWithinPartitions("key")
 
