@@ -246,6 +246,15 @@ def scrape_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                   .groupBy("host", "outcome").agg(F.count_distinct("url").alias("urls")))
 
 
+def fetched_content(pages: DataFrame, keep=("url",)) -> DataFrame:
+    """The content that each fetch (url, status, html) yields, or a sentence in its place, and how the fetch ended."""
+    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    parsed = pages.withColumn("b", F.when(ok, article_body("html")))
+    content = F.when(ok, F.col("b.body")).otherwise(F.concat(F.lit(FAILED_FETCH), F.col("url"), F.lit(".")))
+    status = F.when(ok, F.col("b.body_status")).otherwise(F.lit("fetch_failed"))
+    return parsed.select(*keep, content.alias("content"), status.alias("body_status"))
+
+
 def page_content(spark: SparkSession, folder: str, urls: DataFrame | None = None) -> DataFrame:
     """Per url, or per url of ``urls`` alone, the content its latest fetch yields and how it ended.
 
@@ -253,12 +262,7 @@ def page_content(spark: SparkSession, folder: str, urls: DataFrame | None = None
     """
     pages = _pages(spark, folder)
     pages = pages if urls is None else pages.join(urls, "url", "left_semi")
-    latest = feeds.latest_fetches(pages).select("url", "last.status", "last.html")
-    ok = (F.col("status") == 200) & F.col("html").isNotNull()
-    parsed = latest.withColumn("b", F.when(ok, article_body("html")))
-    content = F.when(ok, F.col("b.body")).otherwise(F.concat(F.lit(FAILED_FETCH), F.col("url"), F.lit(".")))
-    status = F.when(ok, F.col("b.body_status")).otherwise(F.lit("fetch_failed"))
-    return parsed.select("url", content.alias("content"), status.alias("body_status"))
+    return fetched_content(feeds.latest_fetches(pages).select("url", "last.status", "last.html"))
 
 
 def _headline_rows(spark, folder) -> DataFrame:

@@ -18,6 +18,12 @@ FIELDS = ("source", "title", "content", "sentiment", "sentiment_feedback")
 UPDATE = "scan_id bigint, articleID string, source string, title string, content string, sentiment double, sentiment_feedback string, digest string"
 
 
+def with_digest(docs: DataFrame) -> DataFrame:
+    """Index documents with a ``digest`` of all their fields."""
+    docs = docs.withColumn("sentiment", F.col("sentiment") + F.lit(0.0))  # -0.0 is the same number as 0.0
+    return docs.withColumn("digest", F.sha2(F.to_json(F.struct(*FIELDS), {"ignoreNullFields": "false"}), 256))
+
+
 def changed_documents(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Index documents of collection scans that differ from the version before, with that scan's values.
 
@@ -25,9 +31,7 @@ def changed_documents(rows: DataFrame, known: DataFrame) -> DataFrame:
     document of an article within a scan counts. Versions are compared by
     digest, so no text of the index is read again.
     """
-    docs = latest_by_key(scored_news_documents(parse_lines(rows)), ["articleID", "scan_id"], ["scanned_at", "doc"])
-    docs = docs.withColumn("sentiment", F.col("sentiment") + F.lit(0.0))  # -0.0 is the same number as 0.0
-    docs = docs.withColumn("digest", F.sha2(F.to_json(F.struct(*FIELDS), {"ignoreNullFields": "false"}), 256))
+    docs = with_digest(latest_by_key(scored_news_documents(parse_lines(rows)), ["articleID", "scan_id"], ["scanned_at", "doc"]))
     before = F.lag("digest").over(Window.partitionBy("articleID").orderBy("scan_id"))
     compared = docs.join(known.withColumnRenamed("digest", "known"), "articleID", "left").withColumn("before", F.coalesce(before, "known"))
     return compared.where(~F.col("digest").eqNullSafe(F.col("before"))).select("scan_id", "articleID", *FIELDS, "digest")
