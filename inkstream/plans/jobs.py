@@ -9,8 +9,11 @@ instead of duplicating it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from inkstream import tables
 from inkstream.operators import documents as docs
@@ -20,7 +23,7 @@ from inkstream.plans.feeds import feed_elements
 from inkstream.session import run_folder
 from inkstream.sources.replay import round_stream
 from inkstream.streaming.keyed import KeyedTable
-from inkstream.streaming.runner import run_available
+from inkstream.streaming.runner import run_available, run_job
 from inkstream.streaming.sinks import message_rows, write_messages
 
 ARTICLE_TOPIC = tables.ARTICLE_TOPIC
@@ -181,9 +184,10 @@ def merge_history(history: DataFrame, occurrences: DataFrame) -> DataFrame:
 
     Each url's open version is carried in as the first occurrence of the
     merge, so an unchanged title extends it and a changed title closes it and
-    opens the next version number.
+    opens the next version number. Urls that are not in the round stay untouched.
     """
-    current = history.where(F.col("valid_to").isNull())
+    touched = occurrences.select("url").distinct().withColumn("_t", F.lit(True))
+    current = history.where(F.col("valid_to").isNull()).join(touched, "url", "left_semi")
     seed = current.select("url", "title", F.col("valid_from").alias("received_at"),
                           F.lit(-1).cast("bigint").alias("response_id"), F.lit(-1).alias("position"),
                           F.col("occurrences").alias("_w"), (F.col("version") - 1).alias("_base"))
@@ -201,11 +205,42 @@ def merge_history(history: DataFrame, occurrences: DataFrame) -> DataFrame:
     nxt = Window.partitionBy("url").orderBy("version")
     redone = versions.select("url", "version", "title", "valid_from", F.lead("valid_from").over(nxt).alias("valid_to"),
                              "occurrences")
-    touched = combined.select("url").distinct().withColumn("_t", F.lit(True))
     kept = history.join(touched, "url", "left").where(F.col("_t").isNull() | F.col("valid_to").isNotNull()).drop("_t")
     return kept.unionByName(redone)
 
 
+VERSION = "url string, version int, title string, valid_from timestamp, valid_to timestamp, occurrences bigint"
+
+
+def headline_history_job(responses: DataFrame, requests: Callable[[], DataFrame], run: str, trigger_seconds: int | None = 10) -> StreamingQuery:
+    """Keep the title history of headlines in step with a stream of feed responses.
+
+    Each batch reads the last version of the urls it holds and adds the versions
+    that it changes or opens to ``run/versions``; ``stored_history`` reads the
+    result. Responses may come in any order within a batch, but no batch may hold
+    earlier ones than those before it. ``requests`` reads the table of requests.
+    """
+    spark = responses.sparkSession
+    spark.createDataFrame([], VERSION).write.mode("ignore").parquet(f"{run}/versions/batch_id=-1")  # so that the first batch finds a table
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        found = feeds.complete(feeds.explode_articles(feeds.with_request(tables.spread(batch), requests(), (), "headlines"), keep=("response_id", "received_at")))
+        seen = found.select(F.col("a.url").alias("url"), F.col("a.title").alias("title"), "received_at", "response_id", "position").persist()
+        try:
+            log = spark.read.schema(VERSION + ", batch_id int").parquet(f"{run}/versions").where(F.col("batch_id") < batch_id)
+            last = docs.latest_by_key(log.join(seen.select("url").distinct(), "url", "left_semi"), ["url"], ["version", "batch_id"]).drop("batch_id")
+            merge_history(last, seen).write.mode("overwrite").parquet(f"{run}/versions/batch_id={batch_id}")
+        finally:
+            seen.unpersist()
+
+    return run_job(responses.writeStream.foreachBatch(merge), f"{run}/checkpoint", trigger_seconds)
+
+
+def stored_history(spark: SparkSession, run: str) -> DataFrame:
+    """The history that ``headline_history_job`` keeps: every version of every title."""
+    return docs.latest_by_key(spark.read.parquet(f"{run}/versions"), ["url", "version"], ["batch_id"]).drop("batch_id")
+
+
 def count_articles_job(spark: SparkSession, folder: str, run: str) -> DataFrame:
     """Running article totals per feed, updated as each polling round arrives.
 

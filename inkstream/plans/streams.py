@@ -251,12 +251,13 @@ def scored_headline_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_sentiment_job(stream: DataFrame, run: str, topic: str = "headlines_scored",
-                           bootstrap_servers: str | None = None):
+                           bootstrap_servers: str | None = None, trigger_seconds: int | None = None):
     """Deliver scored headlines to JSON files, a topic and the document collection.
 
     One query writes all three sinks from each micro-batch, each into a folder
     (or message batch) named by the batch id, so a replay never duplicates
-    output; the checkpoint lives apart from the outputs.
+    output; the checkpoint lives apart from the outputs. With ``trigger_seconds``
+    the job keeps running.
     """
     cols = ["partition", "offset", *HEADLINE_FIELDS, "sentiment", "sentiment_score", "sentiment_category"]
     to_json_files = batch_writer(f"{run}/files", "json")
@@ -271,7 +272,7 @@ def headline_sentiment_job(stream: DataFrame, run: str, topic: str = "headlines_
         finally:
             rows.unpersist()
 
-    return run_available(stream.writeStream.foreachBatch(deliver), f"{run}/checkpoint")
+    return run_job(stream.writeStream.foreachBatch(deliver), f"{run}/checkpoint", trigger_seconds)
 
 
 def headline_sentiment_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -319,13 +320,14 @@ def _previous_snapshot(spark, path: str, batch_id: int, schema: str) -> DataFram
 SAMPLE_STATE = "topic string, partition int, offset bigint, value binary, priority string"
 
 
-def running_reservoir_job(stream: DataFrame, run: str, k: int = 15, seed: int = 42, show: bool = True):
+def running_reservoir_job(stream: DataFrame, run: str, k: int = 15, seed: int = 42, show: bool = True, trigger_seconds: int | None = None):
     """Uniform sample of ``k`` over everything delivered so far.
 
     State is the current sample (at most ``k`` rows), saved per micro-batch
     under the batch id. Each batch merges its own bottom-k with the previous
     sample, so the result does not depend on batch boundaries and a replayed
-    batch recomputes the same snapshot.
+    batch recomputes the same snapshot. With ``trigger_seconds`` the job keeps
+    running.
     """
     spark = stream.sparkSession
     state = f"{run}/sample"
@@ -339,7 +341,7 @@ def running_reservoir_job(stream: DataFrame, run: str, k: int = 15, seed: int =
         if show:
             spark.read.parquet(f"{state}/batch_id={batch_id}").orderBy("priority").show(k, truncate=False)
 
-    return run_available(stream.writeStream.foreachBatch(merge), f"{run}/checkpoint")
+    return run_job(stream.writeStream.foreachBatch(merge), f"{run}/checkpoint", trigger_seconds)
 
 
 def running_reservoir_stream(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
@@ -409,8 +411,8 @@ def recency_reservoir_stream(spark: SparkSession, folder: str, k: int = 100) ->
 
 # --- similarity buckets and projections ---------------------------------------
 
-def lsh_bucket_job(stream: DataFrame, run: str, num_hashes: int = 10, num_bands: int = 1):
-    """Quarantine bad search records; emit each good record's band buckets."""
+def lsh_bucket_job(stream: DataFrame, run: str, num_hashes: int = 10, num_bands: int = 1, trigger_seconds: int | None = None):
+    """Quarantine bad search records; emit each good record's band buckets. With ``trigger_seconds`` the job keeps running."""
     tagged = stream.withColumn("reason", messages.malformed_reason("value", ("title", "content")))
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -429,7 +431,7 @@ def lsh_bucket_job(stream: DataFrame, run: str, num_hashes: int = 10, num_bands:
         finally:
             b.unpersist()
 
-    return run_available(tagged.writeStream.foreachBatch(split), f"{run}/checkpoint")
+    return run_job(tagged.writeStream.foreachBatch(split), f"{run}/checkpoint", trigger_seconds)
 
 
 def lsh_bucket_stream(spark: SparkSession, folder: str) -> DataFrame:
