@@ -8,13 +8,15 @@ bucket with probability J^w for band width w.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
@@ -96,65 +98,179 @@ def set_key(words: str | Column) -> Column:
     return F.sha2(F.array_join(F.array_sort(col_of(words)), " "), 256)
 
 
-BITS = 1024
+SHORTEST = 512  # bits of the shortest sketch
+BITS_A_WORD = 8
+BLOCK = 32_768  # sets of one bucket that a task compares with as many others
+CHUNK = 2048  # sets compared in one matrix product
+SMALL = 16  # buckets up to this size are compared pair by pair
 
 
 def parity_bits(words: str | Column) -> Column:
-    """Sixteen longs in which each word of a set flips one of 1,024 bits.
+    """Longs in which each word of a set flips one bit; there are at least eight bits a word, in a power of two.
 
     Two sets differ in at least as many words as these bits, so most unlike pairs
-    are told apart without reading their words.
+    are told apart without reading their words. Halves of a sketch joined by XOR
+    are the sketch of half the length, so sketches of any two lengths compare.
     """
     def flipped(sets: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(sets), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        lengths = np.maximum(SHORTEST, 1 << np.ceil(np.log2(np.maximum(sizes, 1) * BITS_A_WORD)).astype(np.int64))
+        ends = np.cumsum(lengths)
         words = pc.list_flatten(sets).dictionary_encode()
-        places = np.array([crc32(word.encode()) % BITS for word in words.dictionary.to_pylist()], np.int64)
-        rows = pc.list_parent_indices(sets).to_numpy()
-        flips = np.bincount(rows * BITS + places[words.indices.to_numpy()], minlength=len(sets) * BITS) if len(rows) else np.zeros(len(sets) * BITS, np.int64)
-        return pa.array(list(np.packbits((flips % 2).astype(bool)).view(np.int64).reshape(len(sets), BITS // 64)), pa.list_(pa.int64()))
+        codes = np.array([crc32(word.encode()) for word in words.dictionary.to_pylist()], np.int64)
+        rows = np.repeat(np.arange(len(sets)), sizes)
+        places, flips = np.unique((ends - lengths)[rows] + codes[words.indices.to_numpy()] % lengths[rows], return_counts=True)
+        bits = np.zeros(lengths.sum(), bool)
+        bits[places[flips % 2 == 1]] = True
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends // 64), pa.int32()), np.packbits(bits).view(np.int64))
 
     return F.arrow_udf(flipped, ArrayType(LongType()))(col_of(words))
 
 
+class _Sketches:
+    """Set sizes and parity bits of the rows of one batch, compared by row number."""
+
+    def __init__(self, sizes: np.ndarray, bits: pa.ListArray, threshold: float):
+        self.sizes, self.threshold = sizes, threshold
+        self.longs = bits.flatten().to_numpy().view(np.uint64)
+        self.lengths = bits.value_lengths().to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.part = (1 - threshold) / (1 + threshold)  # of both sizes: the most words that only one of two alike sets has
+
+    def folded(self, rows: np.ndarray, length: int) -> np.ndarray:
+        """The sketches of these rows, shortened to ``length`` longs."""
+        out = np.empty((len(rows), length), np.uint64)
+        for own in np.unique(self.lengths[rows]):
+            at = np.flatnonzero(self.lengths[rows] == own)
+            full = self.longs[self.starts[rows[at]][:, None] + np.arange(own)]
+            out[at] = np.bitwise_xor.reduce(full.reshape(len(at), own // length, length), axis=1)
+        return out
+
+    def alike(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of rows, whether their sizes and whole sketches leave room for the threshold."""
+        small, large = np.minimum(self.sizes[a], self.sizes[b]), np.maximum(self.sizes[a], self.sizes[b])
+        keep = small >= self.threshold * large - 1e-6
+        shorter = np.minimum(self.lengths[a], self.lengths[b])
+        for length in np.unique(shorter[keep]):
+            at = np.flatnonzero(keep & (shorter == length))
+            differing = np.bitwise_count(self.folded(a[at], length) ^ self.folded(b[at], length)).sum(axis=1, dtype=np.int64)
+            keep[at] = differing <= (small + large)[at] * self.part + 1e-6
+        return keep
+
+    def _weighted(self, rows: np.ndarray, length: int, left: bool) -> np.ndarray:
+        """Bits as numbers, with two more columns that make a product of rows positive if few enough bits differ."""
+        bits = np.unpackbits(self.folded(rows, length).view(np.uint8), axis=1)
+        spare = (bits.sum(axis=1, dtype=np.float32) - self.sizes[rows] * self.part) / 2
+        ends = (-spare, np.ones(len(rows))) if left else (np.ones(len(rows)), -spare)
+        return np.column_stack([bits, *ends]).astype(np.float32)
+
+    def pairs(self, left: np.ndarray, right: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of alike rows, one from each side, or both from ``left``. Similar sizes meet a chunk at a time."""
+        left = left[np.argsort(self.sizes[left], kind="stable")]
+        other = left if right is None else right[np.argsort(self.sizes[right], kind="stable")]
+        sizes = self.sizes[other]
+        for i in range(0, len(left), CHUNK):
+            a = left[i:i + CHUNK]
+            first = i if right is None else np.searchsorted(sizes, self.sizes[a[0]] * self.threshold - 1e-6)
+            last = np.searchsorted(sizes, self.sizes[a[-1]] / self.threshold + 1e-6, "right")
+            for j in range(first, last, CHUNK):
+                b = other[j:min(j + CHUNK, last)]
+                enough = 1 << int(np.ceil(np.log2(max(SHORTEST, 2.5 * min(self.sizes[a[-1]], self.sizes[b[-1]])) / 64)))
+                length = min(enough, self.lengths[a].min(), self.lengths[b].min())
+                close = np.flatnonzero(self._weighted(a, length, True) @ self._weighted(b, length, False).T > -0.01)
+                for k in range(0, len(close), 1 << 16):
+                    x, y = np.divmod(close[k:k + (1 << 16)], len(b))
+                    if right is None and i == j:
+                        x, y = x[x < y], y[x < y]
+                    keep = self.alike(a[x], b[y])
+                    yield a[x[keep]], b[y[keep]]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by ``key``, cut so that all rows of a key come together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cut = pc.index(batch["key"], batch["key"][-1]).as_py()
+        if held and (cut or held[-1]["key"][-1] != batch["key"][0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _alike_in_groups(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Pairs (h1, h2) of ids whose sketches are alike, from rows (key, second, id, n, bits) sorted by key."""
+    for table in _whole_groups(batches):
+        key, second, ids = (table[name].to_numpy() for name in ("key", "second", "id"))
+        sketches = _Sketches(table["n"].to_numpy().astype(np.int64), table["bits"].combine_chunks(), threshold)
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        counts = np.diff(np.append(starts, len(key)))
+        few = np.repeat(counts <= SMALL, counts)
+        found, size = [], 0
+        for a, b in chain(_near_rows(key, few, sketches), *(
+                _within(np.arange(start, start + count), second, sketches) for start, count in zip(starts[counts > SMALL], counts[counts > SMALL]))):
+            found.append((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])))
+            size += len(a)
+            if size > 1 << 20:
+                yield _as_batch(found)
+                found, size = [], 0
+        if size:
+            yield _as_batch(found)
+
+
+def _near_rows(key: np.ndarray, few: np.ndarray, sketches: _Sketches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Alike rows of all small groups."""
+    for step in range(1, min(SMALL, len(key))):
+        a = np.flatnonzero(few[:-step] & (key[:-step] == key[step:]))
+        keep = sketches.alike(a, a + step)
+        yield a[keep], a[keep] + step
+
+
+def _within(rows: np.ndarray, second: np.ndarray, sketches: _Sketches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Alike rows of one group: across its two blocks, or within its only one."""
+    behind = second[rows]
+    return sketches.pairs(rows[~behind], rows[behind] if behind.any() else None)
+
+
+def _as_batch(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["h1", "h2"])
+
+
 def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "set_id", words_col: str = "words",
                       bands_col: str = "bands") -> DataFrame:
     """Pairs of distinct word sets with Jaccard >= ``threshold`` that share a band bucket.
 
-    Candidates come from the prefix filter of set-similarity joins (Chaudhuri
-    et al. 2006; Bayardo et al. 2007): with each set's words ordered from the
-    rarest, two sets with Jaccard >= t share a word among their first
-    ``|x| - ceil(t * |x|) + 1`` words, and their sizes differ by at most a
-    factor t. The place of a shared word bounds the overlap further: only the
-    words behind it can be shared as well (Xiao et al. 2008). Candidates are an
-    equi-join on (band, bucket, prefix word), so a pair is considered only if it
-    shares a bucket and a prefix word: a hot band bucket never turns into all
-    pairs of its members. The join carries a hash of that key. Candidates whose
-    ``parity_bits`` differ too much are dropped, and every other one is verified
-    with its buckets and the exact Jaccard similarity.
+    Texts in one language share their common words, so a few buckets hold a large
+    part of all sets, and the words themselves hardly narrow the pairs down.
+    Therefore sets meet in their buckets as short sketches (``parity_bits``), which
+    NumPy compares by matrix products. A large bucket is split into blocks, and
+    each pair of blocks is a group of its own, so no task holds more than two
+    blocks. Only pairs whose sketches leave room for the threshold are written;
+    each of them is verified with its buckets and the exact Jaccard similarity.
     """
-    tokens = sets.select(F.col(id_col).alias("sid"), F.size(words_col).alias("n"), F.explode(words_col).alias("w"))
-    freq = tokens.groupBy("w").agg(F.count("*").alias("f"))
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
-    rank = F.row_number().over(Window.partitionBy("sid").orderBy("f", "w"))
-    prefix = (tokens.join(freq, "w").withColumn("r", rank)
-              .where((F.col("r") <= prefix_len) & (F.col("f") > 1)).select("sid", "n", "w", "r"))
-    banded = sets.select(F.col(id_col).alias("sid"), F.posexplode(bands_col).alias("band", "bucket"))
-    keyed = prefix.join(banded, "sid").select("sid", "n", "r", F.xxhash64("band", "bucket", "w").alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    most = 1 + F.least(F.col("a.n") - F.col("a.r"), F.col("b.n") - F.col("b.r"))
-    cond = ((F.col("a.key") == F.col("b.key")) & (F.col("a.sid") < F.col("b.sid"))
-            & (most >= (F.col("a.n") + F.col("b.n") - most) * F.lit(threshold)))
     spark = sets.sparkSession
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Verification is CPU-heavy: keep the distinct candidates spread over an
-    # explicit number of partitions so adaptive coalescing cannot merge them.
-    cand = (a.join(b, cond).select(F.col("a.sid").alias("s1"), F.col("b.sid").alias("s2"))
-             .repartition(width, "s1", "s2").distinct())
-    bits = sets.select(F.col(id_col).alias("sid"), F.size(words_col).alias("n"), parity_bits(words_col).alias("bits"))
-    one, other = (bits.select(F.col("sid").alias(f"s{i}"), F.col("n").alias(f"n{i}"), F.col("bits").alias(f"p{i}")) for i in (1, 2))
-    differing = F.aggregate(F.zip_with("p1", "p2", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    # Jaccard >= t leaves at most (1 - t) / (1 + t) of both sizes for words that only one set has.
-    cand = cand.join(one, "s1").join(other, "s2").where(differing * F.lit(1 + threshold) <= (F.col("n1") + F.col("n2")) * F.lit(1 - threshold) + 1e-6).select("s1", "s2")
-    left = sets.select(F.col(id_col).alias("s1"), F.col(words_col).alias("w1"), F.col(bands_col).alias("b1"))
-    right = sets.select(F.col(id_col).alias("s2"), F.col(words_col).alias("w2"), F.col(bands_col).alias("b2"))
-    scored = cand.join(left, "s1").join(right, "s2").where(F.arrays_overlap("b1", "b2"))
-    return scored.select("s1", "s2", jaccard("w1", "w2").alias("jaccard")).where(F.col("jaccard") >= threshold)
+    buckets = F.explode(F.transform(bands_col, lambda bucket, band: F.xxhash64(band, bucket))).alias("bucket")
+    large = (sets.select(buckets).groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+                 .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    sketches = sets.select(F.xxhash64(id_col).alias("id"), F.size(words_col).alias("n"), parity_bits(words_col).alias("bits"), bands_col)
+    placed = (sketches.select("id", "n", "bits", buckets).join(F.broadcast(large), "bucket", "left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod("id", "blocks").cast("int"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
+    grouped = placed.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("key"),
+                            (F.col("block") > F.col("other")).alias("second"), "id", "n", "bits")
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _alike_in_groups(batches, threshold)
+
+    # An explicit number of partitions keeps the comparisons spread: adaptive execution would merge these small ones.
+    cand = grouped.repartition(4 * width, "key").sortWithinPartitions("key").mapInArrow(alike, "h1 long, h2 long").distinct()
+    left, right = (sets.select(F.xxhash64(id_col).alias(f"h{i}"), F.col(id_col).alias(f"s{i}"), F.col(words_col).alias(f"w{i}"), F.col(bands_col).alias(f"b{i}")) for i in (1, 2))
+    scored = (cand.join(left, "h1").join(right, "h2").where((F.col("h1") != F.col("h2")) | (F.col("s1") < F.col("s2")))
+              .where(F.arrays_overlap("b1", "b2")))
+    return scored.select(F.least("s1", "s2").alias("s1"), F.greatest("s1", "s2").alias("s2"), jaccard("w1", "w2").alias("jaccard")).where(F.col("jaccard") >= threshold)
