@@ -65,12 +65,6 @@ def rule_matches(padded: Column, rule: TopicRule) -> Column:
     return out
 
 
-def matching_topics(title: str | Column, content: str | Column, rules: list[TopicRule]) -> Column:
-    """Array of the topics whose rule matches ``title + ' ' + content`` (nulls as '')."""
-    text = F.concat_ws(" ", F.coalesce(col_of(title), F.lit("")), F.coalesce(col_of(content), F.lit("")))
-    return topics_in(padded_tokens(text), rules)
-
-
 def topics_in(padded: Column, rules: list[TopicRule]) -> Column:
     return F.array_compact(F.array(*[F.when(rule_matches(padded, r), F.lit(r.topic)) for r in rules]))
 

@@ -105,7 +105,7 @@ def _windowed_final(spark, run, agg: DataFrame, keys) -> DataFrame:
 
 
 def topic_trend_aggregate(stream: DataFrame, rules, window: str = "6 hours") -> DataFrame:
-    matched = stream.select("timestamp", F.explode(topics.matching_topics("title", "content", rules)).alias("topic"))
+    matched = topics.match_topics(stream, rules, keep=("timestamp",))
     return (matched.withWatermark("timestamp", WATERMARK)
                    .groupBy(F.window("timestamp", window), "topic")
                    .agg(F.count("*").alias("articles"))

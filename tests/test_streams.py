@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkstream import tables
-from inkstream.operators import sampling, sentiment
+from inkstream.operators import sampling, sentiment, topics
 from inkstream.plans import articles, documents, feeds, streams
 from inkstream.plans.common import headlines, lexicon
 from inkstream.sources.messages import read_message_files
@@ -120,6 +120,15 @@ def test_poll_rounds_stream_equals_batch(spark, sf001):
     assert _rows(got, cols) == _rows(batch, cols)
 
 
+def test_topic_trends_split_each_text_once(spark):
+    texts = spark.createDataFrame([("2026-03-01 01:00:00", "Rain", "sun and rain")], "timestamp string, title string, content string")
+    texts = texts.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    rules = [topics.TopicRule("weather", "any", (("rain",), ("snow",))), topics.TopicRule("both", "all", (("sun",), ("rain",)))]
+    counted = streams.topic_trend_aggregate(texts, rules)
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert {(r.topic, r.articles) for r in counted.collect()} == {("weather", 1), ("both", 1)}
+
+
 def test_mirror_catalog_equals_batch_replay(spark, sf001):
     got = streams.mirror_catalog_index(spark, sf001)
     batch = documents.mirror_catalog_batch(spark, sf001)
