@@ -129,6 +129,17 @@ def test_topic_trends_split_each_text_once(spark):
     assert {(r.topic, r.articles) for r in counted.collect()} == {("weather", 1), ("both", 1)}
 
 
+def test_rounds_are_stored_apart_with_their_responses(spark, tmp_path):
+    requests = spark.createDataFrame([(1, "headlines", "us", 10), (1, "headlines", "gb", 11), (2, "headlines", "us", 12)],
+                                     "round long, feed string, country string, request_id long")
+    responses = spark.createDataFrame([(1, 10, 500), (2, 10, 200), (3, 12, 200), (4, 99, 200)], "response_id long, request_id long, status int")
+    path = str(tmp_path / "rounds")
+    streams.store_rounds(requests, responses, path)
+    found = {n: _rows(spark.read.parquet(f"{path}/round={n}"), ["country", "request_id", "response.response_id"]) for n in (1, 2)}
+    assert found == {1: sorted([("us", 10, None), ("gb", 11, None), (None, None, 1), (None, None, 2)], key=repr),
+                     2: sorted([("us", 12, None), (None, None, 3)], key=repr)}
+
+
 def test_mirror_catalog_equals_batch_replay(spark, sf001):
     got = streams.mirror_catalog_index(spark, sf001)
     batch = documents.mirror_catalog_batch(spark, sf001)
