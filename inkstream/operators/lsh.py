@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from inkstream.functions.text import col_of, word_set
-from inkstream.session import ship_code
+from inkstream.session import checkpoint_root, ship_code
 
 ship_code()
 
@@ -100,9 +100,10 @@ def set_key(words: str | Column) -> Column:
 
 SHORTEST = 512  # bits of the shortest sketch
 BITS_A_WORD = 8
-BLOCK = 32_768  # sets of one bucket that a task compares with as many others
+BLOCK = 65_536  # sets of one bucket that a task compares with as many others; sketches are sent once for each block
 CHUNK = 2048  # sets compared in one matrix product
 SMALL = 16  # buckets up to this size are compared pair by pair
+SLOTS = 1 << 20  # most numbers that tell every task which sets are in a pair
 
 
 def parity_bits(words: str | Column) -> Column:
@@ -252,8 +253,10 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "se
     each pair of blocks is a group of its own, so no task holds more than two
     blocks. Only pairs whose sketches leave room for the threshold are written;
     each of them is verified with its buckets and the exact Jaccard similarity.
+    For that, the words of sets without such a pair are not moved.
     """
     spark = sets.sparkSession
+    checkpoint_root(spark)
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     buckets = F.explode(F.transform(bands_col, lambda bucket, band: F.xxhash64(band, bucket))).alias("bucket")
     large = (sets.select(buckets).groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
@@ -269,8 +272,10 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "se
         return _alike_in_groups(batches, threshold)
 
     # An explicit number of partitions keeps the comparisons spread: adaptive execution would merge these small ones.
-    cand = grouped.repartition(4 * width, "key").sortWithinPartitions("key").mapInArrow(alike, "h1 long, h2 long").distinct()
-    left, right = (sets.select(F.xxhash64(id_col).alias(f"h{i}"), F.col(id_col).alias(f"s{i}"), F.col(words_col).alias(f"w{i}"), F.col(bands_col).alias(f"b{i}")) for i in (1, 2))
+    cand = grouped.repartition(4 * width, "key").sortWithinPartitions("key").mapInArrow(alike, "h1 long, h2 long").distinct().checkpoint()
+    paired = cand.select(F.explode(F.array("h1", "h2")).alias("id")).select(F.pmod("id", F.lit(SLOTS)).alias("slot")).distinct()
+    kept = sets.withColumn("slot", F.pmod(F.xxhash64(id_col), F.lit(SLOTS))).join(F.broadcast(paired), "slot", "left_semi")
+    left, right = (kept.select(F.xxhash64(id_col).alias(f"h{i}"), F.col(id_col).alias(f"s{i}"), F.col(words_col).alias(f"w{i}"), F.col(bands_col).alias(f"b{i}")) for i in (1, 2))
     scored = (cand.join(left, "h1").join(right, "h2").where((F.col("h1") != F.col("h2")) | (F.col("s1") < F.col("s2")))
               .where(F.arrays_overlap("b1", "b2")))
     return scored.select(F.least("s1", "s2").alias("s1"), F.greatest("s1", "s2").alias("s2"), jaccard("w1", "w2").alias("jaccard")).where(F.col("jaccard") >= threshold)

@@ -1,8 +1,12 @@
 """The join of near-identical word sets, with common words in every set and buckets larger than a block."""
 
+import json
 import random
+from datetime import datetime
 
 from inkstream.operators import lsh
+from inkstream.plans.text import near_duplicate_sets
+from inkstream.sources.messages import MESSAGE_SCHEMA
 
 
 def word_sets():
@@ -39,3 +43,21 @@ def test_sketches_grow_with_their_sets(spark):
     bits = {r.n: r.bits for r in rows.select("n", lsh.parity_bits("words").alias("bits")).collect()}
     assert [64 * len(bits[n]) for n in sizes] == [512, 512, 1024, 32_768]
     assert sum((b & (2**64 - 1)).bit_count() for b in bits[3000]) > 2500
+
+
+def test_links_are_found_once_however_often_they_are_read(spark, tmp_path, capsys):
+    words = [f"word{n}" for n in range(40)]
+    texts = [" ".join(words), " ".join(words[1:]), "another text"]  # made up for this test
+    rows = [(None, json.dumps({"content": text}).encode(), "news_articles", 0, n, datetime(2026, 3, 2), 0) for n, text in enumerate(texts)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    _, edges = near_duplicate_sets(spark, str(tmp_path))
+    edges.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert [r.jaccard for r in edges.collect()] == [39 / 40]
+
+
+def test_sets_that_share_a_number_are_still_told_apart(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"{i:03}", words, ["all"]) for i, words in enumerate(word_sets())], "set_id string, words array<string>, bands array<string>")
+    expected = set(lsh.similar_set_pairs(rows).collect())
+    monkeypatch.setattr(lsh, "SLOTS", 3)
+    assert expected and set(lsh.similar_set_pairs(rows).collect()) == expected
