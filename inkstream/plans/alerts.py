@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inkstream import tables
-from inkstream.functions.text import word_set
 from inkstream.operators import lsh, topics
 from inkstream.operators.messages import decode_messages
-from inkstream.plans.text import is_article_text
+from inkstream.plans.text import text_of_words
 from inkstream.session import checkpoint_root, run_folder
 from inkstream.sources.messages import read_message_files
 from inkstream.streaming.runner import run_job
 
-RECORD = ("topic", "partition", "offset")
+MESSAGE = ("partition", "offset")
+RECORD = ("topic", *MESSAGE)
 ALERT = "topic string, partition int, offset bigint, title string, url string, keys array<string>"
 TEXT = "set_id string, words array<string>, bands array<string>"
 
@@ -32,17 +32,23 @@ def with_neighbours(least: DataFrame, links: DataFrame) -> DataFrame:
 def one_of_each_story(records: DataFrame, links: DataFrame, told: DataFrame) -> DataFrame:
     """Records (topic, partition, offset) of which no two of a topic are alike, and to one of which every other is.
 
+    ``records`` has one row (partition, offset, topics, keys) for each message.
     Two records are alike if they share one of their ``keys``, or if ``links``
     (key, other), given in both directions, joins two of their keys. Those like
-    the keys in ``told`` (topic, key) are left out from the start. In each round,
+    the keys in ``told`` (topic, key) are left out from the start. Most records
+    are like no other and are taken at once. In each round for the rest,
     the records that come first among all they are like, in an order drawn by
     hash, are taken, and what is like them is dropped. Records meet in their keys
     alone, so a story with many copies forms no pairs.
     """
+    keyed = records.select(*MESSAGE, F.explode("keys").alias("key"))
+    met = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key").union(links.select("key")).union(told.select("key"))
+    met = keyed.join(met.distinct(), "key", "left_semi").checkpoint()
+    alone = records.join(met.select(*MESSAGE), list(MESSAGE), "left_anti")
+    taken = [alone.select(F.explode("topics").alias("topic"), *MESSAGE)]
     first = F.struct(F.xxhash64("partition", "offset").alias("drawn"), "partition", "offset")
-    still_open = records.select(*RECORD, first.alias("first"), F.explode("keys").alias("key"))
+    still_open = met.join(records.select(*MESSAGE, "topics"), list(MESSAGE)).select(F.explode("topics").alias("topic"), *MESSAGE, first.alias("first"), "key")
     known = with_neighbours(told.select("topic", "key", F.lit(0).alias("first")), links)
-    taken = []
     while True:
         alike = still_open.join(known, ["topic", "key"], "left_semi").select(*RECORD).distinct()
         still_open = still_open.join(alike, list(RECORD), "left_anti").checkpoint()
@@ -54,18 +60,28 @@ def one_of_each_story(records: DataFrame, links: DataFrame, told: DataFrame) ->
         taken.append(chosen)
         marks = still_open.join(chosen, list(RECORD), "left_semi").select("topic", "key", F.lit(0).alias("first")).distinct()
         known = with_neighbours(marks, links)
-    return reduce(DataFrame.unionByName, taken, records.select(*RECORD).limit(0))
+    return reduce(DataFrame.unionByName, taken)
 
 
 def topic_records(messages: DataFrame, rules: list[topics.TopicRule]) -> DataFrame:
-    """One row per article message and saved topic it matches, with its words and the ``keys`` that name its story."""
-    rows = tables.spread(messages.dropDuplicates(["partition", "offset"]))
-    df = decode_messages(rows, ("title", "content", "url"), key_col=None, keep=("partition", "offset", "value"))
-    df = df.select("partition", "offset", "title", "content", "url", F.sha2("value", 256).alias("value"), F.when(is_article_text("content"), word_set("content")).alias("words"))
-    found = topics.match_topics(df, rules, keep=("partition", "offset", "title", "url", "value", "words"))
-    found = found.withColumn("set_id", F.when(F.size("words") > 0, lsh.set_key("words")))
+    """One row per article message that matches saved ``topics``, with the ``keys`` that name its story; its words stay behind."""
+    df = decode_messages(tables.spread(messages), ("title", "content", "url"), key_col=None, keep=("partition", "offset", "value"))
+    df = df.select(*MESSAGE, "title", "content", "url", F.sha2("value", 256).alias("value"), F.sha2(text_of_words("content"), 256).alias("set_id"))
+    told = ("title", "url", "value", "set_id")
+    found = topics.match_topics(df, rules, keep=(*MESSAGE, *told)).groupBy(*MESSAGE).agg(
+        F.collect_set("topic").alias("topics"), F.first(F.struct(*told)).alias("told")).select(*MESSAGE, "topics", "told.*")
     named = [F.concat(F.lit(f"{name}:"), name) for name in ("value", "url", "set_id")]
-    return found.withColumn("keys", F.array_compact(F.array(*named)))
+    return found.withColumn("keys", F.array_compact(F.array(*named))).drop("value")
+
+
+def distinct_texts(messages: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct word sets of ``records``, with their band buckets. Words are kept as one text, which takes a third of the room."""
+    df = decode_messages(tables.spread(messages), ("content",), key_col=None)
+    texts = df.select(text_of_words("content").alias("text")).withColumn("set_id", F.sha2("text", 256))
+    texts = texts.join(records.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text"))
+    words = F.split("text", " ")
+    texts = texts.withColumn("bands", lsh.band_buckets(lsh.minhash_signature(words, 10), 10, 5)).checkpoint()
+    return texts.select("set_id", words.alias("words"), "bands")
 
 
 def near_copies(texts: DataFrame, told: DataFrame) -> DataFrame:
@@ -73,7 +89,7 @@ def near_copies(texts: DataFrame, told: DataFrame) -> DataFrame:
     buckets = texts.select(F.explode("bands").alias("bucket")).distinct()
     near = told.select("set_id", F.explode("bands").alias("bucket")).join(buckets, "bucket", "left_semi").select("set_id").distinct()
     earlier = told.join(near, "set_id", "left_semi").join(texts, "set_id", "left_anti").dropDuplicates(["set_id"])
-    pairs = lsh.similar_set_pairs(texts.unionByName(earlier).checkpoint())
+    pairs = lsh.similar_set_pairs(texts.unionByName(earlier.checkpoint()))
     one, other = (F.concat(F.lit("set_id:"), name) for name in ("s1", "s2"))
     ends = F.explode(F.array(F.struct(one.alias("key"), other.alias("other")), F.struct(other.alias("key"), one.alias("other"))))
     return pairs.select(ends.alias("e")).select("e.*").checkpoint()
@@ -99,11 +115,10 @@ def alert_topics_job(messages: DataFrame, rules: list[topics.TopicRule], run: st
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         found = topic_records(batch, rules).checkpoint()
-        texts = found.where("set_id is not null").groupBy("set_id").agg(F.first("words").alias("words"))
-        texts = texts.withColumn("bands", lsh.band_buckets(lsh.minhash_signature("words", 10), 10, 5)).checkpoint()
+        texts = distinct_texts(batch, found)
         links = near_copies(texts, earlier("texts", TEXT, batch_id))
         told = earlier("alerts", ALERT, batch_id).select("topic", F.explode("keys").alias("key")).distinct()
-        new = found.join(one_of_each_story(found, links, told), list(RECORD), "left_semi")
+        new = one_of_each_story(found, links, told).join(found, list(MESSAGE))
         new.select(*RECORD, "title", "url", "keys").write.mode("overwrite").parquet(f"{run}/alerts/batch_id={batch_id}")
         texts.join(new.select("set_id"), "set_id", "left_semi").write.mode("overwrite").parquet(f"{run}/texts/batch_id={batch_id}")
         if send:

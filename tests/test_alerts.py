@@ -1,5 +1,6 @@
 """Alerts to saved topics: every story once, however it is copied and cut into batches."""
 
+import json
 from collections import defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ from inkstream import tables
 from inkstream.operators import topics
 from inkstream.plans import alerts, text
 from inkstream.plans.common import articles
-from inkstream.sources.messages import read_message_files
+from inkstream.sources.messages import MESSAGE_SCHEMA, read_message_files
 
 
 def likeness(spark, folder):
@@ -80,3 +81,12 @@ def test_stories_stay_told_over_batches_and_stops(spark, data_root, tmp_path):
     run()
     assert len(sent) == 4
     assert_one_alert_per_story([r for rows in sent for r in rows], candidates_of(spark, folder), likeness(spark, folder))
+
+
+def test_a_message_is_kept_once_for_all_its_topics_and_without_its_text(spark):
+    text = "made-up words for this test: storm and flood"
+    rows = [(None, json.dumps({"content": text, "url": "u"}).encode(), "news_articles", 0, 7, None, 0)] * 2
+    rules = [topics.TopicRule(name, "phrase", ((name,),)) for name in ("storm", "flood", "drought")]
+    row, = alerts.topic_records(spark.createDataFrame(rows, MESSAGE_SCHEMA), rules).collect()
+    assert (row.partition, row.offset, sorted(row.topics), len(row["keys"])) == (0, 7, ["flood", "storm"], 3)
+    assert text not in str(row) and "words" not in row
