@@ -9,6 +9,7 @@ bucket with probability J^w for band width w.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 from zlib import crc32
@@ -16,7 +17,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
@@ -100,14 +101,16 @@ def set_key(words: str | Column) -> Column:
 
 SHORTEST = 512  # bits of the shortest sketch
 BITS_A_WORD = 8
+MOVED_BITS_A_WORD = 4  # in sketches that are sent to their buckets: half the room, and few more pairs to verify
 BLOCK = 65_536  # sets of one bucket that a task compares with as many others; sketches are sent once for each block
 CHUNK = 2048  # sets compared in one matrix product
 SMALL = 16  # buckets up to this size are compared pair by pair
 SLOTS = 1 << 20  # most numbers that tell every task which sets are in a pair
+WORD_SETS = 4096  # that a task keeps split while it verifies pairs
 
 
-def parity_bits(words: str | Column) -> Column:
-    """Longs in which each word of a set flips one bit; there are at least eight bits a word, in a power of two.
+def parity_bits(words: str | Column, bits_a_word: int = BITS_A_WORD) -> Column:
+    """Longs in which each word of a set flips one bit; there are at least ``bits_a_word`` for each, in a power of two.
 
     Two sets differ in at least as many words as these bits, so most unlike pairs
     are told apart without reading their words. Halves of a sketch joined by XOR
@@ -115,7 +118,7 @@ def parity_bits(words: str | Column) -> Column:
     """
     def flipped(sets: pa.Array) -> pa.Array:
         sizes = pc.fill_null(pc.list_value_length(sets), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        lengths = np.maximum(SHORTEST, 1 << np.ceil(np.log2(np.maximum(sizes, 1) * BITS_A_WORD)).astype(np.int64))
+        lengths = np.maximum(SHORTEST, 1 << np.ceil(np.log2(np.maximum(sizes, 1) * bits_a_word)).astype(np.int64))
         ends = np.cumsum(lengths)
         words = pc.list_flatten(sets).dictionary_encode()
         codes = np.array([crc32(word.encode()) for word in words.dictionary.to_pylist()], np.int64)
@@ -205,7 +208,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _alike_in_groups(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Pairs (h1, h2) of ids whose sketches are alike, from rows (key, second, id, n, bits) sorted by key."""
+    """Pairs (h1, h2) of ids whose sketches are alike, with their key, from rows (key, second, id, n, bits) sorted by key."""
     for table in _whole_groups(batches):
         key, second, ids = (table[name].to_numpy() for name in ("key", "second", "id"))
         sketches = _Sketches(table["n"].to_numpy().astype(np.int64), table["bits"].combine_chunks(), threshold)
@@ -215,7 +218,7 @@ def _alike_in_groups(batches: Iterator[pa.RecordBatch], threshold: float) -> Ite
         found, size = [], 0
         for a, b in chain(_near_rows(key, few, sketches), *(
                 _within(np.arange(start, start + count), second, sketches) for start, count in zip(starts[counts > SMALL], counts[counts > SMALL]))):
-            found.append((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])))
+            found.append((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), key[a]))
             size += len(a)
             if size > 1 << 20:
                 yield _as_batch(found)
@@ -238,31 +241,37 @@ def _within(rows: np.ndarray, second: np.ndarray, sketches: _Sketches) -> Iterat
     return sketches.pairs(rows[~behind], rows[behind] if behind.any() else None)
 
 
-def _as_batch(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["h1", "h2"])
+def _as_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["h1", "h2", "key"])
 
 
-def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "set_id", words_col: str = "words",
-                      bands_col: str = "bands") -> DataFrame:
-    """Pairs of distinct word sets with Jaccard >= ``threshold`` that share a band bucket.
+def sketch(words: str | Column, bands: str | Column) -> list[Column]:
+    """What a word set needs to find those like it: its size ``n``, short ``bits`` and the numbers of its ``buckets``."""
+    buckets = F.transform(col_of(bands), lambda bucket, band: F.xxhash64(band, bucket))
+    return [F.size(words).alias("n"), parity_bits(words, MOVED_BITS_A_WORD).alias("bits"), buckets.alias("buckets")]
+
+
+def slot(*cols: str | Column) -> Column:
+    """One of ``SLOTS`` numbers, for a first choice of rows that is small enough for every task."""
+    return F.pmod(F.xxhash64(*cols), F.lit(SLOTS)).alias("slot")
+
+
+def alike_sketches(sketches: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Pairs (h1, h2) of ids in rows (id, n, bits, buckets) that may reach the Jaccard ``threshold``, with the ``key`` of a group that holds both.
 
     Texts in one language share their common words, so a few buckets hold a large
     part of all sets, and the words themselves hardly narrow the pairs down.
     Therefore sets meet in their buckets as short sketches (``parity_bits``), which
     NumPy compares by matrix products. A large bucket is split into blocks, and
     each pair of blocks is a group of its own, so no task holds more than two
-    blocks. Only pairs whose sketches leave room for the threshold are written;
-    each of them is verified with its buckets and the exact Jaccard similarity.
-    For that, the words of sets without such a pair are not moved.
+    blocks. An id that comes more than once is compared once.
     """
-    spark = sets.sparkSession
+    spark = sketches.sparkSession
     checkpoint_root(spark)
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    buckets = F.explode(F.transform(bands_col, lambda bucket, band: F.xxhash64(band, bucket))).alias("bucket")
-    large = (sets.select(buckets).groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-                 .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    sketches = sets.select(F.xxhash64(id_col).alias("id"), F.size(words_col).alias("n"), parity_bits(words_col).alias("bits"), bands_col)
-    placed = (sketches.select("id", "n", "bits", buckets).join(F.broadcast(large), "bucket", "left")
+    bucket = F.explode("buckets").alias("bucket")
+    large = (sketches.select(bucket).groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+             .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    placed = (sketches.dropDuplicates(["id"]).select("id", "n", "bits", bucket).join(F.broadcast(large), "bucket", "left")
               .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod("id", "blocks").cast("int"))
               .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
     grouped = placed.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("key"),
@@ -272,10 +281,71 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "se
         return _alike_in_groups(batches, threshold)
 
     # An explicit number of partitions keeps the comparisons spread: adaptive execution would merge these small ones.
-    cand = grouped.repartition(4 * width, "key").sortWithinPartitions("key").mapInArrow(alike, "h1 long, h2 long").distinct().checkpoint()
-    paired = cand.select(F.explode(F.array("h1", "h2")).alias("id")).select(F.pmod("id", F.lit(SLOTS)).alias("slot")).distinct()
-    kept = sets.withColumn("slot", F.pmod(F.xxhash64(id_col), F.lit(SLOTS))).join(F.broadcast(paired), "slot", "left_semi")
-    left, right = (kept.select(F.xxhash64(id_col).alias(f"h{i}"), F.col(id_col).alias(f"s{i}"), F.col(words_col).alias(f"w{i}"), F.col(bands_col).alias(f"b{i}")) for i in (1, 2))
-    scored = (cand.join(left, "h1").join(right, "h2").where((F.col("h1") != F.col("h2")) | (F.col("s1") < F.col("s2")))
-              .where(F.arrays_overlap("b1", "b2")))
-    return scored.select(F.least("s1", "s2").alias("s1"), F.greatest("s1", "s2").alias("s2"), jaccard("w1", "w2").alias("jaccard")).where(F.col("jaccard") >= threshold)
+    found = grouped.repartition(_spread_over(spark), "key").sortWithinPartitions("key").mapInArrow(alike, "h1 long, h2 long, key long")
+    return found.groupBy("h1", "h2").agg(F.min("key").alias("key")).checkpoint()
+
+
+def _spread_over(spark: SparkSession) -> int:
+    return 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def ends(pairs: DataFrame) -> DataFrame:
+    """(id, key) of every set in ``pairs``, once for each group in which it meets another."""
+    return pairs.select(F.explode(F.array("h1", "h2")).alias("id"), "key").distinct()
+
+
+def _verified(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Pairs that reach the threshold, from rows sorted by key: in each group its sets (h1, set_id, text), then its pairs (h1, h2)."""
+    group, texts = None, {}
+
+    @lru_cache(WORD_SETS)
+    def words(of: int) -> frozenset[str]:
+        return frozenset(texts[of][1].split(" "))
+
+    for batch in batches:
+        found = []
+        for key, h1, h2, set_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if key != group:
+                group = key
+                texts.clear()
+                words.cache_clear()
+            if h2 is None:
+                texts[h1] = set_id, text
+                continue
+            a, b = words(h1), words(h2)
+            shared = len(a & b)
+            jaccard = shared / (len(a) + len(b) - shared)
+            if jaccard >= threshold:
+                found.append((*sorted((texts[h1][0], texts[h2][0])), jaccard))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["s1", "s2", "jaccard"])
+
+
+def verified_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """(s1, s2, jaccard) of the ``pairs`` from ``alike_sketches`` that reach the exact ``threshold``.
+
+    ``texts`` (id, set_id, text) has the words of every paired set, joined by
+    spaces; further and repeated rows do no harm. A text goes to the groups in
+    which it has a partner, never along with each of its pairs.
+    """
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _verified(batches, threshold)
+
+    sets = texts.join(ends(pairs), "id").select("key", F.col("id").alias("h1"), F.lit(None).cast("long").alias("h2"), "set_id", "text")
+    none = F.lit(None).cast("string")
+    rows = sets.union(pairs.select("key", "h1", "h2", none, none)).repartition(_spread_over(pairs.sparkSession), "key")
+    kind = texts.schema["set_id"].dataType.simpleString()
+    return rows.sortWithinPartitions("key", F.col("h2").isNotNull(), "h1").mapInArrow(verified, f"s1 {kind}, s2 {kind}, jaccard double")
+
+
+def similar_set_pairs(sets: DataFrame, threshold: float = 0.5, id_col: str = "set_id", words_col: str = "words",
+                      bands_col: str = "bands") -> DataFrame:
+    """Pairs of distinct word sets with Jaccard >= ``threshold`` that share a band bucket.
+
+    Only pairs whose sketches leave room for the threshold are verified by their
+    words, and the words of sets without such a pair are not moved. Words hold no spaces.
+    """
+    number = F.xxhash64(id_col).alias("id")
+    pairs = alike_sketches(sets.select(number, *sketch(words_col, bands_col)), threshold)
+    kept = sets.withColumn("slot", slot(number)).join(F.broadcast(ends(pairs).select(slot("id")).distinct()), "slot", "left_semi")
+    return verified_pairs(pairs, kept.select(number, F.col(id_col).alias("set_id"), F.array_join(words_col, " ").alias("text")), threshold)

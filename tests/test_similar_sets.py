@@ -3,9 +3,11 @@
 import json
 import random
 from datetime import datetime
+from pathlib import Path
 
 from inkstream.operators import lsh
 from inkstream.plans.text import near_duplicate_sets
+from inkstream.session import checkpoint_root
 from inkstream.sources.messages import MESSAGE_SCHEMA
 
 
@@ -61,3 +63,14 @@ def test_sets_that_share_a_number_are_still_told_apart(spark, monkeypatch):
     expected = set(lsh.similar_set_pairs(rows).collect())
     monkeypatch.setattr(lsh, "SLOTS", 3)
     assert expected and set(lsh.similar_set_pairs(rows).collect()) == expected
+
+
+def test_texts_without_a_near_copy_are_not_stored_again(spark, tmp_path):
+    rows = [(None, json.dumps({"content": " ".join(f"word{n}of{i}" for i in range(2000))}).encode(), "news_articles", 0, n, datetime(2026, 3, 2), 0) for n in range(40)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {path for path in root.rglob("part-*")}
+    members, edges = near_duplicate_sets(spark, str(tmp_path))
+    stored = sum(path.stat().st_size for path in root.rglob("part-*") if path not in before)
+    assert members.count() == 40 and edges.isEmpty()
+    assert 0 < stored < sum(len(row[1]) for row in rows) / 4
