@@ -8,6 +8,7 @@ from pathlib import Path
 from inkstream.operators import lsh
 from inkstream.plans.text import near_duplicate_sets
 from inkstream.session import checkpoint_root
+from inkstream.tables import spread
 from inkstream.sources.messages import MESSAGE_SCHEMA
 
 
@@ -74,3 +75,9 @@ def test_texts_without_a_near_copy_are_not_stored_again(spark, tmp_path):
     stored = sum(path.stat().st_size for path in root.rglob("part-*") if path not in before)
     assert members.count() == 40 and edges.isEmpty()
     assert 0 < stored < sum(len(row[1]) for row in rows) / 4
+
+
+def test_a_scan_that_keeps_half_of_the_cores_busy_is_not_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    half = spark.range(0, 100, 1, max(1, -(-cores // 2)))
+    assert spread(half) is half
