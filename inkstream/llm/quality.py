@@ -5,17 +5,19 @@ perplexity under its language's own model is too high or too low. What counts
 as too high or low follows from the language's texts: the middle of their
 perplexities, how far they usually lie from it, and how much a text of that
 length varies by chance. A model has never seen the texts that it judges: each
-language's texts are split in two halves, copies together, and each half is
-judged by the other one's model. Copies and near copies count once in the models and in
-the bands, so that a text that is copied often does not become the measure of
-all others; every row is judged.
+language's texts are split in two halves, most edited copies together, and each
+half is judged by the other one's model. Every different text counts in the models
+and in the bands, but its exact copies do not, so that a text that is copied often
+does not become the measure of all others; every row is judged.
 """
 
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -79,19 +81,31 @@ def half_of(lang: Column, alike: Column) -> Column:
     return F.concat(lang, F.pmod(alike, F.lit(2)).cast("string"))
 
 
+def digest(text: bytes) -> bytes:
+    """What only exact copies of a text share."""
+    return blake2b(text, digest_size=16).digest()
+
+
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """(lang, text): the longest text of each group that shares a language and a ``likeness``; ``lang`` names the half."""
+    """(lang, text) of every different text of each language, once; ``lang`` names the half. Texts are packed on their way."""
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in blocks(batch.column(1)):
-                words, rows = split_words(data, bounds), batch.slice(first, len(bounds) - 1)
-                alike = likeness(span_hashes(data, words.starts, words.ends), words.rows, len(rows))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(alike)], ["lang", "text", "alike"])
+                words = split_words(data, bounds)
+                alike = likeness(span_hashes(data, words.starts, words.ends), words.rows, len(bounds) - 1)
+                texts = [data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                packed = [pa.array([change(text) for text in texts], pa.binary()) for change in (digest, lambda text: zlib.compress(text, 1))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(alike), *packed], ["lang", "alike", "same", "packed"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array(map(zlib.decompress, batch.column(1).to_pylist()), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["lang", "text"])
 
-    marked = docs.select(language(docs), "text").mapInArrow(each, "lang string, text string, alike long")
-    longest = F.max(F.struct(F.octet_length("text").alias("size"), "text"))
-    return marked.groupBy("lang", "alike").agg(longest.alias("longest")).select(half_of(F.col("lang"), F.col("alike")).alias("lang"), "longest.text")
+    marked = docs.select(language(docs), "text").mapInArrow(pack, "lang string, alike long, same binary, packed binary")
+    once = marked.groupBy(half_of(F.col("lang"), F.col("alike")).alias("lang"), "same").agg(F.first("packed").alias("packed"))
+    return once.select("lang", "packed").mapInArrow(unpack, "lang string, text string")
 
 
 def models(docs: DataFrame) -> DataFrame:
@@ -114,8 +128,8 @@ def assess(docs: DataFrame, fitted: DataFrame, bands: dict[str, tuple[float, flo
     spark = docs.sparkSession
     langs = sorted(row.lang for row in docs.select(language(docs)).distinct().collect())
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = ["doc_id", "lang", "half", *COUNTS, "alike", "base_failed", "n_grams", "bits"]
-    schema = f"doc_id {doc_type}, lang string, half string, {', '.join(f'{c} long' for c in COUNTS)}, alike long, base_failed boolean, n_grams long, bits double"
+    columns = ["doc_id", "lang", "half", *COUNTS, "same", "base_failed", "n_grams", "bits"]
+    schema = f"doc_id {doc_type}, lang string, half string, {', '.join(f'{c} long' for c in COUNTS)}, same binary, base_failed boolean, n_grams long, bits double"
 
     def over(some: list[str]) -> DataFrame:
         shared = spark.sparkContext.broadcast({row.lang: row.model for row in fitted.where(F.col("lang").isin([lang + half for lang in some for half in "01"])).collect()})
@@ -139,7 +153,8 @@ def assess(docs: DataFrame, fitted: DataFrame, bands: dict[str, tuple[float, flo
                         bits = (total[ends[1:]] - total[ends[:-1]]) / np.maximum(n, 1)
                         rows = part.slice(first, len(n))
                         if bands is None:
-                            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([lang] * len(n), pa.string()), pa.array(halves, pa.string()), *map(pa.array, (*counts, failed, n, bits))], columns)
+                            same = pa.array([digest(data[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+                            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([lang] * len(n), pa.string()), pa.array(halves, pa.string()), *map(pa.array, counts[:-1]), same, *map(pa.array, (failed, n, bits))], columns)
                         else:
                             middle, spread = np.array([bands.get(one, (0.0, 0.0)) for one in halves]).reshape(-1, 2).T
                             yield rows.filter(pa.array(~failed & (np.abs(bits - middle) <= WIDTH * np.sqrt(spread**2 + NOISE**2 / np.maximum(n, 1)))))
@@ -159,11 +174,9 @@ def assess(docs: DataFrame, fitted: DataFrame, bands: dict[str, tuple[float, flo
 def language_bands(assessed: DataFrame) -> DataFrame:
     """(half, middle, spread): the median of ``bits`` over texts that pass the counts, and the median distance from it.
 
-    The longest text of those with one ``likeness`` stands for them all.
-    There are two rows for each language, few enough to send to every executor.
+    Exact copies of a text count once. There are two rows for each language, few enough to send to every executor.
     """
-    longest = F.max(F.struct("n_grams", "bits"))
-    sound = assessed.where("not base_failed").groupBy("half", "alike").agg(longest.alias("longest")).select("half", "longest.bits")
+    sound = assessed.where("not base_failed").groupBy("half", "same").agg(F.max("bits").alias("bits"))
     middle = sound.groupBy("half").agg(F.percentile_approx("bits", 0.5, 10_000).alias("middle"))
     away = sound.join(F.broadcast(middle), "half").withColumn("away", F.abs(F.col("bits") - F.col("middle")))
     return away.groupBy("half").agg(F.first("middle").alias("middle"), F.percentile_approx("away", 0.5, 10_000).alias("spread"))
@@ -182,7 +195,7 @@ def rate_documents(docs: DataFrame) -> DataFrame:
     allowed = F.lit(WIDTH) * F.sqrt(F.col("spread") ** 2 + F.lit(NOISE**2) / F.greatest("n_grams", F.lit(1)))
     within = F.abs(F.col("bits") - F.col("middle")) <= allowed
     return (assessed.join(F.broadcast(language_bands(assessed)), "half", "left")
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False))).drop("middle", "spread", "alike", "half"))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False))).drop("middle", "spread", "same", "half"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -239,6 +239,14 @@ def test_a_text_copied_often_does_not_narrow_the_band(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == kept
 
 
+def test_different_texts_that_quote_one_passage_all_count_in_the_models(spark):
+    rng = random.Random(12)
+    passage = sentence(rng, 400)
+    texts = [f"{passage} {sentence(rng, 12)}" for _ in range(12)]
+    docs = spark.createDataFrame([(i, t, "de", "s", 0, "") for i, t in enumerate(texts + texts[:5])], SCHEMA)
+    assert sorted(r.text for r in quality.distinct_texts(docs).collect()) == sorted(texts)
+
+
 def test_copies_neither_hide_nor_make_a_revealing_name(spark):
     # Names and addresses are made up for the test.
     rng = random.Random(6)
